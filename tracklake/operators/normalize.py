@@ -142,7 +142,9 @@ def missing_fields(items: DataFrame, docs: DataFrame) -> DataFrame:
 
 # -- normalizers -----------------------------------------------------------------
 
-def _artists_checked(items: DataFrame) -> DataFrame:
+def check_artists(items: DataFrame) -> DataFrame:
+    """First-seen artist records with the normalized values and the reasons, if any,
+    that the record is refused."""
     first = first_artists(items)
     popularity = to_integral(F.col("a.popularity"), "int")
     followers = to_integral(F.col("a.followers.total"), "bigint")
@@ -159,10 +161,10 @@ def _artists_checked(items: DataFrame) -> DataFrame:
 def normalize_artists(items: DataFrame) -> DataFrame:
     """Artists each file submits: first record per id, trimmed, popularity and followers
     defaulting to 0. Columns: file_path, artist_id, name, popularity, followers."""
-    return _artists_checked(items).where(F.size("reasons") == 0).drop("reasons")
+    return check_artists(items).where(F.size("reasons") == 0).drop("reasons")
 
 
-def _albums_checked(items: DataFrame) -> DataFrame:
+def check_albums(items: DataFrame) -> DataFrame:
     first = first_albums(items)
     release_date, invalid_date = parse_release_date(F.col("a.release_date"))
     album_type = F.lower(trim_unicode(F.col("a.album_type")))
@@ -177,10 +179,10 @@ def _albums_checked(items: DataFrame) -> DataFrame:
 
 def normalize_albums(items: DataFrame) -> DataFrame:
     """Albums each file submits: first record per id, release dates parsed, type lower-cased."""
-    return _albums_checked(items).where(F.size("reasons") == 0).drop("reasons")
+    return check_albums(items).where(F.size("reasons") == 0).drop("reasons")
 
 
-def _tracks_checked(items: DataFrame) -> DataFrame:
+def check_tracks(items: DataFrame) -> DataFrame:
     first = first_tracks(items)
     duration = to_integral(F.col("t.duration_ms"), "bigint")
     popularity = to_integral(F.col("t.popularity"), "int")
@@ -200,10 +202,10 @@ def _tracks_checked(items: DataFrame) -> DataFrame:
 def normalize_tracks(items: DataFrame) -> DataFrame:
     """Tracks each file submits: first record per id, trimmed, explicit defaulting to
     false and popularity to 0, with the album id lifted."""
-    return _tracks_checked(items).where(F.size("reasons") == 0).drop("reasons")
+    return check_tracks(items).where(F.size("reasons") == 0).drop("reasons")
 
 
-def _playlist_docs_checked(docs: DataFrame) -> DataFrame:
+def check_playlist_docs(docs: DataFrame) -> DataFrame:
     return playlist_documents(docs).select(
         "file_path", "playlist_index", "playlist_id", trim_unicode(F.col("raw_name")).alias("name"),
         _id(F.col("raw_owner")).alias("owner"), "snapshot",
@@ -211,14 +213,18 @@ def _playlist_docs_checked(docs: DataFrame) -> DataFrame:
 
 
 def accepted_playlist_docs(docs: DataFrame) -> DataFrame:
-    return _playlist_docs_checked(docs).where(F.size("reasons") == 0).drop("reasons")
+    return check_playlist_docs(docs).where(F.size("reasons") == 0).drop("reasons")
 
 
 def normalize_playlists(docs: DataFrame) -> DataFrame:
     """Playlists each file submits: accepted documents of one id folded by the last
     non-null value of each column."""
+    return fold_playlist_docs(accepted_playlist_docs(docs))
+
+
+def fold_playlist_docs(accepted: DataFrame) -> DataFrame:
     order = F.col("playlist_index")
-    return accepted_playlist_docs(docs).groupBy("file_path", "playlist_id").agg(
+    return accepted.groupBy("file_path", "playlist_id").agg(
         last_non_null(F.col("name"), order).alias("name"),
         last_non_null(F.col("owner"), order).alias("owner"),
         last_non_null(F.col("snapshot"), order).alias("snapshot"))
@@ -258,7 +264,7 @@ def extract_track_artists(items: DataFrame) -> DataFrame:
 _FEATURE_VALUES = ("danceability", "energy", "valence", "tempo", "key", "mode")
 
 
-def _feature_records_checked(records: DataFrame) -> DataFrame:
+def check_feature_records(records: DataFrame) -> DataFrame:
     unread = [(F.col(f"raw_{c}").isNotNull() & F.col(c).isNull(), f"{c} not a number")
               for c in _FEATURE_VALUES]
     return records.where(F.col("track_id").isNotNull()).withColumn(
@@ -266,13 +272,17 @@ def _feature_records_checked(records: DataFrame) -> DataFrame:
 
 
 def accepted_feature_records(records: DataFrame) -> DataFrame:
-    return _feature_records_checked(records).where(F.size("reasons") == 0).drop("reasons")
+    return check_feature_records(records).where(F.size("reasons") == 0).drop("reasons")
 
 
 def fold_feature_records(records: DataFrame) -> DataFrame:
     """Accepted records folded per (file, track): last non-null value per column, unrounded."""
+    return fold_accepted_features(accepted_feature_records(records))
+
+
+def fold_accepted_features(accepted: DataFrame) -> DataFrame:
     order = F.col("entry_index")
-    return accepted_feature_records(records).groupBy("file_path", "track_id").agg(
+    return accepted.groupBy("file_path", "track_id").agg(
         *[last_non_null(F.col(c), order).alias(c) for c in _FEATURE_VALUES])
 
 
@@ -341,11 +351,11 @@ def rejects_of(checked: DataFrame, table: str, key: Column) -> DataFrame:
 
 def normalize_rejects(items: DataFrame, docs: DataFrame, records: DataFrame) -> DataFrame:
     """Records refused while normalizing: missing fields, unconvertible values, bad dates."""
-    return (rejects_of(_artists_checked(items), "artists", F.col("artist_id"))
-            .unionByName(rejects_of(_albums_checked(items), "albums", F.col("album_id")))
-            .unionByName(rejects_of(_tracks_checked(items), "tracks", F.col("track_id")))
-            .unionByName(rejects_of(_playlist_docs_checked(docs), "playlists", F.col("playlist_id")))
-            .unionByName(rejects_of(_feature_records_checked(records), "audio_features", F.col("track_id"))))
+    return (rejects_of(check_artists(items), "artists", F.col("artist_id"))
+            .unionByName(rejects_of(check_albums(items), "albums", F.col("album_id")))
+            .unionByName(rejects_of(check_tracks(items), "tracks", F.col("track_id")))
+            .unionByName(rejects_of(check_playlist_docs(docs), "playlists", F.col("playlist_id")))
+            .unionByName(rejects_of(check_feature_records(records), "audio_features", F.col("track_id"))))
 
 
 def constraint_violations(items: DataFrame, docs: DataFrame, records: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from tracklake.operators import merge as mg
 from tracklake.operators import normalize as nz
 from tracklake.plans.defaults import INGEST_RUN_TS
 from tracklake.plans.maintenance import table_counts
-from tracklake.session import new_work_dir
+from tracklake.session import materialize, new_work_dir
 from tracklake.sources import landing, snapshot
 from tracklake.sources.tables import Catalog, read_catalog, read_table
 
@@ -58,28 +58,39 @@ class Landing:
 def land(spark: SparkSession, playlist_files: DataFrame, feature_files: DataFrame,
          work: str | None = None) -> Landing:
     """Parse both landing tables; with ``work``, persist the parse there once."""
-    docs, playlist_rejects = landing.parse_playlist_files(playlist_files)
-    records, feature_rejects = landing.parse_feature_files(feature_files)
-    file_rejects = playlist_rejects.unionByName(feature_rejects)
+    playlists = landing.parse_playlist_bodies(playlist_files)
+    features = landing.parse_feature_bodies(feature_files)
     if work is not None:
-        # The parsed documents feed six normalizers; writing them once to the
-        # shared folder cuts the lineage so the JSON is parsed a single time.
-        docs.write.parquet(f"{work}/docs")
-        records.write.parquet(f"{work}/records")
-        file_rejects.write.parquet(f"{work}/file_rejects")
-        docs = spark.read.parquet(f"{work}/docs")
-        records = spark.read.parquet(f"{work}/records")
-        file_rejects = spark.read.parquet(f"{work}/file_rejects")
-    return Landing(docs, landing.explode_items(docs), records, file_rejects)
+        # The parsed files feed every normalizer; writing them once to the
+        # shared folder cuts the lineage so each body is parsed a single time.
+        playlists.write.parquet(f"{work}/playlist_files")
+        features.write.parquet(f"{work}/feature_files")
+        playlists = spark.read.parquet(f"{work}/playlist_files")
+        features = spark.read.parquet(f"{work}/feature_files")
+    docs, playlist_rejects = landing.split_playlist_bodies(playlists)
+    records, feature_rejects = landing.split_feature_bodies(features)
+    return Landing(docs, landing.explode_items(docs), records, playlist_rejects.unionByName(feature_rejects))
 
 
 def _run(df: DataFrame) -> DataFrame:
     return df.withColumn(mg.RUN, F.col("file_path"))
 
 
-def _split(checked: DataFrame, table: str, key) -> tuple[DataFrame, DataFrame]:
-    accepted = checked.where(F.size("reasons") == 0).drop("reasons")
-    return accepted, nz.rejects_of(checked, table, key)
+def _checked(df: DataFrame, rules) -> DataFrame:
+    """Add the constraint rules' reasons to rows that passed normalization, and
+    materialize the result once: accepted rows, rejects and first-run tables all
+    read it."""
+    rule_reasons = rules(df)
+    return materialize(df.withColumn("reasons", F.when(F.size("reasons") == 0, rule_reasons)
+                                     .otherwise(F.col("reasons"))), "checked")
+
+
+def _accepted(checked: DataFrame) -> DataFrame:
+    return checked.where(F.size("reasons") == 0).drop("reasons")
+
+
+def _no_reason() -> F.Column:
+    return F.array().cast("array<string>")
 
 
 @dataclass(frozen=True)
@@ -89,80 +100,84 @@ class Merged:
 
 
 def merge_runs(cat: Catalog, land_: Landing, run_ts: dt.datetime) -> Merged:
-    """Apply every landed run to ``cat``; return the merged catalog and the merge rejects."""
+    """Apply every landed run to ``cat``; return the merged catalog and every record reject."""
     items, docs = land_.items, land_.docs
+    rejects = []
     # Artists: rules, then last run wins; defaults count as supplied.
-    artists = _run(nz.normalize_artists(items)).withColumnRenamed("artist_id", "id")
-    artists = artists.withColumn("reasons", nz.artist_rules(artists))
-    artists_ok, artists_bad = _split(artists, "artists", F.col("id"))
+    artists = _checked(_run(nz.check_artists(items)).withColumnRenamed("artist_id", "id"), nz.artist_rules)
+    rejects.append(nz.rejects_of(artists, "artists", F.col("id")))
+    artists_ok = _accepted(artists)
     merged_artists = mg.upsert(cat.artists, artists_ok, ["id"], ["name", "popularity", "followers"], [], run_ts)
     artist_first = mg.first_runs(cat.artists.select("id"), artists_ok, "id")
     # Albums: a release date only overwrites when supplied.
-    albums = _run(nz.normalize_albums(items)).withColumnRenamed("album_id", "id")
-    albums = albums.withColumn("reasons", nz.album_rules(albums))
-    albums_ok, albums_bad = _split(albums, "albums", F.col("id"))
+    albums = _checked(_run(nz.check_albums(items)).withColumnRenamed("album_id", "id"), nz.album_rules)
+    rejects.append(nz.rejects_of(albums, "albums", F.col("id")))
+    albums_ok = _accepted(albums)
     merged_albums = mg.upsert(cat.albums, albums_ok, ["id"], ["name", "album_type"], ["release_date"], run_ts)
     album_first = mg.first_runs(cat.albums.select("id"), albums_ok, "id")
     # Tracks: rules plus an album that exists by the track's run.
-    tracks = _run(nz.normalize_tracks(items)).withColumnRenamed("track_id", "id")
+    tracks = _run(nz.check_tracks(items)).withColumnRenamed("track_id", "id")
     tracks = mg.exists_at_run(tracks, album_first, "album_id", "id", "_album_ok")
-    tracks = tracks.withColumn("reasons", F.concat(
-        nz.track_rules(tracks),
-        F.when(F.col("album_id").isNotNull() & ~F.col("_album_ok"), F.array(F.lit("missing album")))
-        .otherwise(F.array().cast("array<string>")))).drop("_album_ok")
-    tracks_ok, tracks_bad = _split(tracks, "tracks", F.col("id"))
+    album_missing = F.when(F.col("album_id").isNotNull() & ~F.col("_album_ok"),
+                           F.array(F.lit("missing album"))).otherwise(_no_reason())
+    tracks = _checked(tracks, lambda df: F.concat(nz.track_rules(df), album_missing)).drop("_album_ok")
+    rejects.append(nz.rejects_of(tracks, "tracks", F.col("id")))
+    tracks_ok = _accepted(tracks)
     merged_tracks = mg.upsert(cat.tracks, tracks_ok, ["id"], ["name", "duration_ms", "explicit", "popularity"],
                               ["album_id"], run_ts)
     track_first = mg.first_runs(cat.tracks.select("id"), tracks_ok, "id")
-    # Playlists: owner and snapshot only overwrite when supplied.
-    playlists = _run(nz.normalize_playlists(docs)).withColumnRenamed("playlist_id", "id")
-    playlists = playlists.withColumn("reasons", nz.playlist_rules(playlists))
-    playlists_ok, playlists_bad = _split(playlists, "playlists", F.col("id"))
+    # Playlists: documents are checked one by one, then folded per file.
+    playlist_docs = materialize(nz.check_playlist_docs(docs), "checked")
+    rejects.append(nz.rejects_of(playlist_docs, "playlists", F.col("playlist_id")))
+    folded_playlists = nz.fold_playlist_docs(_accepted(playlist_docs))
+    playlists = _checked(_run(folded_playlists.withColumnRenamed("playlist_id", "id"))
+                         .withColumn("reasons", _no_reason()), nz.playlist_rules)
+    rejects.append(nz.rejects_of(playlists, "playlists", F.col("id")))
+    playlists_ok = _accepted(playlists)
     merged_playlists = mg.upsert(cat.playlists, playlists_ok, ["id"], ["name"], ["owner", "snapshot"], run_ts)
     playlist_first = mg.first_runs(cat.playlists.select("id"), playlists_ok, "id")
     # Memberships: both parents must exist by the run; the last whole row wins.
     members = _run(nz.normalize_playlist_tracks(items, run_ts))
     members = mg.exists_at_run(members, playlist_first, "playlist_id", "id", "_pl_ok")
     members = mg.exists_at_run(members, track_first, "track_id", "id", "_tr_ok")
-    members = members.withColumn("reasons", F.filter(F.array(
+    members = _checked(members.withColumn("reasons", _no_reason()), lambda df: F.filter(F.array(
         F.when(~F.col("_pl_ok"), F.lit("missing playlist")),
         F.when(~F.col("_tr_ok"), F.lit("missing track"))), lambda r: r.isNotNull())).drop("_pl_ok", "_tr_ok")
-    members_ok, members_bad = _split(members, "playlist_tracks",
-                                     F.concat_ws("/", "playlist_id", "track_id"))
-    merged_members = mg.replace_rows(cat.playlist_tracks, members_ok, ["playlist_id", "track_id"],
+    rejects.append(nz.rejects_of(members, "playlist_tracks", F.concat_ws("/", "playlist_id", "track_id")))
+    merged_members = mg.replace_rows(cat.playlist_tracks, _accepted(members), ["playlist_id", "track_id"],
                                      ["added_at", "added_by", "position"], run_ts)
     # Track-artist links: kept only when both ends exist by the run; never removed.
     links = _run(nz.extract_track_artists(items))
     links = mg.exists_at_run(links, track_first, "track_id", "id", "_tr_ok")
     links = mg.exists_at_run(links, artist_first, "artist_id", "id", "_ar_ok")
-    links_ok = links.where(F.col("_tr_ok") & F.col("_ar_ok"))
+    links_ok = materialize(links.where(F.col("_tr_ok") & F.col("_ar_ok")), "checked")
     merged_links = mg.replace_rows(cat.track_artists, links_ok, ["track_id", "artist_id"], ["artist_position"])
     # Audio features, after every playlist run: rules plus a known track.
-    folded = _run(nz.fold_feature_records(land_.records))
+    records = materialize(nz.check_feature_records(land_.records), "checked")
+    rejects.append(nz.rejects_of(records, "audio_features", F.col("track_id")))
+    folded = _run(nz.fold_accepted_features(_accepted(records)))
     known = merged_tracks.select(F.col("id").alias("track_id"), F.lit(True).alias("_known"))
-    folded = folded.join(known, "track_id", "left")
-    folded = folded.withColumn("reasons", F.concat(
-        nz.feature_rules(folded),
-        F.when(F.col("_known").isNull(), F.array(F.lit("missing track")))
-        .otherwise(F.array().cast("array<string>")))).drop("_known")
-    features_ok, features_bad = _split(folded, "audio_features", F.col("track_id"))
-    feature_rows = _run(nz.to_feature_row(features_ok.drop(mg.RUN)))
+    folded = folded.join(known, "track_id", "left").withColumn("reasons", _no_reason())
+    unknown = F.when(F.col("_known").isNull(), F.array(F.lit("missing track"))).otherwise(_no_reason())
+    folded = _checked(folded, lambda df: F.concat(nz.feature_rules(df), unknown)).drop("_known")
+    rejects.append(nz.rejects_of(folded, "audio_features", F.col("track_id")))
+    feature_rows = _run(nz.to_feature_row(_accepted(folded).drop(mg.RUN)))
     merged_features = mg.upsert(cat.audio_features, feature_rows, ["track_id"], [],
                                 ["danceability", "energy", "tempo", "key_signature", "mode", "valence"], run_ts)
-    rejects = (artists_bad.unionByName(albums_bad).unionByName(tracks_bad).unionByName(playlists_bad)
-               .unionByName(members_bad).unionByName(features_bad))
+    every = rejects[0]
+    for more in rejects[1:]:
+        every = every.unionByName(more)
     merged = Catalog(artists=merged_artists, albums=merged_albums, tracks=merged_tracks,
                      track_artists=merged_links, audio_features=merged_features,
                      playlists=merged_playlists, playlist_tracks=merged_members)
-    return Merged(merged, rejects)
+    return Merged(merged, every)
 
 
 def all_rejects(land_: Landing, merged: Merged) -> DataFrame:
     """Every refused file or record, one row per (file, table, record key)."""
     files = land_.file_rejects.select("file_path", "table_name", "record_key",
                                       F.array("reason").alias("reasons"))
-    records = nz.normalize_rejects(land_.items, land_.docs, land_.records)
-    every = files.unionByName(records).unionByName(merged.rejects)
+    every = files.unionByName(merged.rejects)
     return every.groupBy("file_path", "table_name", "record_key").agg(
         F.count(F.lit(1)).alias("reject_count"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("reasons")))).alias("reasons"))

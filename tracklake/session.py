@@ -59,3 +59,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tracklake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, job: str):
+    """Write ``df`` once as a Parquet table under the shared folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the table instead of replaying
+    the plan) and lets several downstream branches share one computation.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

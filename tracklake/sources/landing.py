@@ -34,27 +34,38 @@ def _file_reject(df: DataFrame, reason: Column) -> DataFrame:
                      F.lit(None).cast("string").alias("record_key"), reason.alias("reason"))
 
 
-def parse_playlist_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents of every playlist file, and the files that could not be used.
-
-    Returns ``(documents, file_rejects)``. A root object holding a ``playlists``
-    array contributes each object element (null elements keep their index);
-    any other root object is one document at index 0.
-    """
+def parse_playlist_bodies(files: DataFrame) -> DataFrame:
+    """Parse each playlist file once: ``(file_path, usable, reason, j)``."""
     parsed = files.select("file_path", _root_char(F.col("body")).alias("_root"),
                           F.from_json("body", schemas.JSON_PLAYLIST_ROOT, _PERMISSIVE).alias("j"))
     usable = (F.col("_root") == F.lit("{")) & F.col(f"j.{schemas.CORRUPT}").isNull()
-    rejects = _file_reject(parsed.where(~usable),
-                           F.when(F.col("_root") == F.lit("{"), F.lit("invalid JSON"))
-                           .otherwise(F.lit("root is not an object")))
+    reason = (F.when(usable, F.lit(None).cast("string"))
+              .when(F.col("_root") == F.lit("{"), F.lit("invalid JSON"))
+              .otherwise(F.lit("root is not an object")))
+    return parsed.select("file_path", usable.alias("usable"), reason.alias("reason"), "j")
+
+
+def split_playlist_bodies(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents of the usable files, and the unusable files as rejects.
+
+    A root object holding a ``playlists`` array contributes each object element
+    (null elements keep their index); any other root object is one document at
+    index 0.
+    """
+    rejects = _file_reject(parsed.where(~F.col("usable")), F.col("reason"))
     single = F.struct(*[F.col(f"j.{f.name}").alias(f.name) for f in schemas.JSON_PLAYLIST.fields])
     documents = F.when(F.col("j.playlists").isNotNull(), F.col("j.playlists")).otherwise(F.array(single))
-    docs = (parsed.where(usable)
+    docs = (parsed.where(F.col("usable"))
             .select("file_path", F.posexplode(documents).alias("playlist_index", "doc"))
             .where(F.col("doc").isNotNull()))
     return docs, rejects
 
 
+def parse_playlist_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents of every playlist file, and the files that could not be used."""
+    return split_playlist_bodies(parse_playlist_bodies(files))
+
+
 def playlist_doc_rows(docs: DataFrame) -> DataFrame:
     """One flat row per document, as parsed: ids and names exactly as given."""
     return docs.select(
@@ -85,13 +96,8 @@ def explode_item_rows(items: DataFrame) -> DataFrame:
 _FEATURE_FIELDS = ("id", "danceability", "energy", "valence", "tempo", "key", "mode")
 
 
-def parse_feature_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Audio-feature records of every feature file, and the unusable files.
-
-    Returns ``(records, file_rejects)``. Records keep their array index and the
-    raw text of each field next to its converted value, so that a value present
-    in the JSON but not convertible can be told apart from an absent one.
-    """
+def parse_feature_bodies(files: DataFrame) -> DataFrame:
+    """Parse each feature file once: ``(file_path, usable, reason, entries)``."""
     root = _root_char(F.col("body"))
     parsed = files.select(
         "file_path", root.alias("_root"),
@@ -101,12 +107,23 @@ def parse_feature_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     entries = (F.when(F.col("_root") == F.lit("{"),
                       F.when(F.col(f"w.{schemas.CORRUPT}").isNull(), F.col("w.audio_features")))
                .otherwise(F.col("a")))
-    parsed = parsed.withColumn("_entries", entries)
-    rejects = _file_reject(parsed.where(F.col("_entries").isNull()),
-                           F.when(F.col("_root").isin("{", "["), F.lit("invalid JSON or root"))
-                           .otherwise(F.lit("root is not an object or array")))
-    records = (parsed.where(F.col("_entries").isNotNull())
-               .select("file_path", F.posexplode("_entries").alias("entry_index", "r"))
+    usable = entries.isNotNull()
+    reason = (F.when(usable, F.lit(None).cast("string"))
+              .when(F.col("_root").isin("{", "["), F.lit("invalid JSON or root"))
+              .otherwise(F.lit("root is not an object or array")))
+    return parsed.select("file_path", usable.alias("usable"), reason.alias("reason"), entries.alias("entries"))
+
+
+def split_feature_bodies(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Feature records of the usable files, and the unusable files as rejects.
+
+    Records keep their array index and the raw text of each field next to its
+    converted value, so that a value present in the JSON but not convertible
+    can be told apart from an absent one.
+    """
+    rejects = _file_reject(parsed.where(~F.col("usable")), F.col("reason"))
+    records = (parsed.where(F.col("usable"))
+               .select("file_path", F.posexplode("entries").alias("entry_index", "r"))
                .where(F.col("r").isNotNull()))
     raw = [F.col(f"r.{name}").alias(f"raw_{name}") for name in _FEATURE_FIELDS]
     return records.select(
@@ -116,6 +133,11 @@ def parse_feature_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         *raw), rejects
 
 
+def parse_feature_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Audio-feature records of every feature file, and the unusable files."""
+    return split_feature_bodies(parse_feature_bodies(files))
+
+
 def feature_record_rows(records: DataFrame) -> DataFrame:
     return records.select("file_path", "entry_index", "track_id", "danceability", "energy", "valence",
                           "tempo", "key", "mode")

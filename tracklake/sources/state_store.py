@@ -51,7 +51,9 @@ def read_batches(spark: SparkSession, store: str, batch_ids: list[int]) -> DataF
     paths = [_batch_path(store, b) for b in batch_ids]
     if not paths:
         return spark.createDataFrame([], STORED_STATES)
-    return spark.read.schema(STORED_STATES).parquet(*paths)
+    with_batch = T.StructType(STORED_STATES.fields + [T.StructField("batch_id", T.LongType())])
+    return (spark.read.schema(with_batch).option("basePath", f"{store.rstrip('/')}/batches")
+            .parquet(*paths).drop("batch_id"))
 
 
 def _latest_compaction(spark: SparkSession, store: str) -> tuple[str | None, list[int]]:
