@@ -29,7 +29,7 @@ from tracklake.operators import merge as mg
 from tracklake.operators import normalize as nz
 from tracklake.plans.defaults import INGEST_RUN_TS
 from tracklake.plans.maintenance import table_counts
-from tracklake.session import materialize, new_work_dir
+from tracklake.session import materialize, new_work_dir, run_concurrently
 from tracklake.sources import landing, snapshot
 from tracklake.sources.tables import Catalog, read_catalog, read_table
 
@@ -76,13 +76,15 @@ def _run(df: DataFrame) -> DataFrame:
     return df.withColumn(mg.RUN, F.col("file_path"))
 
 
-def _checked(df: DataFrame, rules) -> DataFrame:
-    """Add the constraint rules' reasons to rows that passed normalization, and
-    materialize the result once: accepted rows, rejects and first-run tables all
-    read it."""
-    rule_reasons = rules(df)
-    return materialize(df.withColumn("reasons", F.when(F.size("reasons") == 0, rule_reasons)
-                                     .otherwise(F.col("reasons"))), "checked")
+def _with_rules(df: DataFrame, rules) -> DataFrame:
+    """Add the constraint rules' reasons to rows that passed normalization."""
+    return df.withColumn("reasons", F.when(F.size("reasons") == 0, rules(df)).otherwise(F.col("reasons")))
+
+
+def _materialize_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each frame once to the shared folder, concurrently: accepted rows,
+    rejects and first-run tables all read the written copy."""
+    return run_concurrently({name: (lambda df=df: materialize(df, "checked")) for name, df in frames.items()})
 
 
 def _accepted(checked: DataFrame) -> DataFrame:
@@ -102,68 +104,73 @@ class Merged:
 def merge_runs(cat: Catalog, land_: Landing, run_ts: dt.datetime) -> Merged:
     """Apply every landed run to ``cat``; return the merged catalog and every record reject."""
     items, docs = land_.items, land_.docs
-    rejects = []
-    # Artists: rules, then last run wins; defaults count as supplied.
-    artists = _checked(_run(nz.check_artists(items)).withColumnRenamed("artist_id", "id"), nz.artist_rules)
-    rejects.append(nz.rejects_of(artists, "artists", F.col("id")))
-    artists_ok = _accepted(artists)
-    merged_artists = mg.upsert(cat.artists, artists_ok, ["id"], ["name", "popularity", "followers"], [], run_ts)
+    # Phase 1: records checked on their own.
+    first = _materialize_all({
+        "artists": _with_rules(_run(nz.check_artists(items)).withColumnRenamed("artist_id", "id"),
+                               nz.artist_rules),
+        "albums": _with_rules(_run(nz.check_albums(items)).withColumnRenamed("album_id", "id"), nz.album_rules),
+        "playlist_docs": nz.check_playlist_docs(docs),
+        "records": nz.check_feature_records(land_.records),
+    })
+    artists, albums, playlist_docs, records = (first[k] for k in ("artists", "albums", "playlist_docs", "records"))
+    artists_ok, albums_ok = _accepted(artists), _accepted(albums)
     artist_first = mg.first_runs(cat.artists.select("id"), artists_ok, "id")
-    # Albums: a release date only overwrites when supplied.
-    albums = _checked(_run(nz.check_albums(items)).withColumnRenamed("album_id", "id"), nz.album_rules)
-    rejects.append(nz.rejects_of(albums, "albums", F.col("id")))
-    albums_ok = _accepted(albums)
-    merged_albums = mg.upsert(cat.albums, albums_ok, ["id"], ["name", "album_type"], ["release_date"], run_ts)
     album_first = mg.first_runs(cat.albums.select("id"), albums_ok, "id")
-    # Tracks: rules plus an album that exists by the track's run.
+    # Phase 2: tracks need an album that exists by the track's run; playlist
+    # documents fold per file before the rules.
     tracks = _run(nz.check_tracks(items)).withColumnRenamed("track_id", "id")
     tracks = mg.exists_at_run(tracks, album_first, "album_id", "id", "_album_ok")
     album_missing = F.when(F.col("album_id").isNotNull() & ~F.col("_album_ok"),
                            F.array(F.lit("missing album"))).otherwise(_no_reason())
-    tracks = _checked(tracks, lambda df: F.concat(nz.track_rules(df), album_missing)).drop("_album_ok")
-    rejects.append(nz.rejects_of(tracks, "tracks", F.col("id")))
-    tracks_ok = _accepted(tracks)
+    folded_playlists = nz.fold_playlist_docs(_accepted(playlist_docs))
+    second = _materialize_all({
+        "tracks": _with_rules(tracks, lambda df: F.concat(nz.track_rules(df), album_missing)).drop("_album_ok"),
+        "playlists": _with_rules(_run(folded_playlists.withColumnRenamed("playlist_id", "id"))
+                                 .withColumn("reasons", _no_reason()), nz.playlist_rules),
+    })
+    tracks, playlists = second["tracks"], second["playlists"]
+    tracks_ok, playlists_ok = _accepted(tracks), _accepted(playlists)
+    track_first = mg.first_runs(cat.tracks.select("id"), tracks_ok, "id")
+    playlist_first = mg.first_runs(cat.playlists.select("id"), playlists_ok, "id")
+    merged_artists = mg.upsert(cat.artists, artists_ok, ["id"], ["name", "popularity", "followers"], [], run_ts)
+    merged_albums = mg.upsert(cat.albums, albums_ok, ["id"], ["name", "album_type"], ["release_date"], run_ts)
     merged_tracks = mg.upsert(cat.tracks, tracks_ok, ["id"], ["name", "duration_ms", "explicit", "popularity"],
                               ["album_id"], run_ts)
-    track_first = mg.first_runs(cat.tracks.select("id"), tracks_ok, "id")
-    # Playlists: documents are checked one by one, then folded per file.
-    playlist_docs = materialize(nz.check_playlist_docs(docs), "checked")
-    rejects.append(nz.rejects_of(playlist_docs, "playlists", F.col("playlist_id")))
-    folded_playlists = nz.fold_playlist_docs(_accepted(playlist_docs))
-    playlists = _checked(_run(folded_playlists.withColumnRenamed("playlist_id", "id"))
-                         .withColumn("reasons", _no_reason()), nz.playlist_rules)
-    rejects.append(nz.rejects_of(playlists, "playlists", F.col("id")))
-    playlists_ok = _accepted(playlists)
     merged_playlists = mg.upsert(cat.playlists, playlists_ok, ["id"], ["name"], ["owner", "snapshot"], run_ts)
-    playlist_first = mg.first_runs(cat.playlists.select("id"), playlists_ok, "id")
-    # Memberships: both parents must exist by the run; the last whole row wins.
+    # Phase 3: memberships need both parents by their run; links need both
+    # ends; audio features, applied after every playlist run, a known track.
     members = _run(nz.normalize_playlist_tracks(items, run_ts))
     members = mg.exists_at_run(members, playlist_first, "playlist_id", "id", "_pl_ok")
     members = mg.exists_at_run(members, track_first, "track_id", "id", "_tr_ok")
-    members = _checked(members.withColumn("reasons", _no_reason()), lambda df: F.filter(F.array(
+    members = _with_rules(members.withColumn("reasons", _no_reason()), lambda df: F.filter(F.array(
         F.when(~F.col("_pl_ok"), F.lit("missing playlist")),
         F.when(~F.col("_tr_ok"), F.lit("missing track"))), lambda r: r.isNotNull())).drop("_pl_ok", "_tr_ok")
-    rejects.append(nz.rejects_of(members, "playlist_tracks", F.concat_ws("/", "playlist_id", "track_id")))
-    merged_members = mg.replace_rows(cat.playlist_tracks, _accepted(members), ["playlist_id", "track_id"],
-                                     ["added_at", "added_by", "position"], run_ts)
-    # Track-artist links: kept only when both ends exist by the run; never removed.
     links = _run(nz.extract_track_artists(items))
     links = mg.exists_at_run(links, track_first, "track_id", "id", "_tr_ok")
     links = mg.exists_at_run(links, artist_first, "artist_id", "id", "_ar_ok")
-    links_ok = materialize(links.where(F.col("_tr_ok") & F.col("_ar_ok")), "checked")
-    merged_links = mg.replace_rows(cat.track_artists, links_ok, ["track_id", "artist_id"], ["artist_position"])
-    # Audio features, after every playlist run: rules plus a known track.
-    records = materialize(nz.check_feature_records(land_.records), "checked")
-    rejects.append(nz.rejects_of(records, "audio_features", F.col("track_id")))
     folded = _run(nz.fold_accepted_features(_accepted(records)))
     known = merged_tracks.select(F.col("id").alias("track_id"), F.lit(True).alias("_known"))
     folded = folded.join(known, "track_id", "left").withColumn("reasons", _no_reason())
     unknown = F.when(F.col("_known").isNull(), F.array(F.lit("missing track"))).otherwise(_no_reason())
-    folded = _checked(folded, lambda df: F.concat(nz.feature_rules(df), unknown)).drop("_known")
-    rejects.append(nz.rejects_of(folded, "audio_features", F.col("track_id")))
-    feature_rows = _run(nz.to_feature_row(_accepted(folded).drop(mg.RUN)))
+    third = _materialize_all({
+        "members": members,
+        "links": links.where(F.col("_tr_ok") & F.col("_ar_ok")),
+        "features": _with_rules(folded, lambda df: F.concat(nz.feature_rules(df), unknown)).drop("_known"),
+    })
+    members, links_ok, features = third["members"], third["links"], third["features"]
+    merged_members = mg.replace_rows(cat.playlist_tracks, _accepted(members), ["playlist_id", "track_id"],
+                                     ["added_at", "added_by", "position"], run_ts)
+    merged_links = mg.replace_rows(cat.track_artists, links_ok, ["track_id", "artist_id"], ["artist_position"])
+    feature_rows = _run(nz.to_feature_row(_accepted(features).drop(mg.RUN)))
     merged_features = mg.upsert(cat.audio_features, feature_rows, ["track_id"], [],
                                 ["danceability", "energy", "tempo", "key_signature", "mode", "valence"], run_ts)
+    rejects = [nz.rejects_of(artists, "artists", F.col("id")), nz.rejects_of(albums, "albums", F.col("id")),
+               nz.rejects_of(tracks, "tracks", F.col("id")),
+               nz.rejects_of(playlist_docs, "playlists", F.col("playlist_id")),
+               nz.rejects_of(playlists, "playlists", F.col("id")),
+               nz.rejects_of(members, "playlist_tracks", F.concat_ws("/", "playlist_id", "track_id")),
+               nz.rejects_of(records, "audio_features", F.col("track_id")),
+               nz.rejects_of(features, "audio_features", F.col("track_id"))]
     every = rejects[0]
     for more in rejects[1:]:
         every = every.unionByName(more)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.scheduler.mode": "FAIR",
 }
 
 
@@ -71,3 +73,26 @@ def materialize(df, job: str):
     path = new_work_dir(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def run_concurrently(tasks: dict, workers: int = 8) -> dict:
+    """Run independent zero-argument callables (each launching Spark jobs) at once.
+
+    Spark schedules jobs submitted from several threads side by side, so small
+    independent stages share the cluster instead of queueing one by one.
+    """
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    spark = SparkSession.getActiveSession()
+
+    def in_own_pool(name: str, task):
+        def run():
+            # Under the FAIR scheduler each pool gets a fair share of the slots.
+            if spark is not None:
+                spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"tracklake-{name}")
+            return task()
+        return run
+
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(in_own_pool(name, task)) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}

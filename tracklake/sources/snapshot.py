@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracklake import schemas
+from tracklake.session import run_concurrently
 from tracklake.sources.tables import Catalog
 
 LOG = "_versions"
@@ -40,15 +41,17 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame | str],
         raise ValueError(f"a version needs all catalog tables; missing {sorted(missing)}")
     version = version or new_version_id()
     root = root.rstrip("/")
-    paths = {}
-    for name in schemas.CATALOG_TABLES:
-        table = tables[name]
-        if isinstance(table, str):
-            paths[name] = table
-        else:
-            path = f"{root}/{version}/{name}"
-            table.select(*schemas.CATALOG[name].fieldNames()).write.mode("errorifexists").parquet(path)
-            paths[name] = path
+    paths = {name: tables[name] for name in schemas.CATALOG_TABLES if isinstance(tables[name], str)}
+
+    def writer(name: str):
+        def write() -> None:
+            tables[name].select(*schemas.CATALOG[name].fieldNames()).write.mode("errorifexists") \
+                .parquet(f"{root}/{version}/{name}")
+        return write
+
+    pending = [name for name in schemas.CATALOG_TABLES if name not in paths]
+    run_concurrently({name: writer(name) for name in pending})
+    paths.update({name: f"{root}/{version}/{name}" for name in pending})
     now = dt.datetime.now(dt.timezone.utc)
     log = spark.createDataFrame([(version, now, name, paths[name]) for name in schemas.CATALOG_TABLES],
                                 LOG_SCHEMA)
