@@ -108,7 +108,7 @@ def find_benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10,
                 if not len(table) or not len(words.codes):
                     continue
                 place, entry = _shingle_places(words, table, widths)
-                lists = table.table.column("words").combine_chunks()
+                lists = table.table.column("words").chunk(0)
                 begins = lists.offsets.to_numpy()
                 length, start = np.diff(begins)[entry], place - table.column("offset")[entry]
                 owner = np.searchsorted(words.bounds, place, "right") - 1

@@ -181,18 +181,24 @@ def byte_pairs(path: str) -> BytePairs:
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Token ids of every whole text: ``id, ids binary`` (little-endian unsigned 32-bit integers).
+    """Token ids of every whole text: ``doc_id, n_tokens, ids, is_exact``.
 
-    One row for each input row, repeated ones too; null and empty texts have no
-    ids. ``ranks_path`` must exist on every machine. Other columns are left out.
+    ``ids`` are little-endian unsigned 32-bit integers; ``is_exact`` says that
+    they decode to the text. One row for each input row, repeated ones too;
+    null and empty texts have no ids. ``ranks_path`` must exist on every machine.
     """
     def encode(batches):
         for batch in batches:
-            ids = byte_pairs(ranks_path).encode(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
+            coder, at = byte_pairs(ranks_path), 0
+            for group in in_groups(batch.column(1).to_pylist()):
+                ids = coder.cache.encode_texts(group)
+                exact = [coder.decode(each) == (text or "").encode() for text, each in zip(group, ids)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(group)), pa.array([len(each) // 4 for each in ids], pa.int64()),
+                                                  pa.array(ids, pa.binary()), pa.array(exact, pa.bool_())], ["doc_id", "n_tokens", "ids", "is_exact"])
+                at += len(group)
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(encode, f"id {rows.schema['id'].dataType.simpleString()}, ids binary")
+    return rows.mapInArrow(encode, f"doc_id {rows.schema['id'].dataType.simpleString()}, n_tokens long, ids binary, is_exact boolean")
 
 
 def encoding_digests(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

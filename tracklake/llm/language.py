@@ -145,6 +145,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "
     return rows.mapInArrow(predict, f"doc_id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double, rejected boolean")
 
 
+def drop_unidentified(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+    """``docs`` with all its columns, without the rows that ``identify_languages`` rejects."""
+    def run(batches):
+        for batch in batches:
+            names, scores = model.predict(batch.column(text_column))
+            yield batch.filter(pa.array((np.array(names, object) != UNDETERMINED) & (scores >= model.reject_below)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def fold(id_column: str, folds: int) -> Column:
     """A document's fold: the CRC-32 of its id as text, modulo the number of folds."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds

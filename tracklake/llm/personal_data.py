@@ -116,19 +116,13 @@ def fit_code_model(codes: DataFrame, sample_size: int = 20_000, precision: float
     return CodeModel(trees, threshold)
 
 
-def find_personal_data(docs: DataFrame, sample_size: int = 20_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Returns ``doc_id, spans`` for every row: structs of ``start, kind, end, exact`` in order of place.
-
-    Places count characters, ``end`` is exclusive. ``kind`` is one of ``KINDS``; a
-    ``code`` was chosen by the trees, the others by exact rules. Null and empty
-    texts have no spans, and repeated rows give repeated results.
-    """
+def _found(rows: DataFrame, sample_size: int) -> DataFrame:
+    """``row, spans`` for the rows (``row, text``) that have any."""
     text, digit = F.coalesce(F.col("text"), F.lit("")), F.col("text").rlike("[0-9]")
     there = {"email": F.contains(text, F.lit("@")), "ip": digit, "card": digit, "phone": F.contains(text, F.lit("+")), "code": digit}
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    proposed = rows.select("row", "doc_id", F.explode_outer(F.concat(*[_proposals(text, kind, there[kind]) for kind in KINDS])).alias("found"))
+    proposed = rows.select("row", F.explode(F.concat(*[_proposals(text, kind, there[kind]) for kind in KINDS])).alias("found"))
     order = {kind: place for place, kind in enumerate(KINDS)}
-    proposed = materialize(proposed.select("row", "doc_id", "found.*"), "personal-data")
+    proposed = materialize(proposed.select("row", "found.*"), "personal-data")
 
     before = Window.partitionBy("row", "kind").orderBy("place")
     kind_order = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])[F.col("kind")]
@@ -137,7 +131,7 @@ def find_personal_data(docs: DataFrame, sample_size: int = 20_000, id_column: st
               .withColumn("exact", F.coalesce(_is_exact(F.col("kind"), F.col("span")), F.lit(False))))
     codes = placed.where("kind = 'code'")
     model = fit_code_model(proposed.where("kind = 'code'"), sample_size)
-    kept = placed.where("kind is null or exact").unionByName(model.select(codes))
+    kept = placed.where("exact").unionByName(model.select(codes))
 
     # A code gives way to an exact span that it touches: one that begins earlier and reaches it, or the next one.
     exact_end, exact_start = F.when(F.col("exact"), F.col("end")), F.when(F.col("exact"), F.col("start"))
@@ -145,11 +139,30 @@ def find_personal_data(docs: DataFrame, sample_size: int = 20_000, id_column: st
     kept = (kept.withColumn("reached", F.max(exact_end).over(line.rowsBetween(Window.unboundedPreceding, -1)))
             .withColumn("next", F.first(exact_start, ignorenulls=True).over(line.rowsBetween(1, Window.unboundedFollowing))))
     free = F.col("exact") | ((F.coalesce("reached", F.lit(0)) <= F.col("start")) & (F.coalesce(F.col("next"), F.col("end")) >= F.col("end")))
-    span = F.when(F.col("kind").isNotNull() & free, F.struct("start", "order", "kind", "end", "exact"))
-    spans = kept.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(span)).alias("spans"))
-    # Rows whose only proposals were turned down are in no group yet.
-    return rows.select("row", "doc_id").join(spans.drop("doc_id"), "row", "left").select(
-        "doc_id", F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias("spans"))
+    span = F.struct("start", "order", "kind", "end", "exact")
+    return kept.where(free).groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+
+
+def find_personal_data(docs: DataFrame, sample_size: int = 20_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Returns ``doc_id, spans`` for every row: structs of ``start, kind, end, exact`` in order of place.
+
+    Places count characters, ``end`` is exclusive. ``kind`` is one of ``KINDS``; a
+    ``code`` was chosen by the trees, the others by exact rules. Null and empty
+    texts have no spans, and repeated rows give repeated results.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    spans = _found(rows, sample_size)
+    none = F.array().cast(spans.schema["spans"].dataType)
+    return rows.select("row", "doc_id").join(spans, "row", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
+
+
+def redact_personal_data(docs: DataFrame, sample_size: int = 20_000, text_column: str = "text") -> DataFrame:
+    """``docs`` with all its columns and every span in the text replaced by its kind, as in ``[email]``."""
+    number = "row number of redact_personal_data"
+    rows = docs.withColumn(number, F.monotonically_increasing_id())
+    spans = _found(rows.select(F.col(number).alias("row"), F.col(text_column).alias("text")), sample_size).toDF(number, f"spans by {number}")
+    text = redact(F.col(text_column), F.col(f"`spans by {number}`"))
+    return rows.join(spans, number, "left").withColumn(text_column, text).select(*[F.col(f"`{name}`") for name in docs.columns])
 
 
 def redact(text: Column, spans: Column) -> Column:

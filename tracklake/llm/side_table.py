@@ -1,6 +1,6 @@
 """Sorted lookup tables that tasks memory-map from the shared folder.
 
-A DataFrame is sorted by a 64-bit key and written as a few uncompressed Arrow
+A DataFrame is sorted by a 64-bit key and written as plain arrays and Arrow
 files; each task maps them and looks keys up by binary search. The pages are
 read on demand and shared by all tasks of a machine, so no task or driver holds
 the table, and its size isn't bounded by memory. A retried task writes a new
@@ -10,7 +10,7 @@ file; only files named by tasks that succeeded are used.
 from __future__ import annotations
 
 import uuid
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,24 +35,43 @@ def open_mapped(uri: str) -> pa.NativeFile:
     return pa.memory_map(path) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(path)
 
 
+def read_all(uri: str) -> pa.Buffer:
+    """A whole file, mapped where that's possible."""
+    file = open_mapped(uri)
+    return file.read_buffer(file.size())
+
+
 def write_sorted(table: DataFrame, key: str, name: str) -> list[str]:
-    """Write ``table`` in ascending order of its long column ``key``; returns the files in key order."""
+    """Write ``table`` in ascending order of its long column ``key``; returns the files in key order.
+
+    Columns of long become plain arrays in files of their own, ``<file>.<column>``.
+    """
     spark = table.sparkSession
     folder = new_work_dir(spark, name)
+    longs = [field.name for field in table.schema if field.dataType.typeName() == "long"]
+    others = [field.name for field in table.schema if field.name not in longs]
 
     def write(batches):
-        path, writer, first = f"{folder}/{uuid.uuid4().hex}.arrow", None, None
+        path, arrays, rest, first = f"{folder}/{uuid.uuid4().hex}", {}, None, None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            if writer is None:
+            if first is None:
                 first = batch.column(key)[0].as_py()
-                out = open_output(path)
-                writer = pa.ipc.new_file(out, batch.schema)
-            writer.write_batch(batch)
-        if writer is not None:
-            writer.close()
+                arrays = {column: open_output(f"{path}.{column}") for column in longs}
+                if others:
+                    out = open_output(path)
+                    rest = pa.ipc.new_file(out, batch.select(others).schema)
+            for column, array in arrays.items():
+                array.write(batch.column(column).to_numpy(zero_copy_only=False).tobytes())
+            if rest is not None:
+                rest.write_batch(batch.select(others))
+        for array in arrays.values():
+            array.close()
+        if rest is not None:
+            rest.close()
             out.close()
+        if first is not None:
             yield pa.RecordBatch.from_pydict({"first": [first], "path": [path]})
 
     files = max(1, -(-table.count() // ROWS_PER_FILE))
@@ -61,23 +80,29 @@ def write_sorted(table: DataFrame, key: str, name: str) -> list[str]:
 
 
 class SideTable:
-    """A written table, mapped into memory: ``keys`` and the other columns by name."""
+    """A written table: ``column`` gives a mapped array of long values, ``table`` the other columns."""
 
     def __init__(self, paths: tuple[str, ...]):
-        tables = [pa.ipc.open_file(open_mapped(path)).read_all() for path in paths]
-        self.table = pa.concat_tables(tables) if tables else None
+        self.paths, self.columns = paths, {}
 
     def column(self, name: str) -> np.ndarray:
-        """A numeric column; without copying where one file holds one batch."""
-        if self.table is None:
-            return np.zeros(0, np.int64)
-        return self.table.column(name).to_numpy()
+        """A column of long values; read without copying where the table is one file."""
+        if name not in self.columns:
+            parts = [np.frombuffer(read_all(f"{path}.{name}"), np.int64) for path in self.paths]
+            self.columns[name] = parts[0] if len(parts) == 1 else np.concatenate(parts or [np.zeros(0, np.int64)])
+        return self.columns[name]
+
+    @cached_property
+    def table(self) -> pa.Table:
+        """The columns of other types."""
+        return pa.concat_tables([pa.ipc.open_file(open_mapped(path)).read_all() for path in self.paths]).combine_chunks()
 
     def __len__(self) -> int:
-        return 0 if self.table is None else self.table.num_rows
+        """0 for a table without rows; such a table has no files."""
+        return len(self.paths)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=6)
 def side_table(paths: tuple[str, ...]) -> SideTable:
     """The table in these files, mapped once in each worker process."""
     return SideTable(paths)
@@ -89,3 +114,17 @@ def matches(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     times = high - low
     left = np.repeat(np.arange(len(wanted)), times)
     return left, np.arange(len(left)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
+
+
+def without_listed(rows: DataFrame, ids: DataFrame, id_column: str, name: str) -> DataFrame:
+    """The rows whose id isn't among ``ids`` (one long column), without a shuffle of the rows. Rows with a null id stay."""
+    files = tuple(write_sorted(ids.toDF("id").where("id is not null"), "id", name))
+
+    def run(batches):
+        for batch in batches:
+            keys, column = side_table(files).column("id"), batch.column(id_column)
+            values = column.cast(pa.int64()).fill_null(-(2**63)).to_numpy(zero_copy_only=False)
+            at = np.searchsorted(keys, values).clip(0, max(0, len(keys) - 1))
+            yield batch.filter(pa.array(keys[at] != values if len(keys) else np.ones(len(values), bool)))
+
+    return rows.mapInArrow(run, rows.schema)

@@ -17,7 +17,6 @@ they encode them, so memory doesn't grow with a shard.
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 import zlib
@@ -28,8 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.llm.array_file import ArrayFile, finish_file
 from tracklake.llm.key_index import KeyIndex, fingerprints
-from tracklake.llm.side_table import open_mapped, open_output
+from tracklake.llm.side_table import open_output
 from tracklake.llm.text_pieces import PieceCache, in_groups
 from tracklake.session import new_work_dir
 
@@ -80,40 +80,19 @@ class ShardWriter:
         marks[slots] = fingerprints(distinct)
         arrays = {"keys": keys, "has_key": known.astype(np.uint8), "starts": starts, "levels": index.sizes,
                   "bits": index.bits, "fingerprints": marks, "places": by_slot}
-        footer = {"width": self.width, "arrays": {}}
-        self.out.write(b"\0" * (-self.size % 8))
-        at = self.size + -self.size % 8
-        for name, values in arrays.items():
-            data = values.tobytes()
-            footer["arrays"][name] = [values.dtype.str, at, len(values)]
-            self.out.write(data + b"\0" * (-len(data) % 8))
-            at += len(data) + -len(data) % 8
-        text = json.dumps(footer).encode()
-        self.out.write(text + len(text).to_bytes(8, "little"))
-        self.out.close()
+        finish_file(self.out, self.size, arrays, width=self.width)
         return int(starts[-1])
 
 
-class Shard:
+class Shard(ArrayFile):
     """A shard file opened for keyed access; only the parts asked for are read."""
 
     def __init__(self, uri: str):
-        self.file = open_mapped(uri)
-        size = self.file.size()
-        length = int.from_bytes(self._read(size - 8, 8), "little")
-        footer = json.loads(bytes(self._read(size - 8 - length, length)))
-        self.width, self.arrays = footer["width"], footer["arrays"]
+        super().__init__(uri)
+        self.width = self.about["width"]
         self.index = KeyIndex(self.array("levels"), self.array("bits"))
         self.starts, self.marks, self.places = self.array("starts"), self.array("fingerprints"), self.array("places")
 
-    def _read(self, at: int, size: int) -> pa.Buffer:
-        self.file.seek(at)
-        return self.file.read_buffer(size)
-
-    def array(self, name: str) -> np.ndarray:
-        kind, at, length = self.arrays[name]
-        return np.frombuffer(self._read(at, length * np.dtype(kind).itemsize), kind)
-
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key's first document in the shard, -1 where it has none."""
         keys = keys.astype(np.int64).view(np.uint64)
@@ -125,7 +104,7 @@ class Shard:
     def ids(self, place: int) -> np.ndarray:
         """The ids of the document at a place."""
         start, end = self.starts[place:place + 2].tolist()
-        return np.frombuffer(self._read(start * self.width, (end - start) * self.width), f"<u{self.width}")
+        return np.frombuffer(self.read(start * self.width, (end - start) * self.width), f"<u{self.width}")
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str | None = None,
