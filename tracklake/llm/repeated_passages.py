@@ -101,7 +101,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, crowded: int = C
             yield _extent(np.concatenate(codes), np.concatenate(owners))
 
     extent = "code long, low long, high long, n long"
-    known = tuple(write_sorted(materialize(_repeated(rows.mapInArrow(anchors, extent)), "anchors"), "code", "anchors"))
+    known = tuple(write_sorted(_repeated(rows.mapInArrow(anchors, extent)), "code", "anchors"))
 
     def windows(batches):
         for batch in batches:
@@ -113,7 +113,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, crowded: int = C
                 owners.append(ids[words.first + np.searchsorted(words.bounds, starts[many], "right") - 1])
             yield _extent(np.concatenate(codes), np.concatenate(owners))
 
-    common = tuple(write_sorted(materialize(_repeated(rows.mapInArrow(windows, extent)), "common-windows"), "code", "common-windows"))
+    common = tuple(write_sorted(_repeated(rows.mapInArrow(windows, extent)), "code", "common-windows"))
 
     def passages(batches):
         """Runs of windows with one repeated anchor; only a batch's first copy of a passage carries its words."""
@@ -175,7 +175,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, crowded: int = C
                                               pa.array(begin, pa.int64()), pa.array(end, pa.int64())], ["key", "id", "begin", "end"])
 
     removed = found.select("digest", "id", "key", "start").join(earliest, "digest").mapInArrow(removals, "key long, id long, begin long, end long")
-    cuts = tuple(write_sorted(materialize(removed, "repeated-passages"), "key", "repeated-passages"))
+    cuts = tuple(write_sorted(removed, "key", "repeated-passages"))
 
     def cut(batches):
         for batch in batches:

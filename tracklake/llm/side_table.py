@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from tracklake.session import new_work_dir
+from tracklake.session import materialize, new_work_dir
 
 ROWS_PER_FILE = 50_000_000
 
@@ -46,8 +46,8 @@ def write_sorted(table: DataFrame, key: str, name: str) -> list[str]:
 
     Columns of long become plain arrays in files of their own, ``<file>.<column>``.
     """
-    spark = table.sparkSession
-    folder = new_work_dir(spark, name)
+    table = materialize(table, name)  # counting and sorting read it several times
+    folder = new_work_dir(table.sparkSession, name)
     longs = [field.name for field in table.schema if field.dataType.typeName() == "long"]
     others = [field.name for field in table.schema if field.name not in longs]
 
