@@ -26,7 +26,7 @@ from tracklake.llm.side_table import side_table, write_sorted
 from tracklake.llm.words import gram_codes, mix, room, split_words
 from tracklake.session import materialize
 
-ENTRIES = 4_000_000
+ENTRIES = 1_000_000
 FAMILY = 20_000
 _MANY = np.int64(-(2**63))
 
