@@ -276,6 +276,8 @@ def run_feature_file(cat, path, body, run_ts):
     for tid, row in folded.items():
         if tid not in cat["tracks"]:
             continue
+        row = {c: v.quantize(Decimal("0.001"), ROUND_HALF_UP) if c in ("danceability", "energy", "valence", "tempo") and v is not None else v
+               for c, v in row.items()}
         checks = [(row[c], 0, 1) for c in ("danceability", "energy", "valence")] + [(row["key"], -1, 11)]
         if any(v is not None and not lo <= v <= hi for v, lo, hi in checks):
             continue
@@ -283,8 +285,7 @@ def run_feature_file(cat, path, body, run_ts):
             continue
         if row["mode"] is not None and row["mode"] not in (0, 1):
             continue
-        values = {c: (row[c].quantize(Decimal("0.001"), ROUND_HALF_UP) if c in ("danceability", "energy", "valence", "tempo")
-                      and row[c] is not None else row[c]) for c in FEATURES}
+        values = row
         values = {("key_signature" if c == "key" else c): v for c, v in values.items()}
         old = cat["audio_features"].get(tid)
         if old is None:

@@ -22,8 +22,9 @@ def test_trim_removes_unicode_space(spark):
 
 
 def test_integral_text(spark):
-    got = _one(spark, ["85", "85.0", "233713.0", "1e3", "85.5", "abc", "", None], lambda c: to_integral(c, "int"))
-    assert got == [85, 85, 233713, 1000, None, None, None, None]
+    got = _one(spark, ["85", "85.0", "233713.0", "1e3", "85.5", "85.00000000001", "abc", "", None],
+               lambda c: to_integral(c, "int"))
+    assert got == [85, 85, 233713, 1000, None, None, None, None, None]
 
 
 def test_event_time_parsing(spark):
@@ -39,6 +40,20 @@ def test_event_time_parsing(spark):
                    run, run, run, run, run]
 
 
+def test_event_times_with_named_zones_and_long_digits(spark):
+    values = ["2024-01-01T10:00:00 UTC", "2024-01-01T10:00:00 Europe/Paris", "2024-01-01T10:00:00[Europe/Paris]",
+              "2024-01-01T10:00:00+01:00[Europe/Paris]", "2024-01-01 10:00 +02:00", "0001706666557251", "9" * 30]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(F.unix_seconds(parse_event_time(F.col("v"), RUN_TS))).collect()]
+    ten = int(dt.datetime(2024, 1, 1, 10, tzinfo=dt.timezone.utc).timestamp())
+    assert got == [ten, ten - 3600, ten - 3600, ten - 3600, ten - 7200, 1706666557, int(RUN_TS.timestamp())]
+
+
+def test_release_dates_are_not_trimmed(spark):
+    df = spark.createDataFrame([(" 2012 ",), ("   ",)], "v string")
+    assert [tuple(r) for r in df.select(*parse_release_date(F.col("v"))).collect()] == [(None, True), (None, True)]
+
+
 def test_release_dates(spark):
     values = ["2012-10-05", "2012-10", "2012", "", None, "0000", "2012-02-30", "unknown", "2012-1-5"]
     df = spark.createDataFrame([(v,) for v in values], "v string")

@@ -8,9 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
-# ISO-8601 date and time, 'T' or space separated, optional seconds, fraction and zone.
-_ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+# ISO-8601 date and time, 'T' or space separated, optional seconds and fraction; then the zone, if any.
+_DATE_TIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?\s*(\S*)$"
+# A region in brackets only repeats an offset that stands before it.
+_REGION = r"^(?:(.+)\[[^\]]*\]|\[([^\]]+)\])$"
+_MOST_MILLIS = 9_000_000_000_000_000
 _DATE_PREFIX = r"^\d{4}(-\d{2}(-\d{2})?)?$"
 
 
@@ -27,14 +29,17 @@ def month_key(date: Column) -> Column:
 def parse_event_time(raw: Column, fallback: dt.datetime) -> Column:
     """Parse an item timestamp to a UTC instant truncated to whole seconds.
 
-    ISO-8601 date and time with an offset or zone is converted to UTC, and
+    ISO-8601 date and time with an offset or named zone is converted to UTC, and
     without one is read as UTC. Text of only digits is epoch milliseconds.
     Null, empty or unparseable text gives ``fallback``.
     """
     text = F.trim(raw)
-    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
-    iso = F.when(text.rlike(_ISO_DATE_TIME), zoned.try_cast("timestamp"))
-    millis = F.when(text.rlike(r"^\d{1,15}$"), F.timestamp_millis(text.try_cast("bigint")))
+    part = lambda place: F.regexp_extract(text, _DATE_TIME, place)
+    seconds, zone = F.when(part(3) == "", F.lit(":00")).otherwise(part(3)), F.regexp_replace(part(4), _REGION, "$1$2")
+    iso = F.when(text.rlike(_DATE_TIME), F.concat(part(1), F.lit("T"), part(2), seconds,
+                                                  F.when(zone == "", F.lit("Z")).otherwise(zone)).try_cast("timestamp"))
+    number = F.when(text.rlike(r"^\d+$"), text.try_cast("bigint"))
+    millis = F.when(number < F.lit(_MOST_MILLIS), F.timestamp_millis(number))
     parsed = F.coalesce(iso, millis)
     return F.coalesce(F.date_trunc("second", parsed), F.lit(fallback))
 
@@ -46,7 +51,7 @@ def parse_release_date(raw: Column) -> tuple[Column, Column]:
     the first of January. Null or empty text gives a null date; impossible dates,
     year 0000 and any other text are invalid.
     """
-    text = F.trim(raw)
+    text = raw
     padded = (F.when(F.length(text) == 4, F.concat(text, F.lit("-01-01")))
               .when(F.length(text) == 7, F.concat(text, F.lit("-01")))
               .otherwise(text))

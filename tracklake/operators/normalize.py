@@ -286,13 +286,17 @@ def fold_accepted_features(accepted: DataFrame) -> DataFrame:
         *[last_non_null(F.col(c), order).alias(c) for c in _FEATURE_VALUES])
 
 
+def round_features(folded: DataFrame) -> DataFrame:
+    """Ratios and tempo rounded to 3 decimals, half up."""
+    return folded.withColumns({c: F.round(F.col(c).cast("decimal(20,10)"), 3) for c in ("danceability", "energy", "valence", "tempo")})
+
+
 def to_feature_row(folded: DataFrame) -> DataFrame:
     """Decimal-typed feature row: ratios to 3 decimals and tempo to 3, half up."""
-    ratio = lambda c: F.round(F.col(c).cast("decimal(20,10)"), 3).try_cast("decimal(4,3)").alias(c)
-    return folded.select(
+    ratio = lambda c: F.col(c).try_cast("decimal(4,3)").alias(c)
+    return round_features(folded).select(
         "file_path", "track_id", ratio("danceability"), ratio("energy"), ratio("valence"),
-        F.round(F.col("tempo").cast("decimal(20,10)"), 3).try_cast("decimal(6,3)").alias("tempo"),
-        F.col("key").alias("key_signature"), "mode")
+        F.col("tempo").try_cast("decimal(6,3)").alias("tempo"), F.col("key").alias("key_signature"), "mode")
 
 
 def normalize_audio_features(records: DataFrame) -> DataFrame:

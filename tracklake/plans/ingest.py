@@ -148,7 +148,8 @@ def merge_runs(cat: Catalog, land_: Landing, run_ts: dt.datetime) -> Merged:
     links = _run(nz.extract_track_artists(items))
     links = mg.exists_at_run(links, track_first, "track_id", "id", "_tr_ok")
     links = mg.exists_at_run(links, artist_first, "artist_id", "id", "_ar_ok")
-    folded = _run(nz.fold_accepted_features(_accepted(records)))
+    # The rules hold for the values that are stored, so rounding comes first.
+    folded = _run(nz.round_features(nz.fold_accepted_features(_accepted(records))))
     known = merged_tracks.select(F.col("id").alias("track_id"), F.lit(True).alias("_known"))
     folded = folded.join(known, "track_id", "left").withColumn("reasons", _no_reason())
     unknown = F.when(F.col("_known").isNull(), F.array(F.lit("missing track"))).otherwise(_no_reason())

@@ -27,21 +27,27 @@ def event_catalog_orphans(spark: SparkSession, root: str) -> DataFrame:
     return quality.event_catalog_orphans(read_events(spark, root), read_catalog(spark, root))
 
 
-def _publish_changes(spark: SparkSession, root: str, before: Catalog, after: Catalog,
-                     changed: tuple[str, ...], store: str | None, job: str) -> Catalog:
+def _current(spark: SparkSession, root: str, store: str | None) -> tuple[Catalog, dict[str, str]]:
+    """The catalog to change and its tables' paths: the store's newest version, or the tables in ``root``."""
+    if store is None:
+        return read_catalog(spark, root), {name: table_path(root, name) for name in schemas.CATALOG_TABLES}
+    return snapshot.read_version(spark, store), snapshot.table_paths(spark, store)
+
+
+def _publish_changes(spark: SparkSession, paths: dict[str, str], after: Catalog, changed: tuple[str, ...],
+                     store: str | None, job: str) -> Catalog:
     """Publish ``after`` as a new version; unchanged tables keep their source path."""
     store = store or new_work_dir(spark, job)
-    tables = {name: (after.as_dict()[name] if name in changed else table_path(root, name))
-              for name in schemas.CATALOG_TABLES}
+    tables = paths | {name: after.as_dict()[name] for name in changed}
     version = snapshot.publish(spark, store, tables)
     return snapshot.read_version(spark, store, version)
 
 
 def delete_playlists_cascade(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Delete every playlist without an owner, with its memberships; return the memberships left."""
-    cat = read_catalog(spark, root)
+    cat, paths = _current(spark, root, store)
     doomed = cat.playlists.where(F.col("owner").isNull()).select("id")
-    after = _publish_changes(spark, root, cat, deletes.delete_playlists(cat, doomed),
+    after = _publish_changes(spark, paths, deletes.delete_playlists(cat, doomed),
                              ("playlists", "playlist_tracks"), store, "delete-playlists")
     return after.playlist_tracks
 
@@ -49,9 +55,9 @@ def delete_playlists_cascade(spark: SparkSession, root: str, store: str | None =
 def delete_tracks_cascade(spark: SparkSession, root: str, store: str | None = None,
                           max_duration_ms: int = 1_800_000) -> DataFrame:
     """Delete every track longer than 30 minutes, with its dependants; return the memberships left."""
-    cat = read_catalog(spark, root)
+    cat, paths = _current(spark, root, store)
     doomed = cat.tracks.where(F.col("duration_ms") > max_duration_ms).select("id")
-    after = _publish_changes(spark, root, cat, deletes.delete_tracks(cat, doomed),
+    after = _publish_changes(spark, paths, deletes.delete_tracks(cat, doomed),
                              ("tracks", "playlist_tracks", "audio_features", "track_artists"), store,
                              "delete-tracks")
     return after.playlist_tracks
@@ -59,9 +65,9 @@ def delete_tracks_cascade(spark: SparkSession, root: str, store: str | None = No
 
 def delete_albums_set_null(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Delete every album without a release date; return the tracks with references nulled."""
-    cat = read_catalog(spark, root)
+    cat, paths = _current(spark, root, store)
     doomed = cat.albums.where(F.col("release_date").isNull()).select("id")
-    after = _publish_changes(spark, root, cat, deletes.delete_albums(cat, doomed),
+    after = _publish_changes(spark, paths, deletes.delete_albums(cat, doomed),
                              ("albums", "tracks"), store, "delete-albums")
     return after.tracks
 

@@ -23,24 +23,31 @@ def append_events(spark: SparkSession, root: str, store: str | None = None) -> D
 
 def scan_events_since(spark: SparkSession, root: str, since: dt.datetime = SCAN_SINCE,
                       store: str | None = None) -> DataFrame:
-    """Land the log in a month-partitioned store, then read it from ``since`` on."""
-    store = store or new_work_dir(spark, "event-store")
-    event_store.append_events(read_events(spark, root), store)
+    """The stored events from ``since`` on; without a ``store``, the log is landed in a new one first."""
+    if store is None:
+        store = new_work_dir(spark, "event-store")
+        event_store.append_events(read_events(spark, root), store)
     return event_store.scan_events_since(spark, store, since)
 
 
+def _states_store(spark: SparkSession, root: str, store: str | None) -> str:
+    """The given store as it is, or a new one with the states of the whole log."""
+    if store is None:
+        store = new_work_dir(spark, "artist-daily-states")
+        state_store.write_batch(spark, rollup.artist_daily_states(read_events(spark, root)), store, 0)
+    return store
+
+
 def artist_daily_states(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Compute the rollup states of the whole log, store them by month and read them back."""
-    store = store or new_work_dir(spark, "artist-daily-states")
-    state_store.write_batch(spark, rollup.artist_daily_states(read_events(spark, root)), store, 0)
+    """The stored rollup states; without a ``store``, those of the whole log are stored first."""
+    store = _states_store(spark, root, store)
     return state_store.read_states(spark, store).select(*rollup.STATE_COLUMNS)
 
 
 def artist_daily_report(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF,
                         days: int = 7, limit: int = 50, store: str | None = None) -> DataFrame:
     """Merged rollup for the last eight dates, read from stored states with month pruning."""
-    store = store or new_work_dir(spark, "artist-daily-states")
-    state_store.write_batch(spark, rollup.artist_daily_states(read_events(spark, root)), store, 0)
+    store = _states_store(spark, root, store)
     return rollup.artist_daily_report(state_store.read_states(spark, store), as_of, days, limit)
 
 

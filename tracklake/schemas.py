@@ -67,11 +67,10 @@ JSON_ITEM = _struct(("added_at", S), ("added_by", _struct(("id", S))), ("track",
 JSON_PLAYLIST_FIELDS = (("id", S), ("name", S), ("owner", _struct(("id", S))), ("snapshot_id", S),
                         ("tracks", _struct(("items", T.ArrayType(JSON_ITEM)))))
 JSON_PLAYLIST = _struct(*JSON_PLAYLIST_FIELDS)
-CORRUPT = "_corrupt_record"
 # A playlist file root: either one playlist, or {"playlists": [...]}.
-JSON_PLAYLIST_ROOT = _struct(("playlists", T.ArrayType(JSON_PLAYLIST)), *JSON_PLAYLIST_FIELDS, (CORRUPT, S))
+JSON_PLAYLIST_ROOT = _struct(("playlists", T.ArrayType(JSON_PLAYLIST)), *JSON_PLAYLIST_FIELDS)
 
 JSON_FEATURE = _struct(("id", S), ("danceability", S), ("energy", S), ("valence", S), ("tempo", S),
                        ("key", S), ("mode", S))
-JSON_FEATURE_WRAPPED = _struct(("audio_features", T.ArrayType(JSON_FEATURE)), (CORRUPT, S))
+JSON_FEATURE_WRAPPED = _struct(("audio_features", T.ArrayType(JSON_FEATURE)))
 JSON_FEATURE_ARRAY = T.ArrayType(JSON_FEATURE)

@@ -3,20 +3,23 @@
 Landed files arrive as rows ``(file_path, body)``, so parsing is spread over
 files by the scan itself instead of one task per multi-line JSON file. Bodies
 are parsed with explicit schemas that read every numeric or boolean leaf as
-text; conversions and their failures are handled by the normalizers. A body
-that is not valid JSON, or whose root cannot hold documents, is set aside as a
-file reject instead of failing the job.
+text; conversions and their failures are handled by the normalizers. A nested
+value of an unexpected type reads as null and leaves the rest of its file as it
+is. Only a body that is not valid JSON, or whose root cannot hold documents, is
+set aside, as a file reject instead of failing the job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracklake import schemas
 from tracklake.functions.numbers import to_fraction, to_integral
 
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
+# A number or boolean as the value of an id or name key; inside a JSON text the quotes would be escaped.
+_NOT_TEXT = r'(?<!\\)"(id|name)"(\s*:\s*)(?:-?[0-9][-+.0-9eE]*|true|false)(?=\s*[,}])'
 
 
 def _root_char(body: Column) -> Column:
@@ -24,6 +27,18 @@ def _root_char(body: Column) -> Column:
     return F.regexp_extract(body, r"^[\s\uFEFF]*(\S)", 1)
 
 
+def _json(body: Column, schema: T.DataType) -> tuple[Column, Column]:
+    """The body read with ``schema``, and whether it is one whole valid JSON value.
+
+    Misfit values are null, and so are ids and names that are not text.
+    """
+    clean = F.regexp_replace(F.regexp_replace(body, r"^[\s\uFEFF]+", ""), _NOT_TEXT, '"$1"$2null')
+    # Text after the value fits into at most one of the two wrappings.
+    parsed = F.try_parse_json(F.concat(F.lit('{"body":'), clean, F.lit("}")))
+    whole = parsed.isNotNull() & F.try_parse_json(F.concat(F.lit("["), clean, F.lit("]"))).isNotNull()
+    return F.try_variant_get(parsed, "$.body", schema.simpleString()), whole
+
+
 def _text_id(col: Column) -> Column:
     """An id as given, or null when absent, null or empty."""
     return F.when(col != F.lit(""), col)
@@ -36,9 +51,10 @@ def _file_reject(df: DataFrame, reason: Column) -> DataFrame:
 
 def parse_playlist_bodies(files: DataFrame) -> DataFrame:
     """Parse each playlist file once: ``(file_path, usable, reason, j)``."""
+    value, whole = _json(F.col("body"), schemas.JSON_PLAYLIST_ROOT)
     parsed = files.select("file_path", _root_char(F.col("body")).alias("_root"),
-                          F.from_json("body", schemas.JSON_PLAYLIST_ROOT, _PERMISSIVE).alias("j"))
-    usable = (F.col("_root") == F.lit("{")) & F.col(f"j.{schemas.CORRUPT}").isNull()
+                          value.alias("j"), whole.alias("_whole"))
+    usable = (F.col("_root") == F.lit("{")) & F.col("_whole")
     reason = (F.when(usable, F.lit(None).cast("string"))
               .when(F.col("_root") == F.lit("{"), F.lit("invalid JSON"))
               .otherwise(F.lit("root is not an object")))
@@ -99,14 +115,11 @@ _FEATURE_FIELDS = ("id", "danceability", "energy", "valence", "tempo", "key", "m
 def parse_feature_bodies(files: DataFrame) -> DataFrame:
     """Parse each feature file once: ``(file_path, usable, reason, entries)``."""
     root = _root_char(F.col("body"))
-    parsed = files.select(
-        "file_path", root.alias("_root"),
-        F.when(root == F.lit("{"), F.from_json("body", schemas.JSON_FEATURE_WRAPPED, _PERMISSIVE))
-        .alias("w"),
-        F.when(root == F.lit("["), F.from_json("body", schemas.JSON_FEATURE_ARRAY)).alias("a"))
-    entries = (F.when(F.col("_root") == F.lit("{"),
-                      F.when(F.col(f"w.{schemas.CORRUPT}").isNull(), F.col("w.audio_features")))
-               .otherwise(F.col("a")))
+    wrapped, whole = _json(F.col("body"), schemas.JSON_FEATURE_WRAPPED)
+    bare, _ = _json(F.col("body"), schemas.JSON_FEATURE_ARRAY)
+    parsed = files.select("file_path", root.alias("_root"), whole.alias("_whole"),
+                          F.when(root == F.lit("{"), wrapped["audio_features"]).when(root == F.lit("["), bare).alias("read"))
+    entries = F.when(F.col("_whole"), F.col("read"))
     usable = entries.isNotNull()
     reason = (F.when(usable, F.lit(None).cast("string"))
               .when(F.col("_root").isin("{", "["), F.lit("invalid JSON or root"))

@@ -29,10 +29,14 @@ def _batch_path(store: str, batch_id: int) -> str:
     return f"{store.rstrip('/')}/batches/batch_id={batch_id}"
 
 
+def _spread(states: DataFrame) -> DataFrame:
+    """States by month, date and artist in ranges, so that several tasks share a large month."""
+    return rollup.with_month(states).repartitionByRange("month", "date", "artist_id")
+
+
 def write_batch(spark: SparkSession, states: DataFrame, store: str, batch_id: int) -> None:
     """Write one batch's states (replacing an earlier attempt) and commit it."""
-    (rollup.with_month(states.select(*rollup.STATE_COLUMNS))
-     .repartition("month").write.mode("overwrite").partitionBy("month")
+    (_spread(states.select(*rollup.STATE_COLUMNS)).write.mode("overwrite").partitionBy("month")
      .parquet(_batch_path(store, batch_id)))
     spark.createDataFrame([(int(batch_id),)], COMMITS).coalesce(1).write.mode("append") \
         .parquet(f"{store.rstrip('/')}/_commits")
@@ -70,8 +74,13 @@ def _latest_compaction(spark: SparkSession, store: str) -> tuple[str | None, lis
 
 def read_states(spark: SparkSession, store: str) -> DataFrame:
     """Every committed state: the newest compacted version plus batches committed after it."""
-    version, folded = _latest_compaction(spark, store)
-    pending = [b for b in committed_batches(spark, store) if b not in set(folded)]
+    return _read_listed(spark, store, *_latest_compaction(spark, store), committed_batches(spark, store))
+
+
+def _read_listed(spark: SparkSession, store: str, version: str | None, folded: list[int], batches: list[int]) -> DataFrame:
+    """The compacted version and those of the listed batches that it doesn't hold."""
+    done = set(folded)
+    pending = [b for b in batches if b not in done]
     states = read_batches(spark, store, pending)
     if version is not None:
         compacted = spark.read.schema(STORED_STATES).parquet(f"{store.rstrip('/')}/compacted/version={version}")
@@ -80,12 +89,16 @@ def read_states(spark: SparkSession, store: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, store: str) -> str:
-    """Merge every committed state into one row per (date, artist_id) as a new version."""
+    """Merge every committed state into one row per (date, artist_id) as a new version.
+
+    The batches are listed once: one committed meanwhile is in neither the
+    version nor its log, and counts as a later batch.
+    """
     version, folded = _latest_compaction(spark, store)
     batches = committed_batches(spark, store)
-    merged = rollup.merge_states(read_states(spark, store))
+    merged = rollup.merge_states(_read_listed(spark, store, version, folded, batches))
     new_version = new_version_id()
-    (rollup.with_month(merged).repartition("month").write.mode("errorifexists").partitionBy("month")
+    (_spread(merged).write.mode("errorifexists").partitionBy("month")
      .parquet(f"{store.rstrip('/')}/compacted/version={new_version}"))
     ids = sorted(set(batches) | set(folded))
     log = spark.createDataFrame([(new_version, int(b)) for b in ids] or [(new_version, None)], COMPACTIONS)
