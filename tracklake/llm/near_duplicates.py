@@ -229,17 +229,22 @@ def linked_within(ids: list[int], sets: list[np.ndarray], percent: int) -> list[
 
 
 def _links(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """Follow the links inside each family; one of over ``FAMILY`` sets in all pairs of its blocks."""
+    """``id, component, whole``: what links inside each family lead to.
+
+    A family of over ``FAMILY`` sets is compared in all pairs of its blocks, so its rows
+    (``whole`` is false) are links that still have to be followed from block to block.
+    """
     many = families.groupBy("component").agg(F.ceil(F.count("*") / FAMILY).cast("long").alias("blocks"))
     placed = (families.join(many, "component").join(sets, "id")
               .withColumn("own", F.pmod(F.xxhash64("id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "codes"))
+              .select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("blocks") == 1).alias("whole"), "id", "codes"))
 
     def run(table: pa.Table) -> pa.Table:
         links = linked_within(table["id"].to_pylist(), [np.frombuffer(data, np.uint64) for data in table["codes"].to_pylist()], percent)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        return pa.table({"id": pa.array([a for a, _ in links], pa.int64()), "component": pa.array([b for _, b in links], pa.int64()),
+                         "whole": pa.array([table["whole"][0].as_py()] * len(links), pa.bool_())})
 
-    return placed.groupBy("component", "low", "high").applyInArrow(run, "a long, b long")
+    return placed.groupBy("component", "low", "high").applyInArrow(run, "id long, component long, whole boolean")
 
 
 def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -257,7 +262,7 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 75, id
     described = materialize(_describe(rows, size), "shingle-sets")
     equal = described.where("n > 0 and id is not null").groupBy("n", "first", "second").agg(F.min("id").alias("set_id"))
     members = materialize(described.join(equal, ["n", "first", "second"], "left").select("id", "n", "set_id"), "equal-sets")
-    copies = tuple(write_sorted(members.where("id is not null and (set_id is null or id != set_id)").select("id").distinct(), "id", "copies"))
+    copies = tuple(write_sorted(members.where("id is not null and (set_id is null or id != set_id)").select("id"), "id", "copies"))
     total = members.agg(F.sum("n")).first()[0] or 0
     rows = rows.where("id is not null")
     sizes = members.where("id = set_id").select("id", "n").dropDuplicates(["id"])
@@ -274,6 +279,9 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 75, id
     keys = materialize(_keys(sets, percent, _boundary(counts, percent)), "set-keys")
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last").select("key", "hub")
     families = connected_components(keys.join(hubs, "key").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), "families")
-    classes = connected_components(_links(sets, families, percent), "near-duplicates")
+    links = materialize(_links(sets, families, percent), "set-links")
+    classes, split = links.where("whole").select("id", "component"), links.where("not whole")
+    if not split.isEmpty():
+        classes = classes.union(connected_components(split.select(F.col("id").alias("a"), F.col("component").alias("b")), "near-duplicates"))
     joined = members.join(classes.select(F.col("id").alias("set_id"), "component"), "set_id", "left")
     return joined.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "set_id", "id").alias("component_id"))

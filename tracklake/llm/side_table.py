@@ -75,7 +75,8 @@ def write_sorted(table: DataFrame, key: str, name: str) -> list[str]:
             yield pa.RecordBatch.from_pydict({"first": [first], "path": [path]})
 
     files = max(1, -(-table.count() // ROWS_PER_FILE))
-    written = table.orderBy(key).coalesce(files).mapInArrow(write, "first long, path string").collect()
+    dealt = table.coalesce(1) if files == 1 else table.repartitionByRange(files, key)
+    written = dealt.sortWithinPartitions(key).mapInArrow(write, "first long, path string").collect()
     return [row.path for row in sorted(written)]
 
 
