@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tracklake.llm import near_duplicates
 from tracklake.llm.benchmark_overlap import find_benchmark_overlap
 from tracklake.llm.byte_pairs import SPLIT_PATTERN, byte_pairs, encode_documents, encoding_digests
 from tracklake.llm.elias_fano import EliasFano
@@ -71,7 +72,9 @@ def test_repeated_passages(spark, texts, crowded):
     assert sorted(map(tuple, got)) == _repeated(texts)
 
 
-def test_near_duplicates(spark, texts):
+@pytest.mark.parametrize("family", [near_duplicates.FAMILY, 2])
+def test_near_duplicates(spark, texts, family, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FAMILY", family)  # 2 splits every larger family into blocks
     sets = []
     for text in texts:
         words = _lower(text).encode().split()

@@ -88,12 +88,21 @@ def _chosen(ids: pa.Array, files: tuple[str, ...], inside: bool) -> np.ndarray:
     return np.flatnonzero((keys[at] == values) == inside)
 
 
+def _summed(ids: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct id with the sum of its hits."""
+    order = np.argsort(ids, kind="stable")
+    ids, hits = ids[order], hits[order]
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[:len(ids)])
+    return ids[starts], np.add.reduceat(hits, starts) if len(ids) else hits
+
+
 def _shared(rows: DataFrame, size: int, percent: int, files: tuple[str, ...], whole: bool, buckets: int) -> DataFrame:
     """``id`` of the sets that share enough shingles with others to have a partner.
 
     ``files`` lists the ids to leave out (first filter) or to look at (second, over
     ``whole`` sets). Tasks send each shingle once, packed by hash range; one that
-    several of their own sets hold is credited to those at once.
+    several of their own sets hold is credited to those at once. Each hash range then
+    sends its counts on packed by id range, where they are summed.
     """
     def send(batches):
         codes_kept, ids_kept, waiting = [], [], 0
@@ -133,21 +142,31 @@ def _shared(rows: DataFrame, size: int, percent: int, files: tuple[str, ...], wh
             yield from flush()
 
     def count(table: pa.Table) -> pa.Table:
-        codes = np.concatenate([np.frombuffer(c, np.uint64) for c in table["codes"].to_pylist() if c is not None] or [np.zeros(0, np.uint64)])
-        ids = np.concatenate([np.frombuffer(i, np.int64) for c, i in zip(table["codes"].to_pylist(), table["ids"].to_pylist()) if c is not None] or [np.zeros(0, np.int64)])
+        packs = list(zip(table["codes"].to_pylist(), table["ids"].to_pylist()))
+        sent = [(c, i) for c, i in packs if c is not None]
+        codes = np.frombuffer(b"".join(c for c, _ in sent), np.uint64)
+        ids = np.frombuffer(b"".join(i for _, i in sent), np.int64)
         order = np.argsort(codes, kind="stable")
         codes, ids = codes[order], ids[order]
         same = np.append(codes[1:] == codes[:-1], False)
         # Those marked as held by many were credited where they were found.
-        found, n = np.unique(ids[(same | np.append(False, same[:-1])) & (ids != _MANY)], return_counts=True)
-        out = [pa.table({"id": found, "hits": n.astype(np.int64)})]
-        for c, i in zip(table["codes"].to_pylist(), table["ids"].to_pylist()):
-            if c is None:
-                credited = np.frombuffer(i, np.int64).reshape(2, -1)
-                out.append(pa.table({"id": credited[0], "hits": credited[1]}))
-        return pa.concat_tables(out)
+        found = ids[(same | np.append(False, same[:-1])) & (ids != _MANY)]
+        credited = [np.frombuffer(i, np.int64).reshape(2, -1) for c, i in packs if c is None]
+        ids, hits = _summed(np.concatenate([found, *(each[0] for each in credited)]),
+                            np.concatenate([np.ones(len(found), np.int64), *(each[1] for each in credited)]))
+        part = (mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        ids, hits, edges = ids[order], hits[order], np.searchsorted(part[order], np.arange(buckets + 1))
+        used = np.flatnonzero(np.diff(edges))
+        return pa.table({"part": pa.array(used, pa.int64()), "ids": pa.array([ids[edges[k]:edges[k + 1]].tobytes() for k in used], pa.binary()),
+                         "hits": pa.array([hits[edges[k]:edges[k + 1]].tobytes() for k in used], pa.binary())})
+
+    def total(table: pa.Table) -> pa.Table:
+        ids, hits = _summed(*(np.frombuffer(b"".join(table[name].to_pylist()), np.int64) for name in ("ids", "hits")))
+        return pa.table({"id": ids, "hits": hits})
 
-    return rows.mapInArrow(send, "bucket long, codes binary, ids binary").groupBy("bucket").applyInArrow(count, "id long, hits long").groupBy("id").agg(F.sum("hits").alias("hits"))
+    counted = rows.mapInArrow(send, "bucket long, codes binary, ids binary").groupBy("bucket").applyInArrow(count, "part long, ids binary, hits binary")
+    return counted.groupBy("part").applyInArrow(total, "id long, hits long")
 
 
 def _boundary(sizes: dict[int, int], percent: int, entry_cost: float = 4.0) -> int:
@@ -191,41 +210,45 @@ def _keys(sets: DataFrame, percent: int, limit: int) -> DataFrame:
     return sets.mapInArrow(run, "key long, id long")
 
 
-def linked_within(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """(id, smallest id of its component) for sets of one family.
+def linked_within(ids: np.ndarray, codes: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each id and the smallest id of its component, for the sets of one family.
 
-    Follows links from set to set. A set's overlaps with all sets not reached yet come
-    from one pass over its shingles' inverted lists, which are cut down as sets are reached.
+    Set ``k`` is ``codes[edges[k]:edges[k + 1]]``. Follows links from set to set. A set's
+    overlaps with all sets not reached yet come from one pass over its shingles' inverted
+    lists, which are cut down as sets are reached.
     """
-    order = np.argsort(np.array(ids), kind="stable")
-    sizes = np.array([len(each) for each in sets])
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    edges = np.concatenate([[0], np.cumsum(sizes)])
-    waiting, links = np.ones(len(sets), bool), []
-
-    def lists():
-        entries = np.flatnonzero(np.repeat(waiting, sizes))
-        entries = entries[np.argsort(codes[entries], kind="stable")]
-        return np.repeat(np.arange(len(sets)), sizes)[entries], np.searchsorted(codes[entries], np.arange(codes.max() + 2)), waiting.sum()
-
-    owners, begins, listed = lists()
-    for start in order.tolist():
+    sizes = np.diff(edges)
+    order = np.argsort(codes)
+    ordered = codes[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    del ordered
+    begins = np.append(np.flatnonzero(new), len(codes))
+    lists = np.empty(len(codes), np.int32)  # the inverted list of each shingle
+    lists[order] = np.cumsum(new, dtype=np.int32) - 1
+    owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
+    del order, new
+    waiting, listed, reached, components = np.ones(len(sizes), bool), len(sizes), [], []
+    for start in np.argsort(ids, kind="stable").tolist():
         if not waiting[start]:
             continue
         waiting[start], queue = False, [start]
         while queue:
             at = queue.pop()
-            links.append((ids[at], ids[start]))
-            if waiting.sum() * 2 < listed:
-                owners, begins, listed = lists()
-            own = codes[edges[at]:edges[at + 1]]
+            reached.append(at)
+            components.append(start)
+            left = int(waiting.sum())
+            if left * 2 < listed:
+                kept = waiting[owners]
+                begins = np.append(0, np.cumsum(kept))[begins]
+                owners, listed = owners[kept], left
+            own = lists[edges[at]:edges[at + 1]]
             low, times = begins[own], begins[own + 1] - begins[own]
             place = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
-            common = np.bincount(owners[place], minlength=len(sets))
+            common = np.bincount(owners[place], minlength=len(sizes))
             found = np.flatnonzero(waiting & (100 * common >= percent * (sizes[at] + sizes - common)))
             waiting[found] = False
             queue += found.tolist()
-    return links
+    return ids[reached], ids[components]
 
 
 def _links(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
@@ -240,9 +263,11 @@ def _links(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
               .select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("blocks") == 1).alias("whole"), "id", "codes"))
 
     def run(table: pa.Table) -> pa.Table:
-        links = linked_within(table["id"].to_pylist(), [np.frombuffer(data, np.uint64) for data in table["codes"].to_pylist()], percent)
-        return pa.table({"id": pa.array([a for a, _ in links], pa.int64()), "component": pa.array([b for _, b in links], pa.int64()),
-                         "whole": pa.array([table["whole"][0].as_py()] * len(links), pa.bool_())})
+        data = table["codes"].combine_chunks().cast(pa.large_binary())
+        edges = np.frombuffer(data.buffers()[1], np.int64)[data.offset:data.offset + len(data) + 1] // 8
+        codes = np.frombuffer(data.buffers()[2], np.uint64, edges[-1] - edges[0], 8 * edges[0])
+        found, components = linked_within(table["id"].to_numpy(), codes, edges - edges[0], percent)
+        return pa.table({"id": found, "component": components, "whole": np.full(len(found), table["whole"][0].as_py())})
 
     return placed.groupBy("component", "low", "high").applyInArrow(run, "id long, component long, whole boolean")
 
