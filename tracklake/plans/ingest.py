@@ -31,7 +31,7 @@ from tracklake.plans.defaults import INGEST_RUN_TS
 from tracklake.plans.maintenance import table_counts
 from tracklake.session import materialize, new_work_dir, run_concurrently
 from tracklake.sources import landing, snapshot
-from tracklake.sources.tables import Catalog, read_catalog, read_table
+from tracklake.sources.tables import Catalog, read_catalog, read_table, table_path
 
 REJECT_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()), T.StructField("table_name", T.StringType()),
@@ -257,8 +257,8 @@ def ingest(spark: SparkSession, start: Catalog, playlist_files: DataFrame, featu
         .unionByName(land_.file_rejects.select("file_path")).distinct()
     if files.isEmpty():
         return IngestResult(None, base, rejects, stats)
-    if on_error == "fail" and not rejects.isEmpty():
-        raise IngestRejected("landed records were refused; nothing was published")
+    if on_error == "fail" and (refused := rejects.first()):
+        raise IngestRejected(f"{refused.file_path}: {refused.table_name} {refused.record_key}: {', '.join(refused.reasons)}; nothing was published")
     version = snapshot.new_version_id()
     rejects.write.parquet(f"{store}/{version}/_rejects")
     files.select(F.lit(version).alias("version"), "file_path").write.mode("append").parquet(f"{store}/_applied")
@@ -288,6 +288,19 @@ def ingest_catalog(spark: SparkSession, root: str, run_ts: dt.datetime = INGEST_
     return table_counts(result.catalog)
 
 
+def ingest_unless_rejected(spark: SparkSession, root: str, run_ts: dt.datetime = INGEST_RUN_TS) -> DataFrame:
+    """Ingest in fail mode on top of a published catalog: its row counts afterwards, and whether the run failed."""
+    store = new_work_dir(spark, "catalog")
+    start = read_catalog(spark, root)
+    snapshot.publish(spark, store, {name: table_path(root, name) for name in schemas.CATALOG_TABLES}, snapshot.new_version_id())
+    try:
+        ingest(spark, start, _files(spark, root, "playlist_docs"), _files(spark, root, "feature_docs"), store, run_ts, "fail")
+        failed = False
+    except IngestRejected:
+        failed = True
+    return table_counts(snapshot.read_version(spark, store)).withColumn("failed", F.lit(failed))
+
+
 def ingest_rejects(spark: SparkSession, root: str, run_ts: dt.datetime = INGEST_RUN_TS) -> DataFrame:
     """The quarantine of a full ingest: every refused file or record with its reasons."""
     land_ = _landing(spark, root)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake import schemas
-from tracklake.operators import deletes, quality
+from tracklake.operators import deletes, log_repair, quality
 from tracklake.session import new_work_dir
 from tracklake.sources import snapshot
 from tracklake.sources.tables import Catalog, read_catalog, read_events, table_path
@@ -27,6 +27,11 @@ def event_catalog_orphans(spark: SparkSession, root: str) -> DataFrame:
     return quality.event_catalog_orphans(read_events(spark, root), read_catalog(spark, root))
 
 
+def reconcile_playlist_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Playlist tracks on which the event log and the catalog disagree."""
+    return log_repair.reconcile_playlist_tracks(read_events(spark, root), read_catalog(spark, root).playlist_tracks)
+
+
 def _current(spark: SparkSession, root: str, store: str | None) -> tuple[Catalog, dict[str, str]]:
     """The catalog to change and its tables' paths: the store's newest version, or the tables in ``root``."""
     if store is None:

@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake import schemas
-from tracklake.operators import rollup
+from tracklake.operators import log_repair, rollup
 from tracklake.plans.defaults import REPORT_AS_OF, SCAN_SINCE
 from tracklake.session import new_work_dir
 from tracklake.sources import event_store, state_store
-from tracklake.sources.tables import read_events
+from tracklake.sources.tables import read_events, read_table
 
 
 def append_events(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -60,3 +60,16 @@ def compact_artist_daily_states(spark: SparkSession, store: str) -> DataFrame:
     """Compact the committed partial states of ``store`` into a new version and read it."""
     state_store.compact(spark, store)
     return state_store.read_states(spark, store).select(*rollup.STATE_COLUMNS)
+
+
+def repair_event_energy(spark: SparkSession, root: str, store: str | None = None, states: str | None = None) -> DataFrame:
+    """Fill in unknown energies from the catalog's features; returns the repaired log.
+
+    The log goes to a new event store and its daily artist states to a new state
+    store; ``store`` and ``states`` name folders for them that don't exist yet.
+    """
+    store = store or new_work_dir(spark, "repaired-events")
+    event_store.append_events(log_repair.repair_event_energy(read_events(spark, root), read_table(spark, root, "audio_features")), store)
+    repaired = event_store.read_store(spark, store).select(*schemas.EVENT_COLUMNS)
+    state_store.write_batch(spark, rollup.artist_daily_states(repaired), states or new_work_dir(spark, "repaired-states"), 0)
+    return repaired
