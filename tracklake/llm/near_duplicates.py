@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.components import connected_components
-from tracklake.llm.side_table import side_table, write_sorted
+from tracklake.llm.side_table import listed_rows, write_sorted
 from tracklake.llm.words import gram_codes, mix, room, split_words
 from tracklake.session import materialize
 
-ENTRIES = 1_000_000
+SENT = 500_000  # shingles that a task packs at a time
+ENTRIES = 1_000_000  # shingles in a hash range
 FAMILY = 20_000
 _MANY = np.int64(-(2**63))
 
@@ -78,16 +79,6 @@ def _describe(rows: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(run, "id long, n long, first long, second long")
 
 
-def _chosen(ids: pa.Array, files: tuple[str, ...], inside: bool) -> np.ndarray:
-    """Rows whose id is (or isn't) in a sorted side table."""
-    values, listed = ids.to_numpy(zero_copy_only=False), side_table(files)
-    if not len(listed):
-        return np.zeros(0, np.int64) if inside else np.arange(len(values))
-    keys = listed.column("id")
-    at = np.searchsorted(keys, values).clip(0, len(keys) - 1)
-    return np.flatnonzero((keys[at] == values) == inside)
-
-
 def _summed(ids: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct id with the sum of its hits."""
     order = np.argsort(ids, kind="stable")
@@ -125,7 +116,7 @@ def _shared(rows: DataFrame, size: int, percent: int, files: tuple[str, ...], wh
             ], ["bucket", "codes", "ids"])
 
         for batch in batches:
-            chosen = _chosen(batch.column(0), files, whole)
+            chosen = listed_rows(batch.column(0), files, whole)
             batch = batch.take(pa.array(chosen))
             names = batch.column(0).to_numpy(zero_copy_only=False)
             for first, codes, bounds in shingle_sets(batch.column(1), size):
@@ -135,7 +126,7 @@ def _shared(rows: DataFrame, size: int, percent: int, files: tuple[str, ...], wh
                 codes_kept.append(codes[place])
                 ids_kept.append(np.repeat(names[first:first + len(sizes)], kept))
                 waiting += int(kept.sum())
-                if waiting >= ENTRIES:
+                if waiting >= SENT:
                     yield from flush()
                     codes_kept, ids_kept, waiting = [], [], 0
         if waiting:
@@ -185,7 +176,7 @@ def _boundary(sizes: dict[int, int], percent: int, entry_cost: float = 4.0) -> i
 def _sets(rows: DataFrame, size: int, files: tuple[str, ...]) -> DataFrame:
     def run(batches):
         for batch in batches:
-            batch = batch.take(pa.array(_chosen(batch.column(0), files, True)))
+            batch = batch.take(pa.array(listed_rows(batch.column(0), files, True)))
             for first, codes, bounds in shingle_sets(batch.column(1), size):
                 each = [codes[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(each)), pa.array(np.diff(bounds)), pa.array(each, pa.binary())], ["id", "n", "codes"])

@@ -117,15 +117,22 @@ def matches(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return left, np.arange(len(left)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
 
 
+def listed_rows(ids: pa.Array, files: tuple[str, ...], inside: bool = True) -> np.ndarray:
+    """Places of the ids that are (or aren't) in the column ``id`` of a sorted side table."""
+    values, keys = ids.to_numpy(zero_copy_only=False), side_table(files).column("id")
+    if not len(keys):
+        return np.zeros(0, np.int64) if inside else np.arange(len(values))
+    at = np.searchsorted(keys, values).clip(0, len(keys) - 1)
+    return np.flatnonzero((keys[at] == values) == inside)
+
+
 def without_listed(rows: DataFrame, ids: DataFrame, id_column: str, name: str) -> DataFrame:
     """The rows whose id isn't among ``ids`` (one long column), without a shuffle of the rows. Rows with a null id stay."""
     files = tuple(write_sorted(ids.toDF("id").where("id is not null"), "id", name))
 
     def run(batches):
         for batch in batches:
-            keys, column = side_table(files).column("id"), batch.column(id_column)
-            values = column.cast(pa.int64()).fill_null(-(2**63)).to_numpy(zero_copy_only=False)
-            at = np.searchsorted(keys, values).clip(0, max(0, len(keys) - 1))
-            yield batch.filter(pa.array(keys[at] != values if len(keys) else np.ones(len(values), bool)))
+            ids = batch.column(id_column).cast(pa.int64()).fill_null(-(2**63))
+            yield batch.take(pa.array(listed_rows(ids, files, False)))
 
     return rows.mapInArrow(run, rows.schema)

@@ -1,8 +1,8 @@
 """Vectorised word splitting and hashing of Arrow text columns.
 
 Texts are split on the bytes of their UTF-8 form and every word gets a 64-bit
-hash, all with numpy over blocks of a few megabytes, so no Python object is
-made per word. Separators are ASCII, which makes splitting on bytes equal to
+hash, all with numpy over blocks of half a megabyte, so no Python object is
+made per word and the arrays beside a block stay small. Separators are ASCII, which makes splitting on bytes equal to
 splitting on characters.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 _BASE = 0x9E3779B97F4A7C15
 _GRAM_BASE = 0xD6E8FEB86659FD93
 
@@ -100,7 +100,7 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: boo
     for first, last in blocks(offsets):
         part = data[offsets[first]:offsets[last]]
         begins = (offsets[first:last + 1] - offsets[first]).astype(np.int64)
-        size = 1 << max(21, int(len(part)).bit_length())
+        size = 1 << max(BLOCK_BYTES, len(part)).bit_length()
         up, down = _powers(size)
         values = table[part]
         edge = np.zeros(len(part) + 1, np.int8)
