@@ -16,6 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.llm.side_table import listed_rows, write_sorted
 from tracklake.llm.words import blocks, text_bytes
 
 DIMENSIONS = 4096
@@ -104,17 +105,20 @@ def fit_languages(docs: DataFrame, sample_per_language: int = 400, clusters: int
     if seen:
         rarity[list(seen)] = np.log((1 + total) / np.array(list(seen.values())))
 
-    order = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    chosen = rows.select("id", "language").withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_per_language)
-    sample = rows.join(chosen.select("id").distinct(), "id", "left_semi").select("language", "text")
+    # Only the hashes of ids are sorted and looked up, so that texts don't have to be shuffled.
+    hashed = rows.select(F.xxhash64("id").alias("id"), "language", "text")
+    order = Window.partitionBy("language").orderBy("id")
+    chosen = hashed.select("id", "language").withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_per_language)
+    files = tuple(write_sorted(chosen.select("id").distinct(), "id", "language-sample"))
 
     def vectors(batches):
         for batch in batches:
+            batch = batch.take(pa.array(listed_rows(batch.column(0), files))).select(["language", "text"])
             for first, counts in gram_counts(batch.column(1)):
                 kept = [row.astype(np.float16).tobytes() for row in _vectors(counts, rarity)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(counts)), pa.array(kept, pa.binary())], ["language", "vector"])
 
-    found = sample.mapInArrow(vectors, "language string, vector binary").collect()
+    found = hashed.mapInArrow(vectors, "language string, vector binary").collect()
     languages, centroids, nearest = [], [], []
     for language in sorted({row.language for row in found}):
         own = np.stack([np.frombuffer(data, np.float16) for data in sorted(row.vector for row in found if row.language == language)]).astype(np.float32)
