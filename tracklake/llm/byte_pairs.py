@@ -26,6 +26,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NONE = np.int32(2**31 - 1)
 WIDEST = 1024
 CELLS = 1_000_000
+GROUP = 1_000_000  # characters encoded together
+CACHED_PARTS = 200_000
 
 
 class PairTable:
@@ -79,11 +81,11 @@ class BytePairs:
         self.pairs = PairTable(self.ranks)
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.cache = PieceCache(self._encode_parts)
+        self.cache = PieceCache(self._encode_parts, CACHED_PARTS)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; nothing for null and empty texts."""
-        return [ids for group in in_groups(texts) for ids in self.cache.encode_texts(group)]
+        return [ids for group in in_groups(texts, GROUP) for ids in self.cache.encode_texts(group)]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that ids from ``encode`` stand for."""
@@ -190,7 +192,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_column: str = "doc_id"
     def encode(batches):
         for batch in batches:
             coder, at = byte_pairs(ranks_path), 0
-            for group in in_groups(batch.column(1).to_pylist()):
+            for group in in_groups(batch.column(1).to_pylist(), GROUP):
                 ids = coder.cache.encode_texts(group)
                 exact = [coder.decode(each) == (text or "").encode() for text, each in zip(group, ids)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(group)), pa.array([len(each) // 4 for each in ids], pa.int64()),
@@ -211,7 +213,7 @@ def encoding_digests(docs: DataFrame, ranks_path: str, id_column: str = "doc_id"
     def digest(batches):
         for batch in batches:
             coder, texts, rows = byte_pairs(ranks_path), batch.column(1).to_pylist(), []
-            for group in in_groups(texts):
+            for group in in_groups(texts, GROUP):
                 for text, ids in zip(group, coder.cache.encode_texts(group)):
                     decoded = coder.decode(ids)
                     rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest(),
