@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.time import round_half_even, utc_date
+from tracklake.session import materialize
 
 QUARTILES = (0.25, 0.5, 0.9)
+BROADCAST_ROWS = 10_000
 
 
 def _instant(value: dt.datetime | str) -> dt.datetime:
@@ -44,12 +46,25 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank",
     """Number rows 1..n in ``order``, keeping the first ``limit``.
 
     With a limit, the top rows are taken first (a distributed top-k), so the
-    numbering runs on at most ``limit`` rows. Without one it runs on the whole
-    input, which callers keep to one row per reported entity.
+    numbering runs on at most ``limit`` rows. Without one, rows are dealt to
+    partitions by ranges of ``order`` and written once; each partition numbers
+    its own rows after those of the partitions before it, so no task ranks them all.
     """
     if limit is not None:
-        df = df.orderBy(*order).limit(limit)
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+        return df.orderBy(*order).limit(limit).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    dealt = materialize(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ranked-rows")
+    # One row per partition, so this window and the broadcast stay small.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = dealt.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return (dealt.join(F.broadcast(before), "_part")
+            .withColumn(name, (F.col("_before") + own).cast("int")).drop("_part", "_before"))
+
+
+def _broadcast_top(top: DataFrame, limit: int | None) -> DataFrame:
+    """Broadcast rows that ``limit`` keeps few; leave the join to the optimizer otherwise."""
+    return F.broadcast(top) if limit is not None and limit <= BROADCAST_ROWS else top
 
 
 def _artist_measures(adds: DataFrame, approx: bool = False) -> DataFrame:
@@ -83,9 +98,8 @@ def top_artists_named(events: DataFrame, artists: DataFrame, as_of: dt.datetime
                       days: int = 30, limit: int = 10) -> DataFrame:
     """``top_artists`` with each artist's catalog name, popularity and followers."""
     top = top_artists(events, as_of, days, limit)
-    # The top rows are bounded by ``limit``, so broadcasting them is safe; they
-    # cut the artists table down before the outer join.
-    wanted = artists.join(F.broadcast(top.select(F.col("artist_id").alias("id"))), "id", "left_semi")
+    # The top rows cut the artists table down before the outer join.
+    wanted = artists.join(_broadcast_top(top.select(F.col("artist_id").alias("id")), limit), "id", "left_semi")
     named = wanted.select(F.col("id").alias("artist_id"), "name",
                           F.col("popularity").alias("catalog_popularity"), "followers")
     return top.join(named, "artist_id", "left").select(*_ARTIST_COLUMNS, "name",
@@ -147,11 +161,10 @@ def playlist_energy_distribution(events: DataFrame, min_tracks: int = 5, k: int
     cells = _energy_cells(adds)
     stats = _cell_stats(cells).where(F.col("total_tracks") >= min_tracks)
     top = rank_rows(stats, order, "rank", limit)
-    # ``top`` holds at most ``limit`` playlists: broadcast it to restrict the
-    # artist counts to those playlists before ranking artists.
-    chosen = _artist_counts(cells).join(F.broadcast(top.select("playlist_id")), "playlist_id", "left_semi")
+    # Restrict the artist counts to the top playlists before ranking artists.
+    chosen = _artist_counts(cells).join(_broadcast_top(top.select("playlist_id"), limit), "playlist_id", "left_semi")
     freq = top_k_per_group(chosen, "playlist_id", "artist_id", "n", k, "top_artists_by_frequency")
-    return (top.join(F.broadcast(freq), "playlist_id", "left")
+    return (top.join(_broadcast_top(freq, limit), "playlist_id", "left")
             .select("rank", "playlist_id", "total_tracks", "energy_quartiles", "avg_energy",
                     "top_artists_by_frequency"))
 
