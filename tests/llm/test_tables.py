@@ -35,3 +35,13 @@ def test_neighbours_recall_and_ties(spark):
         assert all(abs(cosines[i] - score) < 1e-12 for i, score in near)
     assert hits >= 0.9 * 5 * len(got)
     assert [i for i, _ in got[100]] == [101, 102, 103, 104, 105] and [i for i, _ in got[150]] == [100, 101, 102, 103, 104]
+
+
+def test_neighbours_recall_with_many_lists(spark):
+    rows = np.random.default_rng(4).normal(size=(6000, 48)).astype(np.float32).astype(float)
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, F.col("vec_id") % 50 == 0, list_size=4).collect()
+    unit, hits = rows / np.linalg.norm(rows, axis=1, keepdims=True), 0
+    for row in found:
+        hits += row.score >= np.sort(unit @ unit[row.query_id])[-6] - 1e-12
+    assert len(found) == 5 * 120 and hits >= 0.9 * len(found)

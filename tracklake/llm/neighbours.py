@@ -2,9 +2,11 @@
 
 Vectors are stored in the lists of their nearest centroids: the nearest one, and
 for vectors near a boundary also others that are almost as near. Clusters are
-split until all hold about as many vectors. The centroids themselves are searched
-over an in-memory graph that links each to its closest ones. A query reads the
-lists whose centroids are within a given ratio of the nearest one's distance.
+split until all hold about as many vectors. To place a vector, the centroids are
+searched over an in-memory graph that links each to its closest ones. A query ranks
+all centroids and reads the nearest lists. How many it takes depends on the table's
+size and shape, so it is measured: a sample of queries is compared with every vector,
+and the lists that hold their true neighbours set the bounds for all queries.
 
 Equal vectors are indexed once, with the few smallest ids that a result can hold,
 so one very common vector neither fills a list nor a task.
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from tracklake.session import materialize
 
 _DEGREE = 24
+_CLOSE = 1e-6  # distances below this are rounding
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -94,6 +97,20 @@ class CentroidGraph:
             open_ &= np.isfinite(scores)
         return beam[:, :count], 1 - scores[:, :count]
 
+    def rank(self, rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``search``, but compares each row with every centroid, so that none is missed."""
+        far = 1 - rows @ self.centroids.T
+        count = min(count, far.shape[1])
+        near = np.argpartition(far, count - 1, axis=1)[:, :count]
+        near = np.take_along_axis(near, np.take_along_axis(far, near, 1).argsort(axis=1), 1)
+        return near, np.take_along_axis(far, near, 1)
+
+    def probed(self, rows: np.ndarray, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (row, list) for the lists that queries read: up to ``most``, with distances within ``1 + ratio`` of the nearest's."""
+        near, far = self.rank(rows, most)
+        row, place = np.nonzero(far <= np.maximum(far[:, :1], _CLOSE) * (1 + ratio) + _CLOSE)
+        return row, near[row, place]
+
     def lists(self, rows: np.ndarray, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (row, list) for up to ``most`` lists whose distance is within ``1 + ratio`` of the nearest's."""
         parts = []
@@ -104,17 +121,56 @@ class CentroidGraph:
         return tuple(np.concatenate(side) for side in zip(*parts)) if parts else (np.zeros(0, int), np.zeros(0, int))
 
 
-def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, list_size: int = 256, sample_size: int = 65_536,
+def probe_bounds(distinct: DataFrame, queries: np.ndarray, graph: CentroidGraph, k: int, copies: int, boundary: float,
+                 recall: float) -> tuple[float, float]:
+    """How many lists, and up to which ratio of distances, queries must read to find ``recall`` of their true neighbours.
+
+    The unit rows ``queries`` are compared with all vectors of ``distinct``.
+    """
+    def nearest(batches):
+        best, rows = np.full((len(queries), k), -np.inf, np.float32), np.zeros((len(queries), k, queries.shape[1]), np.float32)
+        for batch in batches:
+            if batch.num_rows:
+                new = _unit(_matrix(batch.column(0)))
+                scores = queries @ new.T
+                scores[scores > 1 - _CLOSE] = -np.inf  # the query itself
+                place = np.argsort(-scores, axis=1)[:, :k]
+                best, rows = np.concatenate([best, np.take_along_axis(scores, place, 1)], 1), np.concatenate([rows, new[place]], 1)
+                place = np.argsort(-best, axis=1)[:, :k]
+                best, rows = np.take_along_axis(best, place, 1), np.take_along_axis(rows, place[:, :, None], 1)
+        query, place = np.nonzero(np.isfinite(best))
+        yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(best[query, place]), pa.array(list(rows[query, place]), pa.list_(pa.float32()))],
+                                         ["query", "score", "vector"])
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"))
+    found = (distinct.select("vector").mapInArrow(nearest, "query long, score float, vector array<float>")
+             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).select("query", "vector").toArrow())
+    if not found.num_rows:
+        return 1, 0.0
+    query, far = found.column("query").to_numpy(), np.sort(1 - queries @ graph.centroids.T, axis=1)
+    row, place = graph.lists(_matrix(found.column("vector")), copies, boundary)
+    nearest_list = np.full(len(query), np.inf, np.float32)
+    np.minimum.at(nearest_list, row, 1 - np.einsum("ij,ij->i", queries[query[row]], graph.centroids[place]))
+    most = [np.searchsorted(far[q], own + _CLOSE, "right") for q, own in zip(query, nearest_list)]
+    ratio = nearest_list / np.maximum(far[query, 0], _CLOSE) - 1
+    # Half of the neighbours that may be missed are left to each bound.
+    return tuple(float(np.quantile(needs, (1 + recall) / 2, method="higher")) for needs in (most, ratio))
+
+
+def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, list_size: int | None = None, sample_size: int = 65_536,
                        copies: int = 4, boundary: float = 0.05, probes: int = 192, probe_ratio: float = 1.0,
-                       id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+                       recall: float = 0.95, trial_queries: int = 256, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` nearest other vectors of each query: ``query_id, rank, vec_id, score``.
 
     ``is_query`` is a condition on the columns of ``vectors``. Scores are cosines in double
     precision; ties go to the smaller id. Null and zero vectors, those with
     null or non-finite parts and those of another length than most take no part.
     Centroids are fitted on at most ``sample_size`` vectors; every vector is
-    indexed, in up to ``copies`` lists. ``probes`` and ``probe_ratio`` bound the
-    lists a query reads. Rows that repeat an id count once.
+    indexed, in up to ``copies`` lists. Lists hold about ``list_size`` vectors, by
+    default more in larger tables, so that a query is sent to fewer of them. A query
+    reads at least the ``probes`` nearest lists within ``probe_ratio``, and as many more as
+    ``trial_queries`` of the queries need to find ``recall`` of their neighbours.
+    Rows that repeat an id count once.
     """
     clean = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = (vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<float>").alias("vector"), is_query.alias("asks"))
@@ -131,20 +187,27 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, list_size: int
                            .groupBy("vector").agg(F.sort_array(F.collect_set("id")).alias("ids")), "distinct-vectors")
     total = distinct.count()
     sample = distinct.orderBy(F.xxhash64("vector")).limit(sample_size).select("vector").toArrow() if total > sample_size else distinct.select("vector").toArrow()
+    list_size = list_size or max(256, int(2 * total**0.5))
     graph = CentroidGraph.fit(_unit(_matrix(sample.column(0))), list_size * sample.num_rows / total)
     shared = vectors.sparkSession.sparkContext.broadcast(graph)  # bounded by the sample
 
-    def assign(most: int, ratio: float):
+    def assign(find: str, most: int, ratio: float, step: int):
         def run(batches):
             for batch in batches:
-                if batch.num_rows:
-                    row, place = shared.value.lists(_unit(_matrix(batch.column("vector"))), most, ratio)
-                    yield pa.RecordBatch.from_arrays([pa.array(place, pa.int64()), *batch.take(pa.array(row)).columns], ["list", *batch.schema.names])
+                for at in range(0, batch.num_rows, step):
+                    part = batch.slice(at, step)
+                    row, place = getattr(shared.value, find)(_unit(_matrix(part.column("vector"))), most, ratio)
+                    yield pa.RecordBatch.from_arrays([pa.array(place, pa.int64()), *part.take(pa.array(row)).columns], ["list", *part.schema.names])
         return run
 
-    postings = distinct.mapInArrow(assign(copies, boundary), "list long, vector array<float>, ids array<long>")
+    postings = distinct.mapInArrow(assign("lists", copies, boundary, 8192), "list long, vector array<float>, ids array<long>")
     asking = rows.where("asks").groupBy("vector").agg(F.min("id").alias("query"))
-    asked = asking.mapInArrow(assign(probes, probe_ratio), "list long, vector array<float>, query long")
+    trial = asking.orderBy(F.xxhash64("vector")).limit(trial_queries).select("vector").toArrow()
+    if trial.num_rows:
+        most, ratio = probe_bounds(distinct, _unit(_matrix(trial.column(0))), graph, k, copies, boundary, recall)
+        probes, probe_ratio = max(probes, int(most)), max(probe_ratio, ratio)
+    # Few queries at a time, as each is repeated for every list it reads.
+    asked = asking.mapInArrow(assign("probed", probes, probe_ratio, max(1, min(256, 65_536 // probes))), "list long, vector array<float>, query long")
     # Lists are read in blocks of bounded size; the sizes' table has a row for each list.
     blocks = F.ceil(F.col("n") / (8 * list_size)).cast("long")
     postings = materialize(postings, "posting-lists")
