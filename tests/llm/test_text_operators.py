@@ -167,6 +167,20 @@ def test_languages_of_held_out_texts(spark):
     assert all(got[i].lang_pred == UNDETERMINED and got[i].rejected for i in (900, 901, 902))
 
 
+def test_long_texts_in_no_learned_language_are_rejected(spark):
+    # Invented words: each learned language uses its own letters, the foreign texts all letters of their script.
+    chance = random.Random(4)
+    prose = lambda letters, words: " ".join("".join(chance.choices(letters, k=chance.randrange(2, 9))) for _ in range(words))
+    learned = {"aa": "aeioulmn", "bb": "krstzüöß"}
+    known = [(i, prose(learned[lang], 2 ** chance.randrange(2, 11)), lang) for i, lang in enumerate(["aa", "bb"] * 300)]
+    scripts = ["abcdefghijklmnopqrstuvwxyz", [chr(c) for c in range(0x430, 0x450)], [chr(c) for c in range(0x627, 0x64B)],
+               [chr(c) for c in range(0x4E00, 0x9FA0)]]
+    foreign = [(1000 + i, prose(letters, 800), None) for i, letters in enumerate(scripts)]
+    docs = spark.createDataFrame(known + foreign, "doc_id long, text string, lang string")
+    gone = {row.doc_id for row in identify_languages(docs, fit_languages(docs.where("doc_id < 500"))).where("rejected").collect()}
+    assert gone == {1000, 1001, 1002, 1003}
+
+
 def test_personal_data(spark):
     # Addresses, numbers and card codes made up for the test; 4111111111111111 is the usual test card.
     odd = ["Write to a.b@c.de, or é x@y.z_w@v.uk", "from 1.2.3.4 and 1.2.3.999", "4111 1111-1111 1111 or 4111111111111112",

@@ -3,12 +3,13 @@
 A text becomes a normalised TF-IDF vector over hashed three-byte letter grams.
 Training clusters a bounded sample of each language's vectors into a few
 centroids; a text gets the language of the centroid with the largest cosine, and
-is rejected when even that one is far away.
+is rejected when even that one is further away than for nearly all labelled texts
+of its length that were held back. Long texts lie much closer than short ones.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 
 from tracklake.llm.side_table import listed_rows, write_sorted
 from tracklake.llm.words import blocks, text_bytes
+from tracklake.session import materialize
 
 DIMENSIONS = 4096
 UNDETERMINED = "und"
+LENGTHS = 32
 _LETTER = regex.compile(r"\p{L}").search
 # Letters in lower case, all bytes of non-ASCII characters as they are, anything else a space.
 _FOLDED = np.array([b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b > 127 else 32 for b in range(256)], np.uint32)
@@ -58,34 +61,64 @@ def _clusters(vectors: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
+def _length_class(grams: np.ndarray) -> np.ndarray:
+    """Lengths in powers of two, up to ``LENGTHS`` - 1."""
+    return np.log2(1 + grams).astype(int).clip(0, LENGTHS - 1)
+
+
+def _limits(classes: np.ndarray, cosines: np.ndarray, share: float = 0.005, margin: float = 0.8, enough: int = 50) -> np.ndarray:
+    """For each length class, the cosine below which a text is far from all languages.
+
+    It is a little less than the lowest ``share`` of the given texts have. Where a class has
+    too few texts, those of the next shorter classes are added; where even these
+    aren't enough, the limit is lowered in proportion, down to 0 for texts shorter than all.
+    """
+    limits = np.zeros(LENGTHS)
+    for length in range(LENGTHS):
+        first = length
+        while first > 0 and ((classes >= first) & (classes <= length)).sum() < enough:
+            first -= 1
+        near = cosines[(classes >= first) & (classes <= length)]
+        if len(near):
+            limits[length] = margin * np.quantile(near, share, method="lower") * min(1.0, len(near) / enough)
+    return limits
+
+
 @dataclass
 class LanguageModel:
-    """``centroids`` (one row each) with their ``languages``; texts below ``reject_below`` are far from all."""
+    """``centroids`` (one row each) with their ``languages``; texts below their length's ``limits`` are far from all."""
 
     languages: list[str]
     centroids: np.ndarray
     rarity: np.ndarray
-    reject_below: float
+    limits: np.ndarray
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The language and cosine of each text; ``und`` and 0 for null and texts without letters."""
-        best, scores = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+    def nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nearest centroid of each text, its cosine, and the text's length class."""
+        best, scores, lengths = np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         for first, counts in gram_counts(texts):
             cosines = _vectors(counts, self.rarity) @ self.centroids.T
             best[first:first + len(counts)] = cosines.argmax(axis=1)
             scores[first:first + len(counts)] = np.clip(cosines.max(axis=1), 0, 1)
+            lengths[first:first + len(counts)] = _length_class(counts.sum(axis=1))
+        return best, scores, lengths
+
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The language and cosine of each text and whether it is rejected; ``und`` and 0 for null and texts without letters."""
+        best, scores, lengths = self.nearest(texts)
         lettered = np.array([bool(text and _LETTER(text)) for text in texts.to_pylist()], bool)
         names = [self.languages[k] if has else UNDETERMINED for k, has in zip(best.tolist(), lettered.tolist())]
-        return names, np.where(lettered, scores, 0.0)
+        return names, np.where(lettered, scores, 0.0), ~lettered | (np.array(names, object) == UNDETERMINED) | (scores < self.limits[lengths])
 
 
-def fit_languages(docs: DataFrame, sample_per_language: int = 400, clusters: int = 4, id_column: str = "doc_id",
+def fit_languages(docs: DataFrame, sample_per_language: int = 400, clusters: int = 4, held_back: int = 2000, id_column: str = "doc_id",
                   text_column: str = "text", language_column: str = "lang") -> LanguageModel:
     """Learn from labelled documents; rows without text or language are left out.
 
     Gram rarity counts every labelled document. Centroids come from at most
     ``sample_per_language`` documents of each language, chosen by a hash of
-    their ids, which bounds what reaches the driver.
+    their ids, which bounds what reaches the driver. Up to ``held_back`` others of
+    each language, at least about a fifth, show how far texts of each length may lie.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.col(language_column).alias("language")).where("text is not null and language is not null")
@@ -108,8 +141,12 @@ def fit_languages(docs: DataFrame, sample_per_language: int = 400, clusters: int
     # Only the hashes of ids are sorted and looked up, so that texts don't have to be shuffled.
     hashed = rows.select(F.xxhash64("id").alias("id"), "language", "text")
     order = Window.partitionBy("language").orderBy("id")
-    chosen = hashed.select("id", "language").withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_per_language)
-    files = tuple(write_sorted(chosen.select("id").distinct(), "id", "language-sample"))
+    chosen = hashed.select("id", "language").withColumn("place", F.row_number().over(order))
+    chosen = materialize(chosen.where(F.col("place") <= sample_per_language + held_back), "language-places")
+    learned = F.col("place") <= F.least(F.lit(sample_per_language), F.ceil(F.count("*").over(Window.partitionBy("language")) * 0.8))
+    chosen = chosen.withColumn("learned", learned)
+    files, held_files = (tuple(write_sorted(chosen.where(part).select("id").distinct(), "id", name))
+                         for part, name in (("learned", "language-sample"), ("not learned", "language-trial")))
 
     def vectors(batches):
         for batch in batches:
@@ -119,17 +156,25 @@ def fit_languages(docs: DataFrame, sample_per_language: int = 400, clusters: int
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(counts)), pa.array(kept, pa.binary())], ["language", "vector"])
 
     found = hashed.mapInArrow(vectors, "language string, vector binary").collect()
-    languages, centroids, nearest = [], [], []
+    languages, centroids = [], []
     for language in sorted({row.language for row in found}):
         own = np.stack([np.frombuffer(data, np.float16) for data in sorted(row.vector for row in found if row.language == language)]).astype(np.float32)
         centres = _clusters(own, clusters)
         languages += [language] * len(centres)
         centroids.append(centres)
-        nearest.append((own @ centres.T).max(axis=1))
     if not languages:
-        return LanguageModel([UNDETERMINED], np.zeros((1, DIMENSIONS), np.float32), rarity, 0.0)
-    # Short texts lie further out than the sample's median, so only a small share of it counts as far.
-    return LanguageModel(languages, np.concatenate(centroids), rarity, float(0.05 * np.median(np.concatenate(nearest))))
+        return LanguageModel([UNDETERMINED], np.zeros((1, DIMENSIONS), np.float32), rarity, np.zeros(LENGTHS))
+    model = LanguageModel(languages, np.concatenate(centroids), rarity, np.zeros(LENGTHS))
+
+    def distances(batches):
+        for batch in batches:
+            texts = batch.column(1).take(pa.array(listed_rows(batch.column(0), held_files)))
+            texts = texts.filter(pa.array([bool(_LETTER(text)) for text in texts.to_pylist()], pa.bool_()))
+            _, cosines, lengths = model.nearest(texts)
+            yield pa.RecordBatch.from_arrays([pa.array(lengths), pa.array(cosines)], ["length", "cosine"])
+
+    held = hashed.select("id", "text").mapInArrow(distances, "length long, cosine double").toArrow()
+    return replace(model, limits=_limits(held.column("length").to_numpy(), held.column("cosine").to_numpy()))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -140,8 +185,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "
     """
     def predict(batches):
         for batch in batches:
-            names, scores = model.predict(batch.column(1))
-            rejected = [name == UNDETERMINED or score < model.reject_below for name, score in zip(names, scores.tolist())]
+            names, scores, rejected = model.predict(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
                                               pa.array(rejected, pa.bool_())], ["doc_id", "lang_pred", "score", "rejected"])
 
@@ -153,8 +197,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, text_column: str =
     """``docs`` with all its columns, without the rows that ``identify_languages`` rejects."""
     def run(batches):
         for batch in batches:
-            names, scores = model.predict(batch.column(text_column))
-            yield batch.filter(pa.array((np.array(names, object) != UNDETERMINED) & (scores >= model.reject_below)))
+            yield batch.filter(pa.array(~model.predict(batch.column(text_column))[2]))
 
     return docs.mapInArrow(run, docs.schema)
 
