@@ -195,6 +195,20 @@ def test_personal_data(spark):
     assert clean.where("text is null").count() == 1
 
 
+def test_local_numbers_and_prefixed_keys(spark):
+    # All numbers, keys and sentences are made up for the test; the IBAN is the usual example.
+    chance = random.Random(6)
+    code = lambda n: "".join(chance.choices("0123456789abcdefXYZ", k=n))
+    common = [text for i in range(200) for text in (f'token = "7{code(30)}"', f"pages {chance.randrange(100, 900)}-{chance.randrange(10, 99)}-{chance.randrange(1000, 9999)} of the index")]
+    wanted = {"call me at 555-123-4567 now": "555-123-4567", "Phone: (555) 123-4567": "(555) 123-4567", "her SSN is 123-45-6789.": "123-45-6789",
+              "pay to DE89370400440532013000": "DE89370400440532013000", "IBAN DE89 3704 0044 0532 0130 00, thanks": "DE89 3704 0044 0532 0130 00",
+              f'token = "ghp_16C7{"e42F" * 8}"': f'ghp_16C7{"e42F" * 8}', f'key: "sk_live_4eC3{"9HqL" * 5}"': f'sk_live_4eC3{"9HqL" * 5}'}
+    plain = ["order 555-123-4567-99 came", "version 2024-01-05-rc1", "pages 123-45-6789 of the index"]
+    texts = common + list(wanted) + plain
+    clean = [row.text for row in redact_personal_data(_docs(spark, texts)).orderBy("doc_id").collect()]
+    assert clean[400:] == [text.replace(span, "[code]") for text, span in wanted.items()] + plain
+
+
 def test_empty_tables(spark):
     none, path = _docs(spark, []), os.environ["TOKENIZER_DIR"]
     items = spark.createDataFrame([], "item_id long, text string")

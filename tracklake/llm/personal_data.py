@@ -1,11 +1,12 @@
 """Find personal data with pattern rules and boosted trees, in built-in functions only.
 
 Generators propose spans: exact patterns for e-mail and IP addresses, payment cards
-and phone numbers, and a loose one for any code-like token. The exact ones are
-checked (digit counts, ranges, Luhn) and stand. The loose ones are scored by
-gradient-boosted trees on their format and on the words before them; those above a
-threshold calibrated on held-back candidates are added, unless an exact span is there
-already. Only the short spans are shuffled, never the texts.
+and phone numbers, and a loose one for any code-like token, local phone numbers, social
+security numbers and IBANs among them. The exact ones are checked (digit counts, ranges,
+Luhn) and stand. Of the loose ones, those whose format and preceding words are telling
+are taken. From these, gradient-boosted trees learn to find others that look alike; those
+above a threshold calibrated on held-back candidates are added. Neither is, where an exact
+span is there already. Only the short spans are shuffled, never the texts.
 """
 
 from __future__ import annotations
@@ -27,11 +28,25 @@ _PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "code": r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9](?:[A-Za-z0-9]|[-_./:](?=[A-Za-z0-9])){7,}+",
+    # Numbers and IBANs written in groups, then any token with a digit after at most three prefixes such as "sk_live_".
+    "code": (r"(?<![A-Za-z0-9])(?:(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![A-Za-z0-9]|[-_./:][A-Za-z0-9])"
+             r"|[0-9]{3}\x20[0-9]{2}\x20[0-9]{4}(?![A-Za-z0-9]|[-_./:][A-Za-z0-9])"
+             r"|[A-Z]{2}[0-9]{2}(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+             r"|(?=(?:[A-Za-z]++[-_]){0,3}+[A-Za-z]*+[0-9])[A-Za-z0-9](?:[A-Za-z0-9]|[-_./:](?=[A-Za-z0-9])){7,}+)"),
 }
 _IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 _SECRET_BEFORE = r"(?i)(?:token|key|secret|passw(?:or)?d|pwd|credentials?)[\x20\"']*[:=][\x20\"']*$"
 _PERSON_BEFORE = r"(?i)(?:phone|tel|mobile|call|fax|card|account|iban|ssn|passport|born|birth|id|contact)[^A-Za-z]*$"
+_SECRET_WORD = r"(?i)token|key|secret|passw|pwd|credential"
+_KEY = r"^(?:gh[oprsu]_|github_pat_|glpat-|[prs]k_(?:live|test)_|sk-|xox[abeprs]-|npm_|hf_|AKIA|ASIA|AIza)[A-Za-z0-9_-]{16,}$"
+_LOCAL_PHONE = r"^(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}$"
+_SSN = r"^(?!000|666|9)[0-9]{3}([\x20-])(?!00)[0-9]{2}\1(?!0000)[0-9]{4}$"
+_IBAN = r"^[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}$"
+# A word for what follows, with up to three short words between, as in "call me at".
+_NEAR = r"(?:[^\p{L}]+\p{L}{1,6}){0,3}[^\p{L}]*$"
+_PHONE_BEFORE = r"(?iu)(?:phone|tel|tél|telefon|tel[eé]fono|mobile?|m[oó]vil|portable|handy|cell|call|text|fax|contact|rufnummer)" + _NEAR
+_SSN_BEFORE = r"(?i)(?:ssn|social\x20security|soc\.?\x20sec)" + _NEAR
+_IBAN_BEFORE = r"(?i)(?:iban|account|konto|compte|cuenta)" + _NEAR
 CONTEXT = 24
 
 
@@ -52,6 +67,25 @@ def _is_exact(kind: Column, span: Column) -> Column:
             | ((kind == "phone") & F.length(digits).between(10, 15)))
 
 
+def _iban_holds(span: Column) -> Column:
+    """Whether the span has an IBAN's form and its check digits hold."""
+    plain = F.replace(span, F.lit(" "), F.lit(""))
+    turned = F.split(F.concat(F.substring(plain, 5, 40), F.substring(plain, 1, 4)), "")
+    value = lambda x: F.when(x.rlike("^[0-9]$"), F.ascii(x) - 48).otherwise(F.ascii(x) - 55)
+    rest = F.aggregate(F.filter(turned, lambda x: x != ""), F.lit(0), lambda done, x: ((done * F.when(x.rlike("^[0-9]$"), 10).otherwise(100) + value(x)) % 97).cast("int"))
+    return F.when(span.rlike(_IBAN), rest == 1).otherwise(F.lit(False))
+
+
+def _is_telling(span: Column, before: Column) -> Column:
+    """Whether a code's format and the words before it show that it is personal or secret."""
+    digits = F.regexp_replace(span, "[^0-9]", "")
+    return (before.rlike(_SECRET_BEFORE) | span.rlike(_KEY) | span.rlike(_IP_PARTS) | _iban_holds(span)
+            | (F.length(digits).between(14, 19) & F.expr("luhn_check(regexp_replace(span, '[^0-9]', ''))") & ~span.rlike("[A-Za-z]"))
+            | (before.rlike(r"\+$") & F.length(digits).between(10, 15))
+            | (span.rlike(_LOCAL_PHONE) & before.rlike(_PHONE_BEFORE)) | (span.rlike(_SSN) & before.rlike(_SSN_BEFORE))
+            | (span.rlike(_IBAN) & before.rlike(_IBAN_BEFORE)))
+
+
 def _features() -> dict[str, Column]:
     """Numbers that describe a proposed span's format and what stands before it."""
     span, before = F.col("span"), F.col("before")
@@ -60,7 +94,8 @@ def _features() -> dict[str, Column]:
         "f_length": F.length(span).cast("double"), "f_digits": count("0-9"), "f_upper": count("A-Z"), "f_hex": count("0-9a-f"),
         "f_separators": count("-_./:"), "f_dots": count("."),
         "f_luhn": F.expr("cast(luhn_check(regexp_replace(span, '[^0-9]', '')) as double)"),
-        "f_secret_before": before.rlike(_SECRET_BEFORE).cast("double"), "f_person_before": before.rlike(_PERSON_BEFORE).cast("double"),
+        "f_local_phone": span.rlike(_LOCAL_PHONE).cast("double"), "f_ssn": span.rlike(_SSN).cast("double"), "f_iban": span.rlike(_IBAN).cast("double"),
+        "f_secret_word": before.rlike(_SECRET_WORD).cast("double"), "f_person_before": before.rlike(_PERSON_BEFORE).cast("double"),
         "f_quote_before": F.right(before, F.lit(1)).isin("\"", "'", "=").cast("double"),
         "f_path_before": before.rlike(r"[/\\.?&#]$").cast("double"),
     }
@@ -77,7 +112,8 @@ class CodeModel:
         """The proposed codes that count as personal."""
         if self.trees is None:
             return codes.where(F.lit(False))
-        return _scored(self.trees, codes).where(F.col("p") >= self.threshold).select(*codes.columns)
+        telling = _is_telling(F.col("span"), F.col("before"))
+        return _scored(self.trees, codes).where(telling | (F.col("p") >= self.threshold)).select(*codes.columns)
 
 
 def _assembled(codes: DataFrame) -> DataFrame:
@@ -92,16 +128,12 @@ def _scored(trees: GBTClassificationModel, codes: DataFrame) -> DataFrame:
 def fit_code_model(codes: DataFrame, sample_size: int = 20_000, precision: float = 0.95) -> CodeModel:
     """Learn which codes are personal from at most ``sample_size`` of the proposed ones.
 
-    Codes that pass an exact rule or follow a word for a secret are the positive
-    examples, the others the negative ones. A fifth is held back to find the
+    Codes with a telling format and context are the positive examples, the others
+    the negative ones. A fifth is held back to find the
     lowest score from which at least ``precision`` of the codes are positive.
     """
-    digits = F.regexp_replace("span", "[^0-9]", "")
-    sure = (F.col("before").rlike(_SECRET_BEFORE) | F.col("span").rlike(_IP_PARTS)
-            | (F.length(digits).between(14, 19) & F.expr("luhn_check(regexp_replace(span, '[^0-9]', ''))") & ~F.col("span").rlike("[A-Za-z]"))
-            | (F.col("before").rlike(r"\+$") & F.length(digits).between(10, 15)))
     sample = materialize(codes.select("span", "before").orderBy(F.xxhash64("span", "before"), "span", "before").limit(sample_size)
-                         .withColumns({"label": sure.cast("double"), "held": F.pmod(F.xxhash64("before", "span", F.lit(1)), F.lit(5)) == 0}), "code-sample")
+                         .withColumns({"label": _is_telling(F.col("span"), F.col("before")).cast("double"), "held": F.pmod(F.xxhash64("before", "span", F.lit(1)), F.lit(5)) == 0}), "code-sample")
     classes = sample.groupBy("held").agg(F.countDistinct("label").alias("n")).collect()
     if {row.held: row.n for row in classes} != {True: 2, False: 2}:
         return CodeModel(None, 1.0)
@@ -147,7 +179,7 @@ def find_personal_data(docs: DataFrame, sample_size: int = 20_000, id_column: st
     """Returns ``doc_id, spans`` for every row: structs of ``start, kind, end, exact`` in order of place.
 
     Places count characters, ``end`` is exclusive. ``kind`` is one of ``KINDS``; a
-    ``code`` was chosen by the trees, the others by exact rules. Null and empty
+    ``code`` was chosen by its format and context or by the trees, the others by exact rules. Null and empty
     texts have no spans, and repeated rows give repeated results.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
