@@ -209,6 +209,12 @@ def test_local_numbers_and_prefixed_keys(spark):
     assert clean[400:] == [text.replace(span, "[code]") for text, span in wanted.items()] + plain
 
 
+def test_secrets_in_a_small_table(spark):
+    # Made-up secrets; where every code is one, there is nothing to tell them from.
+    texts = [f'token = "7a{i}b4e9d0c1f2a3b4"' for i in range(3)]
+    assert {row.text for row in redact_personal_data(_docs(spark, texts)).collect()} == {'token = "[code]"'}
+
+
 def test_empty_tables(spark):
     none, path = _docs(spark, []), os.environ["TOKENIZER_DIR"]
     items = spark.createDataFrame([], "item_id long, text string")

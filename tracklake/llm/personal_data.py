@@ -110,9 +110,9 @@ class CodeModel:
 
     def select(self, codes: DataFrame) -> DataFrame:
         """The proposed codes that count as personal."""
-        if self.trees is None:
-            return codes.where(F.lit(False))
         telling = _is_telling(F.col("span"), F.col("before"))
+        if self.trees is None:
+            return codes.where(telling)
         return _scored(self.trees, codes).where(telling | (F.col("p") >= self.threshold)).select(*codes.columns)
 
 
