@@ -1,12 +1,11 @@
-"""A word n-gram model in memory-mapped Elias-Fano tries, and the scores it gives to texts.
-
-The first level is the sorted vocabulary with its counts. The second holds, for each
-word as context, the words that follow it: a context's successors are one ascending
-stretch of numbers, context times vocabulary size plus successor, so one monotone
-sequence has both the contexts' bounds and their successors, and a successor is searched
-within its context's stretch. Each pair has a smoothed log-probability in one byte. Pairs are
-spread over shard files by hash, so no frequent context ends up in one task, and
-tasks map the files instead of loading them.
+"""A model of words and word pairs in memory-mapped Elias-Fano files, and the scores it gives to texts.
+
+The vocabulary is a sorted list of words with their counts. Pairs of neighbouring words
+are numbers, context times vocabulary size plus successor, spread over shard files by
+hash, so no frequent context ends up in one task. Each shard is one ascending Elias-Fano
+sequence in which pairs are looked up whole; contexts have no pointers to their successors.
+Each pair has a smoothed log-probability in one byte, and tasks map the files instead of
+loading them. Contexts of two or more words aren't used.
 """
 
 from __future__ import annotations
