@@ -42,8 +42,8 @@ def additions(events: DataFrame, as_of: dt.datetime | str | None = None,
 
 
 def rank_rows(df: DataFrame, order: list[Column], name: str = "rank",
-              limit: int | None = None) -> DataFrame:
-    """Number rows 1..n in ``order``, keeping the first ``limit``.
+              limit: int | None = None, kind: str = "int") -> DataFrame:
+    """Number rows 1..n in ``order``, keeping the first ``limit``; ``kind`` is the numbers' type.
 
     With a limit, the top rows are taken first (a distributed top-k), so the
     numbering runs on at most ``limit`` rows. Without one, rows are dealt to
@@ -51,7 +51,7 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank",
     its own rows after those of the partitions before it, so no task ranks them all.
     """
     if limit is not None:
-        return df.orderBy(*order).limit(limit).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+        return df.orderBy(*order).limit(limit).withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(kind))
     dealt = materialize(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ranked-rows")
     # One row per partition, so this window and the broadcast stay small.
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -59,7 +59,7 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank",
         "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     own = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     return (dealt.join(F.broadcast(before), "_part")
-            .withColumn(name, (F.col("_before") + own).cast("int")).drop("_part", "_before"))
+            .withColumn(name, (F.col("_before") + own).cast(kind)).drop("_part", "_before"))
 
 
 def _broadcast_top(top: DataFrame, limit: int | None) -> DataFrame:
