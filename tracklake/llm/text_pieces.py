@@ -12,8 +12,21 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+import numpy as np
+
 _CUT = re.compile(r" (?=\S)(?<=\S )")
 CACHED_PARTS = 800_000
+LINE_PARTS = 500
+
+
+def cut_texts(texts: list[str | None]) -> list[list[str]]:
+    """Each text's parts, without the spaces at which it was cut; one empty part for null and empty texts."""
+    parts = [(text or "").split(" ") for text in texts]
+    # Most texts have only such spaces. The others show by a part that is empty or has white space at an edge.
+    loose = {part for part in set().union(*parts) if not part or part[0].isspace() or part[-1].isspace()}
+    if loose:
+        parts = [part if loose.isdisjoint(part) else _CUT.split(text or "") for part, text in zip(parts, texts)]
+    return parts
 
 
 class PieceCache:
@@ -26,7 +39,7 @@ class PieceCache:
 
     def encode_texts(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as bytes; nothing for null and empty texts."""
-        parts = [_CUT.split(text) if text else [""] for text in texts]
+        parts = cut_texts(texts)
         heads = [part.pop(0) for part in parts]
         for cache, new, space in ((self.first, set(heads), ""), (self.later, set().union(*parts), " ")):
             if len(cache) > self.most:
@@ -38,6 +51,29 @@ class PieceCache:
         return [self.first[head] + b"".join(map(later, part)) for head, part in zip(heads, parts)]
 
 
+def encode_joined(parts: list[str], encode: Callable[[list[str]], list[np.ndarray]], begins_with_space: np.ndarray) -> list[bytes]:
+    """Encode parts for a ``PieceCache``, hundreds of them as one string where that gives the same ids.
+
+    ``encode`` gives the ids of each string; ``begins_with_space`` tells for each id whether its token
+    does. In a string of parts whose only space is their first character, these tokens begin the parts.
+    """
+    joined = [place for place, part in enumerate(parts) if part.rfind(" ") == 0]
+    alone = [place for place, part in enumerate(parts) if part.rfind(" ") != 0]
+    lines = [joined[at:at + LINE_PARTS] for at in range(0, len(joined), LINE_PARTS)]
+    found = encode(["".join([parts[place] for place in line]) for line in lines] + [parts[place] for place in alone])
+    out = [b""] * len(parts)
+    for line, ids in zip(lines, found):
+        data, size = ids.tobytes(), ids.itemsize
+        cuts = [*(np.flatnonzero(begins_with_space[ids]) * size).tolist(), len(data)]
+        if len(cuts) != len(line) + 1:
+            raise ValueError("the tokenizer lets a space stand inside a token")
+        for place, start, end in zip(line, cuts, cuts[1:]):
+            out[place] = data[start:end]
+    for place, ids in zip(alone, found[len(lines):]):
+        out[place] = ids.tobytes()
+    return out
+
+
 def in_groups(texts: list[str | None], most: int = 4_000_000):
     """Consecutive texts of about ``most`` characters in total; a longer text comes alone."""
     group, size = [], 0

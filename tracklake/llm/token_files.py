@@ -30,9 +30,11 @@ from pyspark.sql import functions as F
 from tracklake.llm.array_file import ArrayFile, finish_file
 from tracklake.llm.key_index import KeyIndex, fingerprints
 from tracklake.llm.side_table import open_output
-from tracklake.llm.text_pieces import PieceCache, in_groups
+from tracklake.llm.text_pieces import PieceCache, encode_joined, in_groups
 from tracklake.session import new_work_dir
 
+SPACE = "\u0120"  # how tokenizers files of this kind write a space
+
 
 @lru_cache(maxsize=2)
 def library_encoder(path: str) -> tuple[PieceCache, int]:
@@ -44,11 +46,13 @@ def library_encoder(path: str) -> tuple[PieceCache, int]:
     tokenizer.encode_special_tokens = True
     width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
-    def encode(parts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(each.ids, f"<u{width}").tobytes() for each in found]
+    spaced = np.zeros(tokenizer.get_vocab_size(), bool)
+    spaced[[number for token, number in tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
+
+    def encode(lines: list[str]) -> list[np.ndarray]:
+        return [np.array(each.ids, f"<u{width}") for each in tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
 
-    return PieceCache(encode), width
+    return PieceCache(lambda parts: encode_joined(parts, encode, spaced)), width
 
 
 class ShardWriter:
