@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm import (benchmark_overlap, byte_pairs, language, language_scores, near_duplicates, neighbours,
-                           personal_data, repeated_passages, token_files, url_rules)
+from tracklake.llm import (benchmark_overlap, byte_pairs, language, language_scores, longest_matches, near_duplicates, neighbours,
+                           personal_data, repeated_passages, target_sampling, token_files, url_rules)
 from tracklake.sources.tables import table_path
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
@@ -90,3 +90,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = language.fold("doc_id", 4) == 2
     found = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn the likelier the more their words are like the benchmark's."""
+    return target_sampling.draw_like_target(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def longest_match_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded by longest matches and decoded again, as digests."""
+    return longest_matches.match_digests(_table(spark, tables_dir, "documents"), _tokenizer(tokenizer_dir, "byte_bpe_50k.json"))
