@@ -24,6 +24,14 @@ def test_misfit_values_are_null_and_the_rest_stays(spark):
     assert rejects.count() == 0
 
 
+def test_ids_and_names_are_text_and_a_repeated_key_keeps_its_last_value(spark):
+    files = _files(spark, '{"id":{"x":1},"name":["n"],"tracks":{"items":[{"track":{"id":{"y":2}},"added_by":{"id":true}}]}}', '{"id":"a","name":"n","id":"b"}')
+    docs, rejects = landing.parse_playlist_files(files)
+    assert sorted((r.file_path, r.playlist_id, r.name) for r in landing.playlist_doc_rows(docs).collect()) == [("f0", None, None), ("f1", "b", "n")]
+    assert [(r.track_id, r.added_by_id) for r in landing.explode_item_rows(landing.explode_items(docs)).collect()] == [(None, None)]
+    assert rejects.count() == 0
+
+
 def test_only_invalid_json_and_unusable_roots_are_rejected(spark):
     files = _files(spark, '{"id":"a"} xyz', "{'id':'a'}", '{"id":"a"', '[1]', '﻿ {"id":"ok"} ', '{"id":"a"}{}')
     docs, rejects = landing.parse_playlist_files(files)

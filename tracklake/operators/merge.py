@@ -14,9 +14,9 @@ equivalent to a per-key aggregation, because every rule only looks at one key:
 * a child row of run ``r`` refers to an existing parent when the parent's first
   run (``""`` when it already exists) is at most ``r``.
 
-All of these are aggregations that combine map-side, followed by one full
-outer join with the current table per key, so a key present in a third of all
-files costs no more than any other.
+All of these are aggregations that combine map-side, so a key present in a third
+of all files costs no more than any other. What comes out are only the rows that a
+merge adds or changes; the rest of a table is never rewritten for them.
 """
 
 from __future__ import annotations
@@ -32,62 +32,72 @@ RUN = "run"
 BASE_RUN = ""
 
 
+CHANGE = "change"
+CHANGED_COLUMNS = "changed_columns"
+
+
 def _changed(base: Column, lo: Column, hi: Column) -> Column:
     return lo.isNotNull() & ((lo != hi) | ~base.eqNullSafe(lo))
 
 
+def _against_current(folded: DataFrame, current: DataFrame, keys: list[str]) -> DataFrame:
+    """The folded updates with the current row's other columns as ``_old``, null for a new key."""
+    return folded.join(current.select(*keys, F.struct(*[c for c in current.columns if c not in keys]).alias("_old")), keys, "left")
+
+
+def _changes(new: dict[str, Column]) -> list[Column]:
+    """``change`` and ``changed_columns`` of a row whose values become ``new``; both null and empty without a net effect."""
+    differing = F.filter(F.array(*[F.when(~value.eqNullSafe(F.col(f"_old.{c}")), F.lit(c)) for c, value in sorted(new.items())]),
+                         lambda name: name.isNotNull())
+    inserted = F.col("_old").isNull()
+    return [F.when(inserted, "new").when(F.size(differing) > 0, "changed").alias(CHANGE),
+            F.when(inserted, F.array().cast("array<string>")).otherwise(differing).alias(CHANGED_COLUMNS)]
+
+
 def upsert(current: DataFrame, updates: DataFrame, keys: list[str], always: list[str],
            when_present: list[str], run_ts: dt.datetime) -> DataFrame:
-    """Merge accepted ``updates`` (keys, ``run``, values) into ``current``.
+    """The rows that accepted ``updates`` (keys, ``run``, values) add to ``current`` or change in it.
 
     New keys are inserted with ``created_at = updated_at = run_ts``. Existing
     keys take ``always`` columns from the last run and ``when_present`` columns
     from the last run that supplied a non-null value; ``updated_at`` becomes
-    ``run_ts`` only if some run changed a value.
+    ``run_ts`` only if some run changed a value. Besides the columns of ``current``
+    there are ``change`` (new, changed, or null where the runs cancel out) and
+    ``changed_columns``.
     """
     run = F.col(RUN)
     aggs = []
-    for c in always:
-        aggs += [F.max_by(c, RUN).alias(f"_last_{c}"), F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}")]
-    for c in when_present:
-        aggs += [last_non_null(F.col(c), run).alias(f"_last_{c}"), F.min(c).alias(f"_lo_{c}"),
-                 F.max(c).alias(f"_hi_{c}")]
-    folded = updates.groupBy(*keys).agg(*aggs).withColumn("_has", F.lit(True))
-    joined = current.withColumn("_old", F.lit(True)).join(folded, keys, "full")
-    has = F.coalesce(F.col("_has"), F.lit(False))
-    inserted = F.col("_old").isNull()
-    changed = F.lit(False)
-    values = []
-    for c in always:
-        changed = changed | (has & _changed(F.col(c), F.col(f"_lo_{c}"), F.col(f"_hi_{c}")))
-        values.append(F.when(has, F.col(f"_last_{c}")).otherwise(F.col(c)).alias(c))
-    for c in when_present:
-        changed = changed | (has & _changed(F.col(c), F.col(f"_lo_{c}"), F.col(f"_hi_{c}")))
-        values.append(F.coalesce(F.col(f"_last_{c}"), F.col(c)).alias(c))
+    for c in always + when_present:
+        last = F.max_by(c, RUN) if c in always else last_non_null(F.col(c), run)
+        aggs += [last.alias(f"_last_{c}"), F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}")]
+    joined = _against_current(updates.groupBy(*keys).agg(*aggs), current, keys)
+    inserted, changed = F.col("_old").isNull(), F.lit(False)
+    new = {c: F.col(f"_last_{c}") for c in always} | {c: F.coalesce(f"_last_{c}", f"_old.{c}") for c in when_present}
+    for c in new:
+        changed = changed | _changed(F.col(f"_old.{c}"), F.col(f"_lo_{c}"), F.col(f"_hi_{c}"))
     stamp = F.lit(run_ts)
-    return joined.select(
-        *keys, *values,
-        F.when(inserted, stamp).otherwise(F.col("created_at")).alias("created_at"),
-        F.when(inserted | changed, stamp).otherwise(F.col("updated_at")).alias("updated_at"),
-    ).select(*current.columns)
+    return joined.where(inserted | changed).select(
+        *keys, *[value.alias(c) for c, value in new.items()], F.when(inserted, stamp).otherwise(F.col("_old.created_at")).alias("created_at"),
+        stamp.alias("updated_at"), *_changes(new)).select(*current.columns, CHANGE, CHANGED_COLUMNS)
 
 
 def replace_rows(current: DataFrame, updates: DataFrame, keys: list[str], values: list[str],
                  run_ts: dt.datetime | None = None) -> DataFrame:
-    """Merge where the last run's row replaces every value, nulls included.
+    """As ``upsert``, but the last run's row replaces every value, nulls included.
 
     With ``run_ts``, a ``created_at`` column is kept for existing keys and set
     for new ones.
     """
-    folded = (updates.groupBy(*keys).agg(F.max_by(F.struct(*values), RUN).alias("_new"))
-              .withColumn("_has", F.lit(True)))
-    joined = current.withColumn("_old", F.lit(True)).join(folded, keys, "full")
-    has = F.coalesce(F.col("_has"), F.lit(False))
-    cols = [F.when(has, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in values]
-    if run_ts is not None:
-        cols.append(F.when(F.col("_old").isNull(), F.lit(run_ts)).otherwise(F.col("created_at"))
-                    .alias("created_at"))
-    return joined.select(*keys, *cols).select(*current.columns)
+    joined = _against_current(updates.groupBy(*keys).agg(F.max_by(F.struct(*values), RUN).alias("_new")), current, keys)
+    new = {c: F.col(f"_new.{c}") for c in values}
+    created = [] if run_ts is None else [F.when(F.col("_old").isNull(), F.lit(run_ts)).otherwise(F.col("_old.created_at")).alias("created_at")]
+    rows = joined.select(*keys, *[value.alias(c) for c, value in new.items()], *created, *_changes(new))
+    return rows.where(F.col(CHANGE).isNotNull()).select(*current.columns, CHANGE, CHANGED_COLUMNS)
+
+
+def with_rows(current: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``current`` with the rows that a merge adds or changes in place of those with the same keys."""
+    return current.join(rows.select(*keys), keys, "left_anti").select(*current.columns).unionByName(rows.select(*current.columns))
 
 
 def first_runs(current_keys: DataFrame, accepted: DataFrame, key: str) -> DataFrame:

@@ -37,6 +37,7 @@ ALBUM_TYPES = ("album", "single", "compilation")
 MAX_NAME = 500
 MAX_SHORT_TEXT = 255
 MAX_DURATION_MS = 4_294_967_295
+LARGEST_FEATURE = 1e9
 
 
 def _present(col: Column) -> Column:
@@ -287,8 +288,12 @@ def fold_accepted_features(accepted: DataFrame) -> DataFrame:
 
 
 def round_features(folded: DataFrame) -> DataFrame:
-    """Ratios and tempo rounded to 3 decimals, half up."""
-    return folded.withColumns({c: F.round(F.col(c).cast("decimal(20,10)"), 3) for c in ("danceability", "energy", "valence", "tempo")})
+    """Ratios and tempo rounded to 3 decimals, half up. Values too large for that stay out of every range."""
+    def rounded(c: str) -> Column:
+        value = F.col(c)
+        fits = F.when(value > LARGEST_FEATURE, LARGEST_FEATURE).when(value < -LARGEST_FEATURE, -LARGEST_FEATURE).otherwise(value)
+        return F.round(fits.cast("decimal(20,10)"), 3)
+    return folded.withColumns({c: rounded(c) for c in ("danceability", "energy", "valence", "tempo")})
 
 
 def to_feature_row(folded: DataFrame) -> DataFrame:

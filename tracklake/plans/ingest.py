@@ -5,7 +5,8 @@ re-delivered file under a later path runs again); then every feature file is
 one run in the same order. All runs are applied in one set-based job (see
 ``tracklake.operators.merge``): parse once, persist the parsed documents in
 the shared folder, normalize, check rules, merge, and publish the seven
-tables together as one version.
+tables together as one version. Only rows that the runs add or change are merged
+and only the parts of tables that hold them are written anew.
 
 ``on_error='fail'`` publishes nothing when any record is refused;
 ``'quarantine'`` writes the refused records with their reasons beside the
@@ -29,7 +30,7 @@ from tracklake.operators import merge as mg
 from tracklake.operators import normalize as nz
 from tracklake.plans.defaults import INGEST_RUN_TS
 from tracklake.plans.maintenance import table_counts
-from tracklake.session import materialize, new_work_dir, run_concurrently
+from tracklake.session import materialize, new_work_dir, remove_work_dir, run_concurrently
 from tracklake.sources import landing, snapshot
 from tracklake.sources.tables import Catalog, read_catalog, read_table, table_path
 
@@ -81,10 +82,9 @@ def _with_rules(df: DataFrame, rules) -> DataFrame:
     return df.withColumn("reasons", F.when(F.size("reasons") == 0, rules(df)).otherwise(F.col("reasons")))
 
 
-def _materialize_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write each frame once to the shared folder, concurrently: accepted rows,
-    rejects and first-run tables all read the written copy."""
-    return run_concurrently({name: (lambda df=df: materialize(df, "checked")) for name, df in frames.items()})
+def _materialize_all(frames: dict[str, DataFrame], work: str | None) -> dict[str, DataFrame]:
+    """Write each frame once, concurrently: accepted rows, rejects and first-run tables all read the written copy."""
+    return run_concurrently({name: (lambda name=name, df=df: materialize(df, name, work)) for name, df in frames.items()})
 
 
 def _accepted(checked: DataFrame) -> DataFrame:
@@ -95,90 +95,114 @@ def _no_reason() -> F.Column:
     return F.array().cast("array<string>")
 
 
+# The tables whose landed records must be checked before those of a table can be.
+PARENTS = {"artists": (), "albums": (), "tracks": ("albums",), "playlists": (), "playlist_tracks": ("albums", "tracks", "playlists"),
+           "track_artists": ("albums", "tracks", "artists"), "audio_features": ("albums", "tracks")}
+
+
 @dataclass(frozen=True)
 class Merged:
-    catalog: Catalog
+    """The rows that the runs add or change in each table (see ``merge.upsert``), and every record reject."""
+
+    current: Catalog
+    rows: dict[str, DataFrame]
     rejects: DataFrame
 
+    def table(self, name: str) -> DataFrame:
+        """The whole table after the merge."""
+        return mg.with_rows(self.current.as_dict()[name], self.rows[name], list(schemas.KEYS[name]))
+
 
-def merge_runs(cat: Catalog, land_: Landing, run_ts: dt.datetime) -> Merged:
-    """Apply every landed run to ``cat``; return the merged catalog and every record reject."""
+def merge_runs(cat: Catalog, land_: Landing, run_ts: dt.datetime, tables: tuple[str, ...] = schemas.CATALOG_TABLES,
+               work: str | None = None) -> Merged:
+    """Apply every landed run to ``tables`` of ``cat``; records of other tables are only checked where those depend on them."""
     items, docs = land_.items, land_.docs
+    needed = {*tables, *(parent for name in tables for parent in PARENTS[name])}
+    only = lambda frames: {name: make() for name, (table, make) in frames.items() if table in needed}
     # Phase 1: records checked on their own.
-    first = _materialize_all({
-        "artists": _with_rules(_run(nz.check_artists(items)).withColumnRenamed("artist_id", "id"),
-                               nz.artist_rules),
-        "albums": _with_rules(_run(nz.check_albums(items)).withColumnRenamed("album_id", "id"), nz.album_rules),
-        "playlist_docs": nz.check_playlist_docs(docs),
-        "records": nz.check_feature_records(land_.records),
-    })
-    artists, albums, playlist_docs, records = (first[k] for k in ("artists", "albums", "playlist_docs", "records"))
-    artists_ok, albums_ok = _accepted(artists), _accepted(albums)
-    artist_first = mg.first_runs(cat.artists.select("id"), artists_ok, "id")
-    album_first = mg.first_runs(cat.albums.select("id"), albums_ok, "id")
+    checked = _materialize_all(only({
+        "artists": ("artists", lambda: _with_rules(_run(nz.check_artists(items)).withColumnRenamed("artist_id", "id"), nz.artist_rules)),
+        "albums": ("albums", lambda: _with_rules(_run(nz.check_albums(items)).withColumnRenamed("album_id", "id"), nz.album_rules)),
+        "playlist_docs": ("playlists", lambda: nz.check_playlist_docs(docs)),
+        "records": ("audio_features", lambda: nz.check_feature_records(land_.records)),
+    }), work)
+
+    def firsts(name: str) -> DataFrame:
+        return mg.first_runs(getattr(cat, name).select("id"), _accepted(checked[name]), "id")
+
     # Phase 2: tracks need an album that exists by the track's run; playlist
     # documents fold per file before the rules.
-    tracks = _run(nz.check_tracks(items)).withColumnRenamed("track_id", "id")
-    tracks = mg.exists_at_run(tracks, album_first, "album_id", "id", "_album_ok")
-    album_missing = F.when(F.col("album_id").isNotNull() & ~F.col("_album_ok"),
-                           F.array(F.lit("missing album"))).otherwise(_no_reason())
-    folded_playlists = nz.fold_playlist_docs(_accepted(playlist_docs))
-    second = _materialize_all({
-        "tracks": _with_rules(tracks, lambda df: F.concat(nz.track_rules(df), album_missing)).drop("_album_ok"),
-        "playlists": _with_rules(_run(folded_playlists.withColumnRenamed("playlist_id", "id"))
-                                 .withColumn("reasons", _no_reason()), nz.playlist_rules),
-    })
-    tracks, playlists = second["tracks"], second["playlists"]
-    tracks_ok, playlists_ok = _accepted(tracks), _accepted(playlists)
-    track_first = mg.first_runs(cat.tracks.select("id"), tracks_ok, "id")
-    playlist_first = mg.first_runs(cat.playlists.select("id"), playlists_ok, "id")
-    merged_artists = mg.upsert(cat.artists, artists_ok, ["id"], ["name", "popularity", "followers"], [], run_ts)
-    merged_albums = mg.upsert(cat.albums, albums_ok, ["id"], ["name", "album_type"], ["release_date"], run_ts)
-    merged_tracks = mg.upsert(cat.tracks, tracks_ok, ["id"], ["name", "duration_ms", "explicit", "popularity"],
-                              ["album_id"], run_ts)
-    merged_playlists = mg.upsert(cat.playlists, playlists_ok, ["id"], ["name"], ["owner", "snapshot"], run_ts)
+    def tracks() -> DataFrame:
+        rows = mg.exists_at_run(_run(nz.check_tracks(items)).withColumnRenamed("track_id", "id"), firsts("albums"), "album_id", "id", "_album_ok")
+        album_missing = F.when(F.col("album_id").isNotNull() & ~F.col("_album_ok"), F.array(F.lit("missing album"))).otherwise(_no_reason())
+        return _with_rules(rows, lambda df: F.concat(nz.track_rules(df), album_missing)).drop("_album_ok")
+
+    def playlists() -> DataFrame:
+        folded = nz.fold_playlist_docs(_accepted(checked["playlist_docs"])).withColumnRenamed("playlist_id", "id")
+        return _with_rules(_run(folded).withColumn("reasons", _no_reason()), nz.playlist_rules)
+
+    checked |= _materialize_all(only({"tracks": ("tracks", tracks), "playlists": ("playlists", playlists)}), work)
+
     # Phase 3: memberships need both parents by their run; links need both
     # ends; audio features, applied after every playlist run, a known track.
-    members = _run(nz.normalize_playlist_tracks(items, run_ts))
-    members = mg.exists_at_run(members, playlist_first, "playlist_id", "id", "_pl_ok")
-    members = mg.exists_at_run(members, track_first, "track_id", "id", "_tr_ok")
-    members = _with_rules(members.withColumn("reasons", _no_reason()), lambda df: F.filter(F.array(
-        F.when(~F.col("_pl_ok"), F.lit("missing playlist")),
-        F.when(~F.col("_tr_ok"), F.lit("missing track"))), lambda r: r.isNotNull())).drop("_pl_ok", "_tr_ok")
-    links = _run(nz.extract_track_artists(items))
-    links = mg.exists_at_run(links, track_first, "track_id", "id", "_tr_ok")
-    links = mg.exists_at_run(links, artist_first, "artist_id", "id", "_ar_ok")
-    # The rules hold for the values that are stored, so rounding comes first.
-    folded = _run(nz.round_features(nz.fold_accepted_features(_accepted(records))))
-    known = merged_tracks.select(F.col("id").alias("track_id"), F.lit(True).alias("_known"))
-    folded = folded.join(known, "track_id", "left").withColumn("reasons", _no_reason())
-    unknown = F.when(F.col("_known").isNull(), F.array(F.lit("missing track"))).otherwise(_no_reason())
-    third = _materialize_all({
-        "members": members,
-        "links": links.where(F.col("_tr_ok") & F.col("_ar_ok")),
-        "features": _with_rules(folded, lambda df: F.concat(nz.feature_rules(df), unknown)).drop("_known"),
-    })
-    members, links_ok, features = third["members"], third["links"], third["features"]
-    merged_members = mg.replace_rows(cat.playlist_tracks, _accepted(members), ["playlist_id", "track_id"],
-                                     ["added_at", "added_by", "position"], run_ts)
-    merged_links = mg.replace_rows(cat.track_artists, links_ok, ["track_id", "artist_id"], ["artist_position"])
-    feature_rows = _run(nz.to_feature_row(_accepted(features).drop(mg.RUN)))
-    merged_features = mg.upsert(cat.audio_features, feature_rows, ["track_id"], [],
-                                ["danceability", "energy", "tempo", "key_signature", "mode", "valence"], run_ts)
-    rejects = [nz.rejects_of(artists, "artists", F.col("id")), nz.rejects_of(albums, "albums", F.col("id")),
-               nz.rejects_of(tracks, "tracks", F.col("id")),
-               nz.rejects_of(playlist_docs, "playlists", F.col("playlist_id")),
-               nz.rejects_of(playlists, "playlists", F.col("id")),
-               nz.rejects_of(members, "playlist_tracks", F.concat_ws("/", "playlist_id", "track_id")),
-               nz.rejects_of(records, "audio_features", F.col("track_id")),
-               nz.rejects_of(features, "audio_features", F.col("track_id"))]
-    every = rejects[0]
-    for more in rejects[1:]:
-        every = every.unionByName(more)
-    merged = Catalog(artists=merged_artists, albums=merged_albums, tracks=merged_tracks,
-                     track_artists=merged_links, audio_features=merged_features,
-                     playlists=merged_playlists, playlist_tracks=merged_members)
-    return Merged(merged, every)
+    def members() -> DataFrame:
+        rows = mg.exists_at_run(_run(nz.normalize_playlist_tracks(items, run_ts)), firsts("playlists"), "playlist_id", "id", "_pl_ok")
+        rows = mg.exists_at_run(rows, firsts("tracks"), "track_id", "id", "_tr_ok")
+        return _with_rules(rows.withColumn("reasons", _no_reason()), lambda df: F.filter(F.array(
+            F.when(~F.col("_pl_ok"), F.lit("missing playlist")),
+            F.when(~F.col("_tr_ok"), F.lit("missing track"))), lambda r: r.isNotNull())).drop("_pl_ok", "_tr_ok")
+
+    def links() -> DataFrame:
+        rows = mg.exists_at_run(_run(nz.extract_track_artists(items)), firsts("tracks"), "track_id", "id", "_tr_ok")
+        rows = mg.exists_at_run(rows, firsts("artists"), "artist_id", "id", "_ar_ok")
+        return rows.where(F.col("_tr_ok") & F.col("_ar_ok")).withColumn("reasons", _no_reason())
+
+    def features() -> DataFrame:
+        # The rules hold for the values that are stored, so rounding comes first.
+        folded = _run(nz.round_features(nz.fold_accepted_features(_accepted(checked["records"]))))
+        known = firsts("tracks").select(F.col("id").alias("track_id"), F.lit(True).alias("_known"))
+        unknown = F.when(F.col("_known").isNull(), F.array(F.lit("missing track"))).otherwise(_no_reason())
+        return _with_rules(folded.join(known, "track_id", "left").withColumn("reasons", _no_reason()),
+                           lambda df: F.concat(nz.feature_rules(df), unknown)).drop("_known")
+
+    checked |= _materialize_all(only({"playlist_tracks": ("playlist_tracks", members), "track_artists": ("track_artists", links),
+                                      "audio_features": ("audio_features", features)}), work)
+
+    def upsert(name: str, always: list[str], when_present: list[str]) -> DataFrame:
+        rows = _accepted(checked[name])
+        if name == "audio_features":
+            rows = _run(nz.to_feature_row(rows.drop(mg.RUN)))
+        return mg.upsert(getattr(cat, name), rows, list(schemas.KEYS[name]), always, when_present, run_ts)
+
+    rows = _materialize_all({name: make() for name, make in {
+        "artists": lambda: upsert("artists", ["name", "popularity", "followers"], []),
+        "albums": lambda: upsert("albums", ["name", "album_type"], ["release_date"]),
+        "tracks": lambda: upsert("tracks", ["name", "duration_ms", "explicit", "popularity"], ["album_id"]),
+        "playlists": lambda: upsert("playlists", ["name"], ["owner", "snapshot"]),
+        "audio_features": lambda: upsert("audio_features", [], ["danceability", "energy", "tempo", "key_signature", "mode", "valence"]),
+        "playlist_tracks": lambda: mg.replace_rows(cat.playlist_tracks, _accepted(checked["playlist_tracks"]), ["playlist_id", "track_id"],
+                                                   ["added_at", "added_by", "position"], run_ts),
+        "track_artists": lambda: mg.replace_rows(cat.track_artists, _accepted(checked["track_artists"]), ["track_id", "artist_id"], ["artist_position"]),
+    }.items() if name in tables}, work)
+    keys = {"playlist_docs": ("playlists", "playlist_id"), "records": ("audio_features", "track_id"), "audio_features": ("audio_features", "track_id"),
+            "playlist_tracks": ("playlist_tracks", None)}
+    every = None
+    for name, frame in checked.items():
+        table, key = keys.get(name, (name, "id"))
+        if name != "track_artists":  # a link without both ends is left out silently
+            found = nz.rejects_of(frame, table, F.col(key) if key else F.concat_ws("/", "playlist_id", "track_id"))
+            every = found if every is None else every.unionByName(found)
+    return Merged(cat, rows, every)
+
+
+def changed_rows(merged: Merged) -> DataFrame:
+    """The catalog rows that are new or differ in any value besides their stamps: ``table_name, record_key, change, changed_columns``."""
+    every = None
+    for name, rows in merged.rows.items():
+        found = rows.where(F.col(mg.CHANGE).isNotNull()).select(
+            F.lit(name).alias("table_name"), F.concat_ws("/", *schemas.KEYS[name]).alias("record_key"), mg.CHANGE, mg.CHANGED_COLUMNS)
+        every = found if every is None else every.unionByName(found)
+    return every
 
 
 def all_rejects(land_: Landing, merged: Merged) -> DataFrame:
@@ -218,19 +242,31 @@ def _applied_files(spark: SparkSession, store: str) -> DataFrame | None:
     return applied.join(done, "version", "left_semi").select("file_path").distinct()
 
 
-def _current(spark: SparkSession, store: str, start: Catalog) -> Catalog:
+def _stored(spark: SparkSession, store: str) -> dict[str, snapshot.StoredTable] | None:
+    """Where the newest version's tables are; None for a store without one."""
     try:
-        return snapshot.read_version(spark, store)
+        return snapshot.stored_tables(spark, store)
     except (AnalysisException, FileNotFoundError):
-        return start
+        return None
 
 
 @dataclass(frozen=True)
 class IngestResult:
+    """The version and its catalog, and what is kept beside it: rejects, submitted counts and changed rows."""
+
     version: str | None
     catalog: Catalog
     rejects: DataFrame
     stats: DataFrame
+    changes: DataFrame
+
+
+REPORTS = {
+    "_rejects": REJECT_SCHEMA,
+    "_stats": T.StructType([T.StructField("table_name", T.StringType()), T.StructField("submitted", T.LongType())]),
+    "_changes": T.StructType([T.StructField("table_name", T.StringType()), T.StructField("record_key", T.StringType()),
+                              T.StructField(mg.CHANGE, T.StringType()), T.StructField(mg.CHANGED_COLUMNS, T.ArrayType(T.StringType()))]),
+}
 
 
 def ingest(spark: SparkSession, start: Catalog, playlist_files: DataFrame, feature_files: DataFrame,
@@ -238,7 +274,8 @@ def ingest(spark: SparkSession, start: Catalog, playlist_files: DataFrame, featu
     """Apply landed files to the newest version in ``store`` (or ``start``) and publish.
 
     Returns the published version id (None when no file was new), the catalog
-    read back from it, the rejects and the submitted counts.
+    read back from it, the rejects, the submitted counts and the changed rows.
+    A table keeps the parts in which no row changed.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
@@ -247,24 +284,29 @@ def ingest(spark: SparkSession, start: Catalog, playlist_files: DataFrame, featu
     if applied is not None:
         playlist_files = playlist_files.join(applied, "file_path", "left_anti")
         feature_files = feature_files.join(applied, "file_path", "left_anti")
-    base = _current(spark, store, start)
-    work = f"{store}/_work/{snapshot.new_version_id()}"
-    land_ = land(spark, playlist_files, feature_files, work)
-    merged = merge_runs(base, land_, run_ts)
-    rejects = all_rejects(land_, merged)
-    stats = submitted_counts(land_)
-    files = land_.docs.select("file_path").unionByName(land_.records.select("file_path")) \
-        .unionByName(land_.file_rejects.select("file_path")).distinct()
+    files, stored = playlist_files.select("file_path").unionByName(feature_files.select("file_path")), _stored(spark, store)
+    base = start if stored is None else snapshot.read_version(spark, store)
     if files.isEmpty():
-        return IngestResult(None, base, rejects, stats)
-    if on_error == "fail" and (refused := rejects.first()):
-        raise IngestRejected(f"{refused.file_path}: {refused.table_name} {refused.record_key}: {', '.join(refused.reasons)}; nothing was published")
+        return IngestResult(None, base, *[spark.createDataFrame([], schema) for schema in REPORTS.values()])
     version = snapshot.new_version_id()
-    rejects.write.parquet(f"{store}/{version}/_rejects")
-    files.select(F.lit(version).alias("version"), "file_path").write.mode("append").parquet(f"{store}/_applied")
-    snapshot.publish(spark, store, merged.catalog.as_dict(), version)
+    work = f"{store}/_work/{version}"
+    try:
+        land_ = land(spark, playlist_files, feature_files, work)
+        merged = merge_runs(base, land_, run_ts, work=work)
+        rejects = all_rejects(land_, merged)
+        if on_error == "fail" and (refused := rejects.first()):
+            raise IngestRejected(f"{refused.file_path}: {refused.table_name} {refused.record_key}: {', '.join(refused.reasons)}; nothing was published")
+        reports = dict(zip(REPORTS, (rejects, submitted_counts(land_), changed_rows(merged))))
+        run_concurrently({name: (lambda name=name, df=df: df.write.parquet(f"{store}/{version}/{name}")) for name, df in reports.items()})
+        files.select(F.lit(version).alias("version"), "file_path").write.mode("append").parquet(f"{store}/_applied")
+        if stored is None:
+            snapshot.publish(spark, store, {name: merged.table(name) for name in schemas.CATALOG_TABLES}, version, snapshot.parts_for(base))
+        else:
+            snapshot.publish_rows(spark, store, stored, merged.rows, version)
+    finally:
+        remove_work_dir(spark, work)
     return IngestResult(version, snapshot.read_version(spark, store, version),
-                        spark.read.schema(REJECT_SCHEMA).parquet(f"{store}/{version}/_rejects"), stats)
+                        *[spark.read.schema(schema).parquet(f"{store}/{version}/{name}") for name, schema in REPORTS.items()])
 
 
 # -- jobs over a folder of tables ------------------------------------------------
@@ -312,43 +354,43 @@ def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
     return submitted_counts(_landing(spark, root))
 
 
-def _merged(spark: SparkSession, root: str, run_ts: dt.datetime) -> Catalog:
-    return merge_runs(read_catalog(spark, root), _landing(spark, root), run_ts).catalog
+def _upserted(spark: SparkSession, root: str, run_ts: dt.datetime, table: str) -> DataFrame:
+    return merge_runs(read_catalog(spark, root), _landing(spark, root), run_ts, (table,)).table(table)
 
 
 def upsert_artists(spark: SparkSession, root: str, run_ts: dt.datetime = INGEST_RUN_TS) -> DataFrame:
     """The artists table after merging every landed playlist file."""
-    return _merged(spark, root, run_ts).artists
+    return _upserted(spark, root, run_ts, "artists")
 
 
 def upsert_albums(spark: SparkSession, root: str, run_ts: dt.datetime = INGEST_RUN_TS) -> DataFrame:
     """The albums table after merging every landed playlist file."""
-    return _merged(spark, root, run_ts).albums
+    return _upserted(spark, root, run_ts, "albums")
 
 
 def upsert_tracks(spark: SparkSession, root: str, run_ts: dt.datetime = INGEST_RUN_TS) -> DataFrame:
     """The tracks table after merging every landed playlist file."""
-    return _merged(spark, root, run_ts).tracks
+    return _upserted(spark, root, run_ts, "tracks")
 
 
 def upsert_playlists(spark: SparkSession, root: str, run_ts: dt.datetime = INGEST_RUN_TS) -> DataFrame:
     """The playlists table after merging every landed playlist file."""
-    return _merged(spark, root, run_ts).playlists
+    return _upserted(spark, root, run_ts, "playlists")
 
 
 def upsert_playlist_tracks(spark: SparkSession, root: str, run_ts: dt.datetime = INGEST_RUN_TS) -> DataFrame:
     """The memberships after merging every landed playlist file."""
-    return _merged(spark, root, run_ts).playlist_tracks
+    return _upserted(spark, root, run_ts, "playlist_tracks")
 
 
 def upsert_audio_features(spark: SparkSession, root: str, run_ts: dt.datetime = INGEST_RUN_TS) -> DataFrame:
     """The audio features after every playlist file, then every feature file."""
-    return _merged(spark, root, run_ts).audio_features
+    return _upserted(spark, root, run_ts, "audio_features")
 
 
 def upsert_track_artists(spark: SparkSession, root: str, run_ts: dt.datetime = INGEST_RUN_TS) -> DataFrame:
     """The track-to-artist bridge after merging every landed playlist file."""
-    return _merged(spark, root, run_ts).track_artists
+    return _upserted(spark, root, run_ts, "track_artists")
 
 
 # -- parsing and normalization views -------------------------------------------------
@@ -415,8 +457,8 @@ def extract_track_artists(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_required_fields(spark: SparkSession, root: str) -> DataFrame:
     """Records of the landed playlist files missing a required field, with the message."""
-    docs, _ = landing.parse_playlist_files(_files(spark, root, "playlist_docs"))
-    return nz.missing_fields(landing.explode_items(docs), docs)
+    land_ = _landing(spark, root)
+    return nz.missing_fields(land_.items, land_.docs)
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:

@@ -32,19 +32,19 @@ def reconcile_playlist_tracks(spark: SparkSession, root: str) -> DataFrame:
     return log_repair.reconcile_playlist_tracks(read_events(spark, root), read_catalog(spark, root).playlist_tracks)
 
 
-def _current(spark: SparkSession, root: str, store: str | None) -> tuple[Catalog, dict[str, str]]:
-    """The catalog to change and its tables' paths: the store's newest version, or the tables in ``root``."""
+def _current(spark: SparkSession, root: str, store: str | None) -> tuple[Catalog, dict[str, snapshot.StoredTable]]:
+    """The catalog to change and where it is: the store's newest version, or the tables in ``root``."""
     if store is None:
-        return read_catalog(spark, root), {name: table_path(root, name) for name in schemas.CATALOG_TABLES}
-    return snapshot.read_version(spark, store), snapshot.table_paths(spark, store)
+        return read_catalog(spark, root), {name: snapshot.StoredTable({None: table_path(root, name)}) for name in schemas.CATALOG_TABLES}
+    return snapshot.read_version(spark, store), snapshot.stored_tables(spark, store)
 
 
-def _publish_changes(spark: SparkSession, paths: dict[str, str], after: Catalog, changed: tuple[str, ...],
+def _publish_changes(spark: SparkSession, stored: dict[str, snapshot.StoredTable], after: Catalog, changed: tuple[str, ...],
                      store: str | None, job: str) -> Catalog:
-    """Publish ``after`` as a new version; unchanged tables keep their source path."""
+    """Publish ``after`` as a new version; unchanged tables stay where they are."""
     store = store or new_work_dir(spark, job)
-    tables = paths | {name: after.as_dict()[name] for name in changed}
-    version = snapshot.publish(spark, store, tables)
+    tables = stored | {name: after.as_dict()[name] for name in changed}
+    version = snapshot.publish(spark, store, tables, parts={name: table.parts for name, table in stored.items()})
     return snapshot.read_version(spark, store, version)
 
 
@@ -81,7 +81,7 @@ def publish_catalog_snapshot(spark: SparkSession, root: str, store: str | None =
     """Store all seven tables as a new version, read the newest version back, count its rows."""
     cat = read_catalog(spark, root)
     store = store or new_work_dir(spark, "catalog")
-    snapshot.publish(spark, store, cat.as_dict())
+    snapshot.publish(spark, store, cat.as_dict(), parts=snapshot.parts_for(cat))
     return table_counts(snapshot.read_version(spark, store))
 
 

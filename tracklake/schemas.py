@@ -44,6 +44,8 @@ CATALOG = {
     "playlist_tracks": PLAYLIST_TRACKS,
 }
 CATALOG_TABLES = tuple(CATALOG)
+KEYS = {"artists": ("id",), "albums": ("id",), "tracks": ("id",), "track_artists": ("track_id", "artist_id"),
+        "audio_features": ("track_id",), "playlists": ("id",), "playlist_tracks": ("playlist_id", "track_id")}
 
 TRACK_EVENTS = _struct(("playlist_id", S), ("track_id", S), ("artist_id", S), ("added_at", TS),
                        ("action", S), ("popularity", I), ("energy", T.FloatType()))
@@ -57,20 +59,21 @@ ARTIST_DAILY_STATES = _struct(("date", D), ("artist_id", S), ("tracks_sketch", T
                               ("unique_tracks_estimate", L), ("total_additions", L),
                               ("popularity_sum", L), ("energy_sum", T.DoubleType()))
 
-# Landed playlist JSON. Numeric and boolean leaves are text on purpose.
-JSON_ARTIST = _struct(("id", S), ("name", S), ("popularity", S), ("followers", _struct(("total", S))))
-JSON_ALBUM = _struct(("id", S), ("name", S), ("release_date", S), ("album_type", S),
+# Landed JSON. Numeric and boolean leaves are text on purpose; ids and names only count when they are text.
+ONLY_TEXT = T.VariantType()
+JSON_ARTIST = _struct(("id", ONLY_TEXT), ("name", ONLY_TEXT), ("popularity", S), ("followers", _struct(("total", S))))
+JSON_ALBUM = _struct(("id", ONLY_TEXT), ("name", ONLY_TEXT), ("release_date", S), ("album_type", S),
                      ("artists", T.ArrayType(JSON_ARTIST)))
-JSON_TRACK = _struct(("id", S), ("name", S), ("duration_ms", S), ("explicit", S), ("popularity", S),
+JSON_TRACK = _struct(("id", ONLY_TEXT), ("name", ONLY_TEXT), ("duration_ms", S), ("explicit", S), ("popularity", S),
                      ("artists", T.ArrayType(JSON_ARTIST)), ("album", JSON_ALBUM))
-JSON_ITEM = _struct(("added_at", S), ("added_by", _struct(("id", S))), ("track", JSON_TRACK))
-JSON_PLAYLIST_FIELDS = (("id", S), ("name", S), ("owner", _struct(("id", S))), ("snapshot_id", S),
+JSON_ITEM = _struct(("added_at", S), ("added_by", _struct(("id", ONLY_TEXT))), ("track", JSON_TRACK))
+JSON_PLAYLIST_FIELDS = (("id", ONLY_TEXT), ("name", ONLY_TEXT), ("owner", _struct(("id", ONLY_TEXT))), ("snapshot_id", S),
                         ("tracks", _struct(("items", T.ArrayType(JSON_ITEM)))))
 JSON_PLAYLIST = _struct(*JSON_PLAYLIST_FIELDS)
 # A playlist file root: either one playlist, or {"playlists": [...]}.
 JSON_PLAYLIST_ROOT = _struct(("playlists", T.ArrayType(JSON_PLAYLIST)), *JSON_PLAYLIST_FIELDS)
 
-JSON_FEATURE = _struct(("id", S), ("danceability", S), ("energy", S), ("valence", S), ("tempo", S),
+JSON_FEATURE = _struct(("id", ONLY_TEXT), ("danceability", S), ("energy", S), ("valence", S), ("tempo", S),
                        ("key", S), ("mode", S))
 JSON_FEATURE_WRAPPED = _struct(("audio_features", T.ArrayType(JSON_FEATURE)))
 JSON_FEATURE_ARRAY = T.ArrayType(JSON_FEATURE)

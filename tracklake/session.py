@@ -63,14 +63,20 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tracklake/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, job: str):
-    """Write ``df`` once as a Parquet table under the shared folder and read it back.
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run made for its intermediate tables."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def materialize(df, job: str, folder: str | None = None):
+    """Write ``df`` once as a Parquet table under ``folder``, or the shared folder, and read it back.
 
     Cuts the lineage (a lost executor re-reads the table instead of replaying
     the plan) and lets several downstream branches share one computation.
     """
     spark = df.sparkSession
-    path = new_work_dir(spark, job)
+    path = f"{folder}/{job}-{uuid.uuid4().hex[:12]}" if folder else new_work_dir(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

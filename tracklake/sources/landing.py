@@ -18,25 +18,34 @@ from pyspark.sql import types as T
 from tracklake import schemas
 from tracklake.functions.numbers import to_fraction, to_integral
 
-# A number or boolean as the value of an id or name key; inside a JSON text the quotes would be escaped.
-_NOT_TEXT = r'(?<!\\)"(id|name)"(\s*:\s*)(?:-?[0-9][-+.0-9eE]*|true|false)(?=\s*[,}])'
-
-
 def _root_char(body: Column) -> Column:
     """First non-blank character of the body: '{' for an object root, '[' for an array."""
     return F.regexp_extract(body, r"^[\s\uFEFF]*(\S)", 1)
 
 
-def _json(body: Column, schema: T.DataType) -> tuple[Column, Column]:
-    """The body read with ``schema``, and whether it is one whole valid JSON value.
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """The value with its variants as text; a variant that holds anything else is null."""
+    if isinstance(kind, T.VariantType):
+        return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda entry: _typed(entry, kind.elementType))
+    if isinstance(kind, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*[_typed(value[field.name], field.dataType).alias(field.name) for field in kind.fields]))
+    return value
 
-    Misfit values are null, and so are ids and names that are not text.
-    """
-    clean = F.regexp_replace(F.regexp_replace(body, r"^[\s\uFEFF]+", ""), _NOT_TEXT, '"$1"$2null')
+
+def _json(body: Column, schema: T.DataType) -> tuple[Column, Column]:
+    """The body read with ``schema``, and whether it is one whole valid JSON value. Misfit values are null."""
+    clean = F.regexp_replace(body, r"^[\s\uFEFF]+", "")
     # Text after the value fits into at most one of the two wrappings.
     parsed = F.try_parse_json(F.concat(F.lit('{"body":'), clean, F.lit("}")))
     whole = parsed.isNotNull() & F.try_parse_json(F.concat(F.lit("["), clean, F.lit("]"))).isNotNull()
-    return F.try_variant_get(parsed, "$.body", schema.simpleString()), whole
+    return _typed(F.try_variant_get(parsed, "$.body", schema.simpleString()), schema), whole
+
+
+def _accept_repeated_keys(files: DataFrame) -> None:
+    """Let JSON objects repeat a key, the last value counting, as JSON readers commonly do. A session setting."""
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _text_id(col: Column) -> Column:
@@ -51,6 +60,7 @@ def _file_reject(df: DataFrame, reason: Column) -> DataFrame:
 
 def parse_playlist_bodies(files: DataFrame) -> DataFrame:
     """Parse each playlist file once: ``(file_path, usable, reason, j)``."""
+    _accept_repeated_keys(files)
     value, whole = _json(F.col("body"), schemas.JSON_PLAYLIST_ROOT)
     parsed = files.select("file_path", _root_char(F.col("body")).alias("_root"),
                           value.alias("j"), whole.alias("_whole"))
@@ -114,6 +124,7 @@ _FEATURE_FIELDS = ("id", "danceability", "energy", "valence", "tempo", "key", "m
 
 def parse_feature_bodies(files: DataFrame) -> DataFrame:
     """Parse each feature file once: ``(file_path, usable, reason, entries)``."""
+    _accept_repeated_keys(files)
     root = _root_char(F.col("body"))
     wrapped, whole = _json(F.col("body"), schemas.JSON_FEATURE_WRAPPED)
     bare, _ = _json(F.col("body"), schemas.JSON_FEATURE_ARRAY)

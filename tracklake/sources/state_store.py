@@ -50,6 +50,11 @@ def committed_batches(spark: SparkSession, store: str) -> list[int]:
     return sorted(r.batch_id for r in rows)
 
 
+def next_batch(spark: SparkSession, store: str) -> int:
+    """An id for a batch after all committed ones."""
+    return max(committed_batches(spark, store), default=-1) + 1
+
+
 def read_batches(spark: SparkSession, store: str, batch_ids: list[int]) -> DataFrame:
     """States of the given batches, with the ``month`` partition column."""
     paths = [_batch_path(store, b) for b in batch_ids]
