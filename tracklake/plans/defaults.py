@@ -10,6 +10,7 @@ import datetime as dt
 UTC = dt.timezone.utc
 REPORT_AS_OF = dt.datetime(2024, 3, 10, tzinfo=UTC)
 SCAN_SINCE = dt.datetime(2024, 2, 9, tzinfo=UTC)
+LAST_DATE = dt.date(2024, 3, 31)
 INGEST_RUN_TS = dt.datetime(2024, 4, 8, tzinfo=UTC)
 ENERGY_MIN = 0.5
 TOP_N = 5

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracklake import schemas
-from tracklake.operators import log_repair, rollup
-from tracklake.plans.defaults import REPORT_AS_OF, SCAN_SINCE
+from tracklake.operators import log_repair, playlist_rollup, rollup
+from tracklake.plans.defaults import LAST_DATE, REPORT_AS_OF, SCAN_SINCE
 from tracklake.session import new_work_dir
 from tracklake.sources import event_store, state_store
 from tracklake.sources.tables import read_events, read_table
@@ -73,3 +74,28 @@ def repair_event_energy(spark: SparkSession, root: str, store: str | None = None
     repaired = event_store.read_store(spark, store).select(*schemas.EVENT_COLUMNS)
     state_store.write_batch(spark, rollup.artist_daily_states(repaired), states or new_work_dir(spark, "repaired-states"), 0)
     return repaired
+
+
+def playlist_energy_rollup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Monthly energy distribution of every playlist, answered from stored daily states.
+
+    Without a ``store``, the states of the whole log are stored first. Later events are added
+    with ``state_store.write_batch`` and need no earlier ones.
+    """
+    if store is None:
+        store = new_work_dir(spark, "playlist-energy-states")
+        state_store.write_batch(spark, playlist_rollup.playlist_energy_states(read_events(spark, root)), store, 0, state_store.PLAYLIST_ENERGY)
+    states = state_store.read_states(spark, store, state_store.PLAYLIST_ENERGY).drop("month")
+    monthly = playlist_rollup.merge_playlist_energy(states, F.trunc("date", "month").alias("month"), "playlist_id")
+    return playlist_rollup.read_playlist_energy(monthly)
+
+
+def artist_track_gains(spark: SparkSession, root: str, last: dt.date = LAST_DATE, days: int = 30, store: str | None = None) -> DataFrame:
+    """Which artists are rising: tracks that playlists added in the last ``days`` dates but not in those before, and the reverse.
+
+    Answered from stored daily states; without a ``store``, those of the whole log are stored first.
+    """
+    if store is None:
+        store = new_work_dir(spark, "artist-track-states")
+        state_store.write_batch(spark, playlist_rollup.artist_track_states(read_events(spark, root)), store, 0, state_store.ARTIST_TRACKS)
+    return playlist_rollup.artist_track_gains(state_store.read_states(spark, store, state_store.ARTIST_TRACKS), last, days)

@@ -59,6 +59,12 @@ ARTIST_DAILY_STATES = _struct(("date", D), ("artist_id", S), ("tracks_sketch", T
                               ("unique_tracks_estimate", L), ("total_additions", L),
                               ("popularity_sum", L), ("energy_sum", T.DoubleType()))
 
+# Daily per-playlist energies and per-artist tracks, as sketches that merge.
+_FREQUENT_ITEMS = _struct(("sketch", T.BinaryType()), ("maxItemsTracked", I), ("itemDataType", S), ("itemDataTypeDDL", S))
+PLAYLIST_ENERGY_STATES = _struct(("date", D), ("playlist_id", S), ("total_tracks", L), ("energy_sum", T.DoubleType()),
+                                 ("energies", T.BinaryType()), ("artists", _FREQUENT_ITEMS))
+ARTIST_TRACK_STATES = _struct(("date", D), ("artist_id", S), ("tracks", T.BinaryType()))
+
 # Landed JSON. Numeric and boolean leaves are text on purpose; ids and names only count when they are text.
 ONLY_TEXT = T.VariantType()
 JSON_ARTIST = _struct(("id", ONLY_TEXT), ("name", ONLY_TEXT), ("popularity", S), ("followers", _struct(("total", S))))
