@@ -24,6 +24,7 @@ from tracklake.session import materialize
 DIMENSIONS = 4096
 UNDETERMINED = "und"
 LENGTHS = 32
+DEALS, PER_DEAL = 8, 1000  # Spark applies per-group limits of up to 1000 before a shuffle
 _LETTER = regex.compile(r"\p{L}").search
 # Letters in lower case, all bytes of non-ASCII characters as they are, anything else a space.
 _FOLDED = np.array([b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b > 127 else 32 for b in range(256)], np.uint32)
@@ -140,8 +141,10 @@ def fit_languages(docs: DataFrame, sample_per_language: int = 400, clusters: int
 
     # Only the hashes of ids are sorted and looked up, so that texts don't have to be shuffled.
     hashed = rows.select(F.xxhash64("id").alias("id"), "language", "text")
-    order = Window.partitionBy("language").orderBy("id")
-    chosen = hashed.select("id", "language").withColumn("place", F.row_number().over(order))
+    # Each task sends at most PER_DEAL ids of a language and deal, so that no task ranks a whole language.
+    deal = Window.partitionBy("language", F.pmod("id", F.lit(DEALS))).orderBy("id")
+    few = hashed.select("id", "language").withColumn("place", F.row_number().over(deal)).where(F.col("place") <= PER_DEAL).drop("place")
+    chosen = few.withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("id")))
     chosen = materialize(chosen.where(F.col("place") <= sample_per_language + held_back), "language-places")
     learned = F.col("place") <= F.least(F.lit(sample_per_language), F.ceil(F.count("*").over(Window.partitionBy("language")) * 0.8))
     chosen = chosen.withColumn("learned", learned)

@@ -47,17 +47,14 @@ class WordModel:
 
     def places(self, codes: np.ndarray) -> np.ndarray:
         """The vocabulary place of each code, -1 for unknown words."""
-        known = side_table(self.vocabulary).column("code")
-        if not len(known):
-            return np.full(len(codes), -1, np.int64)
         distinct, back = np.unique(codes.view(np.int64), return_inverse=True)
-        at = np.searchsorted(known, distinct).clip(0, len(known) - 1)
-        return np.where(known[at] == distinct, at, -1)[back]
+        return side_table(self.vocabulary).find("code", distinct)[back]
 
     def counts(self, places: np.ndarray) -> np.ndarray:
         """How often the training text has the words at these places."""
-        known = side_table(self.vocabulary).column("n")
-        return np.where(places >= 0, known[places], 0) if len(known) else np.zeros(len(places), np.int64)
+        out, known = np.zeros(len(places), np.int64), places >= 0
+        out[known] = side_table(self.vocabulary).take("n", places[known])
+        return out
 
     def log_probabilities(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: its training count, and log10 of its probability alone and after the one before."""

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.components import connected_components
-from tracklake.llm.side_table import listed_rows, write_sorted
+from tracklake.llm.side_table import Range, listed_rows, without_listed, write_sorted
 from tracklake.llm.words import gram_codes, mix, room, split_words
 from tracklake.session import materialize
 
@@ -87,7 +87,7 @@ def _summed(ids: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ids[starts], np.add.reduceat(hits, starts) if len(ids) else hits
 
 
-def _shared(rows: DataFrame, size: int, percent: int, files: tuple[str, ...], whole: bool, buckets: int) -> DataFrame:
+def _shared(rows: DataFrame, size: int, percent: int, files: tuple[Range, ...], whole: bool, buckets: int) -> DataFrame:
     """``id`` of the sets that share enough shingles with others to have a partner.
 
     ``files`` lists the ids to leave out (first filter) or to look at (second, over
@@ -173,7 +173,7 @@ def _boundary(sizes: dict[int, int], percent: int, entry_cost: float = 4.0) -> i
     return min((0, 8, 12, 16, 24, 32, 48, 64), key=work)
 
 
-def _sets(rows: DataFrame, size: int, files: tuple[str, ...]) -> DataFrame:
+def _sets(rows: DataFrame, size: int, files: tuple[Range, ...]) -> DataFrame:
     def run(batches):
         for batch in batches:
             batch = batch.take(pa.array(listed_rows(batch.column(0), files, True)))
@@ -301,3 +301,15 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 75, id
         classes = classes.union(connected_components(split.select(F.col("id").alias("a"), F.col("component").alias("b")), "near-duplicates"))
     joined = members.join(classes.select(F.col("id").alias("set_id"), "component"), "set_id", "left")
     return joined.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "set_id", "id").alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 75, text_column: str = "text") -> DataFrame:
+    """``docs`` with all its columns and, of each class of near duplicates, the row that comes first.
+
+    Rows are told apart by their place, so ids may be null or repeat: of repeated rows one stays, and
+    different texts under one id are judged each for itself. Rows without words all stay.
+    """
+    number = "row number of keep_one_of_each"
+    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    classes = near_duplicate_classes(rows, size, percent, number, text_column)
+    return without_listed(rows, classes.where("doc_id != component_id").select("doc_id"), number, "duplicates").select(*[F.col(f"`{name}`") for name in docs.columns])

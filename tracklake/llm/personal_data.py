@@ -182,7 +182,8 @@ def find_personal_data(docs: DataFrame, sample_size: int = 20_000, id_column: st
     ``code`` was chosen by its format and context or by the trees, the others by exact rules. Null and empty
     texts have no spans, and repeated rows give repeated results.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    # Written once, as a second run of the plan could number the rows in another way.
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), "numbered-texts")
     spans = _found(rows, sample_size)
     none = F.array().cast(spans.schema["spans"].dataType)
     return rows.select("row", "doc_id").join(spans, "row", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
@@ -191,7 +192,7 @@ def find_personal_data(docs: DataFrame, sample_size: int = 20_000, id_column: st
 def redact_personal_data(docs: DataFrame, sample_size: int = 20_000, text_column: str = "text") -> DataFrame:
     """``docs`` with all its columns and every span in the text replaced by its kind, as in ``[email]``."""
     number = "row number of redact_personal_data"
-    rows = docs.withColumn(number, F.monotonically_increasing_id())
+    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-texts")
     spans = _found(rows.select(F.col(number).alias("row"), F.col(text_column).alias("text")), sample_size).toDF(number, f"spans by {number}")
     text = redact(F.col(text_column), F.col(f"`spans by {number}`"))
     return rows.join(spans, number, "left").withColumn(text_column, text).select(*[F.col(f"`{name}`") for name in docs.columns])

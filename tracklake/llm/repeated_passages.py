@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.passage_index import PassageIndex
-from tracklake.llm.side_table import matches, side_table, write_sorted
+from tracklake.llm.side_table import Range, side_table, write_sorted
 from tracklake.llm.words import Words, gram_codes, mix, room, split_words
 from tracklake.session import materialize
 
@@ -58,19 +58,12 @@ def _repeated(parts: DataFrame) -> DataFrame:
     return parts.groupBy("code").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n")).where("low < high").select("code", "n")
 
 
-def _member(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The place of each value in the sorted keys, -1 where it's missing."""
-    if not len(keys):
-        return np.full(len(values), -1, np.int64)
-    at = np.searchsorted(keys, values).clip(0, len(keys) - 1)
-    return np.where(keys[at] == values, at, -1)
-
-
-def _crowded_windows(words: Words, starts: np.ndarray, anchors: np.ndarray, files: tuple[str, ...], window: int, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _crowded_windows(words: Words, starts: np.ndarray, anchors: np.ndarray, files: tuple[Range, ...], window: int, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which windows have a repeated anchor, which of them a crowded one, and the codes of the latter's words."""
     table = side_table(files)
-    place = _member(table.column("code"), anchors.view(np.int64))
-    crowded = (place >= 0) & (table.column("n")[place] > most) if len(table) else np.zeros(len(place), bool)
+    place = table.find("code", anchors.view(np.int64))
+    crowded = place >= 0
+    crowded[crowded] = table.take("n", place[crowded]) > most
     return place >= 0, crowded, gram_codes(words.codes, window)[starts[crowded]]
 
 
@@ -122,7 +115,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, crowded: int = C
             for words in split_words(batch.column(2), fold_case=False):
                 starts, found = _anchors(words, window)
                 kept, many, grams = _crowded_windows(words, starts, found, known, window, crowded)
-                kept[np.flatnonzero(many)] = _member(side_table(common).column("code"), grams.view(np.int64)) >= 0
+                kept[np.flatnonzero(many)] = side_table(common).find("code", grams.view(np.int64)) >= 0
                 starts, found = starts[kept], found[kept]
                 if not len(starts):
                     continue
@@ -180,11 +173,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, crowded: int = C
     def cut(batches):
         for batch in batches:
             ids, table, out = identify(batch), side_table(cuts), []
-            row, place = matches(table.column("key"), batch.column(1).to_numpy())
-            if len(row):
-                own = table.column("id")[place] == ids[row]
-                row, place = row[own], place[own]
-            begin, end = (table.column(name)[place] if len(place) else np.zeros(0, np.int64) for name in ("begin", "end"))
+            row, place = table.matches("key", batch.column(1).to_numpy())
+            own = table.take("id", place) == ids[row]
+            row, place = row[own], place[own]
+            begin, end = table.take("begin", place), table.take("end", place)
             for words in split_words(batch.column(2), fold_case=False):
                 low, high = np.searchsorted(row, [words.first, words.last])
                 base = words.bounds[row[low:high] - words.first]
