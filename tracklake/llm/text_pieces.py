@@ -19,36 +19,38 @@ CACHED_PARTS = 800_000
 LINE_PARTS = 500
 
 
-def cut_texts(texts: list[str | None]) -> list[list[str]]:
-    """Each text's parts, without the spaces at which it was cut; one empty part for null and empty texts."""
-    parts = [(text or "").split(" ") for text in texts]
-    # Most texts have only such spaces. The others show by a part that is empty or has white space at an edge.
-    loose = {part for part in set().union(*parts) if not part or part[0].isspace() or part[-1].isspace()}
-    if loose:
-        parts = [part if loose.isdisjoint(part) else _CUT.split(text or "") for part, text in zip(parts, texts)]
-    return parts
-
-
 class PieceCache:
     """Encoded parts as bytes. ``encode`` turns a list of new parts into a list of their ids' bytes."""
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = CACHED_PARTS):
         self.encode, self.most = encode, most
-        self.first: dict[str, bytes] = {}  # parts that begin a text
         self.later: dict[str, bytes] = {}  # parts after a space, kept without it
+        self.whole: dict[str, bytes] = {}  # first parts, and all parts of texts with other white space beside a space
+
+    def _learn(self, cache: dict[str, bytes], parts: set[str], space: str = "") -> None:
+        new = list(parts.difference(cache))
+        if new:
+            cache.update(zip(new, self.encode([space + part for part in new] if space else new)))
 
     def encode_texts(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as bytes; nothing for null and empty texts."""
-        parts = cut_texts(texts)
-        heads = [part.pop(0) for part in parts]
-        for cache, new, space in ((self.first, set(heads), ""), (self.later, set().union(*parts), " ")):
+        for cache in (self.later, self.whole):
             if len(cache) > self.most:
                 cache.clear()
-            missing = [part for part in new if part not in cache]
-            if missing:
-                cache.update(zip(missing, self.encode([space + part if part or space else "" for part in missing])))
-        later = self.later.__getitem__
-        return [self.first[head] + b"".join(map(later, part)) for head, part in zip(heads, parts)]
+        parts = [(text or "").split(" ") for text in texts]
+        heads = [part.pop(0) for part in parts]
+        # In most texts each space stands between visible characters. Others have a part that is empty or has
+        # white space at an edge; such parts are never learned as later ones.
+        new = set().union(*parts).difference(self.later)
+        loose = {part for part in new.union(heads) if not part or part[0].isspace() or part[-1].isspace()}
+        odd = [place for place, part in enumerate(parts) if loose and (heads[place] in loose or not loose.isdisjoint(part))]
+        self._learn(self.later, new - loose, " ")
+        cut = {place: _CUT.split(texts[place] or "") for place in odd}
+        cut = {place: part[:1] + [" " + each for each in part[1:]] for place, part in cut.items()}
+        self._learn(self.whole, set(heads).difference(loose).union(*cut.values()))
+        later, whole = self.later.__getitem__, self.whole.__getitem__
+        return [b"".join(map(whole, cut[place])) if place in cut else whole(head) + b"".join(map(later, part))
+                for place, (head, part) in enumerate(zip(heads, parts))]
 
 
 def encode_joined(parts: list[str], encode: Callable[[list[str]], list[np.ndarray]], begins_with_space: np.ndarray) -> list[bytes]:
