@@ -26,9 +26,9 @@ from tracklake.llm.side_table import Range, listed_rows, without_listed, write_s
 from tracklake.llm.words import gram_codes, mix, room, split_words
 from tracklake.session import materialize
 
-SENT = 500_000  # shingles that a task packs at a time
-ENTRIES = 1_000_000  # shingles in a hash range
-FAMILY = 20_000
+SENT = 250_000  # shingles that a task packs at a time
+ENTRIES = 400_000  # shingles in a hash range
+FAMILY = 10_000
 _MANY = np.int64(-(2**63))
 
 
