@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tracklake.llm.neighbours import nearest_neighbours
+from tracklake.llm.neighbours import CentroidGraph, _unit, nearest_neighbours, probe_bounds
 from tracklake.llm.url_rules import judge_urls
 
 
@@ -45,3 +45,18 @@ def test_neighbours_recall_with_many_lists(spark):
     for row in found:
         hits += row.score >= np.sort(unit @ unit[row.query_id])[-6] - 1e-12
     assert len(found) == 5 * 120 and hits >= 0.9 * len(found)
+
+
+def test_clustered_vectors_are_found_in_few_lists(spark):
+    random = np.random.default_rng(6)
+    rows = (random.normal(size=(60, 32))[random.integers(0, 60, 8000)] + 0.25 * random.normal(size=(8000, 32))).astype(np.float32).astype(float)
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, F.col("vec_id") % 50 == 0, list_size=50).collect()
+    unit, hits = rows / np.linalg.norm(rows, axis=1, keepdims=True), 0
+    for row in found:
+        hits += row.score >= np.sort(unit @ unit[row.query_id])[-6] - 1e-12
+    assert len(found) == 5 * 160 and hits >= 0.9 * len(found)
+    graph = CentroidGraph.fit(_unit(rows), 50)
+    most, ratio = probe_bounds(table.selectExpr("embedding vector"), _unit(rows[::50]), graph, 5, 4, 0.05, 0.96)
+    read = len(graph.probed(_unit(rows[::50]), int(most), ratio)[0])
+    assert read < 0.2 * 160 * len(graph.centroids)

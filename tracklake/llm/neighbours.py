@@ -2,11 +2,12 @@
 
 Vectors are stored in the lists of their nearest centroids: the nearest one, and
 for vectors near a boundary also others that are almost as near. Clusters are
-split until all hold about as many vectors. To place a vector, the centroids are
-searched over an in-memory graph that links each to its closest ones. A query ranks
-all centroids and reads the nearest lists. How many it takes depends on the table's
-size and shape, so it is measured: a sample of queries is compared with every vector,
-and the lists that hold their true neighbours set the bounds for all queries.
+split until all hold about as many vectors. Centroids are searched over an in-memory
+graph that links each to its closest ones, to place a vector as well as to choose the
+lists that a query reads: the nearest ones, up to a ratio of the nearest's distance. How
+many it takes depends on the table's size and shape, so it is measured: a sample of
+queries is compared with every vector, and the lists that hold their true neighbours
+set the bounds for all queries.
 
 Equal vectors are indexed once, with the few smallest ids that a result can hold,
 so one very common vector neither fills a list nor a task.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tracklake.session import materialize
 
+LEAST_LISTS = 8
 _DEGREE = 24
 _CLOSE = 1e-6  # distances below this are rounding
 
@@ -97,18 +99,13 @@ class CentroidGraph:
             open_ &= np.isfinite(scores)
         return beam[:, :count], 1 - scores[:, :count]
 
-    def rank(self, rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """As ``search``, but compares each row with every centroid, so that none is missed."""
-        far = 1 - rows @ self.centroids.T
-        count = min(count, far.shape[1])
-        near = np.argpartition(far, count - 1, axis=1)[:, :count]
-        near = np.take_along_axis(near, np.take_along_axis(far, near, 1).argsort(axis=1), 1)
-        return near, np.take_along_axis(far, near, 1)
-
     def probed(self, rows: np.ndarray, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (row, list) for the lists that queries read: up to ``most``, with distances within ``1 + ratio`` of the nearest's."""
-        near, far = self.rank(rows, most)
-        row, place = np.nonzero(far <= np.maximum(far[:, :1], _CLOSE) * (1 + ratio) + _CLOSE)
+        """Pairs (row, list) for the lists that queries read: up to ``most``, with distances within ``1 + ratio`` of the nearest's.
+
+        The few nearest ones are always read, so that small lists don't leave a query short of neighbours.
+        """
+        near, far = self.search(rows, max(most, LEAST_LISTS))
+        row, place = np.nonzero((far <= np.maximum(far[:, :1], _CLOSE) * (1 + ratio) + _CLOSE) | (np.arange(far.shape[1]) < LEAST_LISTS))
         return row, near[row, place]
 
     def lists(self, rows: np.ndarray, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
@@ -158,8 +155,8 @@ def probe_bounds(distinct: DataFrame, queries: np.ndarray, graph: CentroidGraph,
 
 
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, list_size: int | None = None, sample_size: int = 65_536,
-                       copies: int = 4, boundary: float = 0.05, probes: int = 192, probe_ratio: float = 1.0,
-                       recall: float = 0.95, trial_queries: int = 256, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+                       copies: int = 4, boundary: float = 0.05,
+                       recall: float = 0.96, trial_queries: int = 256, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` nearest other vectors of each query: ``query_id, rank, vec_id, score``.
 
     ``is_query`` is a condition on the columns of ``vectors``. Scores are cosines in double
@@ -168,8 +165,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, list_size: int
     Centroids are fitted on at most ``sample_size`` vectors; every vector is
     indexed, in up to ``copies`` lists. Lists hold about ``list_size`` vectors, by
     default more in larger tables, so that a query is sent to fewer of them. A query
-    reads at least the ``probes`` nearest lists within ``probe_ratio``, and as many more as
-    ``trial_queries`` of the queries need to find ``recall`` of their neighbours.
+    reads as many of the nearest lists as ``trial_queries`` of the queries need to find
+    ``recall`` of their neighbours: few where vectors lie in clusters, most where they don't.
     Rows that repeat an id count once.
     """
     clean = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
@@ -202,12 +199,11 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, list_size: int
 
     postings = distinct.mapInArrow(assign("lists", copies, boundary, 8192), "list long, vector array<float>, ids array<long>")
     asking = rows.where("asks").groupBy("vector").agg(F.min("id").alias("query"))
-    trial = asking.orderBy(F.xxhash64("vector")).limit(trial_queries).select("vector").toArrow()
+    trial, probes, ratio = asking.orderBy(F.xxhash64("vector")).limit(trial_queries).select("vector").toArrow(), 1, 0.0
     if trial.num_rows:
-        most, ratio = probe_bounds(distinct, _unit(_matrix(trial.column(0))), graph, k, copies, boundary, recall)
-        probes, probe_ratio = max(probes, int(most)), max(probe_ratio, ratio)
+        probes, ratio = probe_bounds(distinct, _unit(_matrix(trial.column(0))), graph, k, copies, boundary, recall)
     # Few queries at a time, as each is repeated for every list it reads.
-    asked = asking.mapInArrow(assign("probed", probes, probe_ratio, max(1, min(256, 65_536 // probes))), "list long, vector array<float>, query long")
+    asked = asking.mapInArrow(assign("probed", int(probes), ratio, max(1, min(256, 65_536 // int(probes)))), "list long, vector array<float>, query long")
     # Lists are read in blocks of bounded size; the sizes' table has a row for each list.
     blocks = F.ceil(F.col("n") / (8 * list_size)).cast("long")
     postings = materialize(postings, "posting-lists")
