@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tracklake.llm import near_duplicates
+from tracklake.llm import language_scores, near_duplicates
 from tracklake.llm.benchmark_overlap import find_benchmark_overlap
 from tracklake.llm.byte_pairs import SPLIT_PATTERN, byte_pairs, encode_documents, encoding_digests
 from tracklake.llm.elias_fano import EliasFano
@@ -138,20 +138,29 @@ def test_indexes_find_their_keys_and_no_others():
     keys.sort()
     coded = EliasFano.encode(keys[::2], 2**40)
     assert (coded.find(keys) == np.where(np.arange(5000) % 2, -1, np.arange(5000) // 2)).all()
+    assert (coded.take(np.arange(2500)) == keys[::2]).all()
 
 
-def test_word_scores(spark, texts):
+@pytest.mark.parametrize("shard_tokens", [language_scores.SHARD_TOKENS, 1500])
+def test_word_scores(spark, texts, shard_tokens, monkeypatch):
+    monkeypatch.setattr(language_scores, "SHARD_TOKENS", shard_tokens)
     lists = [_lower(text).encode().split() + [None] for text in texts]
-    counts = Counter(word for words in lists for word in words)
-    pairs, total = Counter(pair for words in lists for pair in zip([None] + words, words)), sum(counts.values())
-    docs = _docs(spark, texts)
-    for row in score_texts(docs, fit_word_model(docs)).collect():
+    learned = [words for i, words in enumerate(lists) if i % 3]
+    counts, total = Counter(word for words in learned for word in words), sum(map(len, learned))
+    pairs = Counter(pair for words in learned for pair in zip([None] + words, words))
+    triples = Counter(triple for words in learned for triple in zip([None] + words, words, words[1:]))
+    docs, by_longer = _docs(spark, texts), 0
+    for row in score_texts(docs, fit_word_model(docs.where("doc_id % 3 != 0"))).collect():
         words = lists[row.doc_id]
         alone = [(counts[word] + 0.5) / (total + 0.5 * (len(counts) + 1)) for word in words]
-        after = [pairs[before, word] / (counts[before] + 50) + 50 / (counts[before] + 50) * p for before, word, p in zip([None] + words, words, alone)]
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), len(words), total)
+        after = [(pairs[before, word] + 50 * p) / (counts[before] + 50) for before, word, p in zip([None] + words, words, alone)]
+        context = list(zip([None] + words, words))
+        longer = after[:1] + [(triples[*pair, word] + 20 * p) / (pairs[pair] + 20) for pair, word, p in zip(context, words[1:], after[1:])]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(counts[word] > 0 for word in words), total)
         assert row.base_score == pytest.approx(np.log10(alone).sum())
-        assert abs(row.score - np.log10(after).sum()) <= 0.021 * len(words)
+        assert abs(row.score - np.log10(longer).sum()) <= 0.041 * len(words)
+        by_longer += row.doc_id % 3 == 0 and row.score > np.log10(after).sum() + 0.041 * len(words)
+    assert by_longer > 10  # held-out texts that contexts of two words make likelier
 
 
 def test_languages_of_held_out_texts(spark):

@@ -11,11 +11,12 @@ import numpy as np
 
 
 class EliasFano:
-    """Coded distinct ascending values below 2**63; ``find`` gives places in the sequence."""
+    """Coded distinct ascending values below 2**63; ``find`` gives places in the sequence, ``take`` values."""
 
     def __init__(self, size: int, low_bits: int, low: np.ndarray, high: np.ndarray):
         self.size, self.low_bits, self.low, self.high = size, low_bits, low, high
-        self.zeros = np.concatenate([[0], np.cumsum(64 - np.bitwise_count(high).astype(np.int64))])
+        ones = np.bitwise_count(high).astype(np.int64)
+        self.ones, self.zeros = np.append(0, np.cumsum(ones)), np.append(0, np.cumsum(64 - ones))
 
     @classmethod
     def encode(cls, values: np.ndarray, universe: int) -> "EliasFano":
@@ -43,16 +44,25 @@ class EliasFano:
         after = np.where(shift > 0, self.low[word + 1] << (np.uint64(64) - np.maximum(shift, np.uint64(1))), np.uint64(0))
         return (self.low[word] >> shift | after) & np.uint64((1 << self.low_bits) - 1)
 
-    def _before(self, groups: np.ndarray) -> np.ndarray:
-        """How many values have a smaller high part than each group's: the ones before the group-th zero."""
-        word = np.searchsorted(self.zeros, groups, "left") - 1
-        word = np.maximum(word, 0)
-        left, bits, at = groups - self.zeros[word], ~self.high[word], np.zeros(len(groups), np.int64)
+    def _spots(self, number: np.ndarray, ones: bool) -> np.ndarray:
+        """Where the high bits have their ``number``-th one or zero, counted from 1."""
+        word = np.maximum(np.searchsorted(self.ones if ones else self.zeros, number, "left") - 1, 0)
+        left = number - (self.ones if ones else self.zeros)[word]
+        bits, at = self.high[word] if ones else ~self.high[word], np.zeros(len(number), np.int64)
         for width in (32, 16, 8, 4, 2, 1):
             count = np.bitwise_count(bits >> at.astype(np.uint64) & np.uint64((1 << width) - 1)).astype(np.int64)
             further = count < left
             left, at = left - np.where(further, count, 0), at + np.where(further, width, 0)
-        return np.where(groups > 0, word * 64 + at - (groups - 1), 0)
+        return word * 64 + at
+
+    def _before(self, groups: np.ndarray) -> np.ndarray:
+        """How many values have a smaller high part than each group's: the ones before the group-th zero."""
+        return np.where(groups > 0, self._spots(groups, False) - (groups - 1), 0)
+
+    def take(self, places: np.ndarray) -> np.ndarray:
+        """The values at these places."""
+        high = self._spots(places + 1, True) - places
+        return high << self.low_bits | self._lows(places).astype(np.int64)
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The place of each value, -1 where the sequence doesn't have it."""
