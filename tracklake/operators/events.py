@@ -97,7 +97,7 @@ def top_artists(events: DataFrame, as_of: dt.datetime | str | None, days: int |
 def top_artists_named(events: DataFrame, artists: DataFrame, as_of: dt.datetime | str,
                       days: int = 30, limit: int = 10) -> DataFrame:
     """``top_artists`` with each artist's catalog name, popularity and followers."""
-    top = top_artists(events, as_of, days, limit)
+    top = materialize(top_artists(events, as_of, days, limit), "top-artists")
     # The top rows cut the artists table down before the outer join.
     wanted = artists.join(_broadcast_top(top.select(F.col("artist_id").alias("id")), limit), "id", "left_semi")
     named = wanted.select(F.col("id").alias("artist_id"), "name",
@@ -121,7 +121,7 @@ def top_k_per_group(counts: DataFrame, group: str, item: str, count: str, k: int
 
 def _energy_cells(events: DataFrame) -> DataFrame:
     """Event counts per (playlist, artist, energy): the one pass over the log that
-    quantiles, means and artist frequencies are all derived from."""
+    quantiles, means and artist frequencies are all derived from, once written."""
     return (events.select("playlist_id", "artist_id", F.col("energy").cast("double").alias("energy"))
             .groupBy("playlist_id", "artist_id", "energy").agg(F.count(F.lit(1)).alias("n")))
 
@@ -158,7 +158,7 @@ def playlist_energy_distribution(events: DataFrame, min_tracks: int = 5, k: int
         top = rank_rows(stats.where(F.col("total_tracks") >= min_tracks), order, "rank", limit)
         return top.select("rank", "playlist_id", "total_tracks", "energy_quartiles", "avg_energy",
                           F.transform("_top", lambda s: s["item"]).alias("top_artists_by_frequency"))
-    cells = _energy_cells(adds)
+    cells = materialize(_energy_cells(adds), "energy-cells")
     stats = _cell_stats(cells).where(F.col("total_tracks") >= min_tracks)
     top = rank_rows(stats, order, "rank", limit)
     # Restrict the artist counts to the top playlists before ranking artists.
@@ -171,7 +171,7 @@ def playlist_energy_distribution(events: DataFrame, min_tracks: int = 5, k: int
 
 def playlist_energy_profile(events: DataFrame, k: int = 5) -> DataFrame:
     """Energy quartiles and the ``k`` most frequent artists of every playlist, over all events."""
-    cells = _energy_cells(events)
+    cells = materialize(_energy_cells(events), "energy-cells")
     stats = _cell_stats(cells).select("playlist_id", "energy_quartiles")
     freq = top_k_per_group(_artist_counts(cells), "playlist_id", "artist_id", "n", k, "top_artists")
     return stats.join(freq, "playlist_id", "left").select("playlist_id", "energy_quartiles", "top_artists")

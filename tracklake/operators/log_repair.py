@@ -1,8 +1,8 @@
-"""Where the event log and the catalog disagree: memberships to report, unknown energies to fill in."""
+"""What the event log says of playlists over time, and where it and the catalog disagree."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake import schemas
@@ -32,3 +32,15 @@ def repair_event_energy(events: DataFrame, features: DataFrame) -> DataFrame:
     known = features.where("energy is not null").select("track_id", F.col("energy").cast("float").alias("known_energy"))
     repaired = F.when(F.col("energy") == 0, F.coalesce("known_energy", "energy")).otherwise(F.col("energy"))
     return events.join(known, "track_id", "left").withColumn("energy", repaired).select(*schemas.EVENT_COLUMNS)
+
+
+def playlist_membership_history(events: DataFrame) -> DataFrame:
+    """One row per stay of a track in a playlist: when it joined and, unless it is still there, when it left.
+
+    An add while the track is in, or a remove while it isn't, changes nothing; of both at one instant the add counts.
+    """
+    instants = events.groupBy("playlist_id", "track_id", "added_at").agg(F.max(F.col("action") == "add").alias("inside"))
+    line = Window.partitionBy("playlist_id", "track_id").orderBy("added_at")
+    turns = instants.withColumn("before", F.lag("inside", 1, False).over(line)).where("inside != before")
+    stays = turns.withColumn("removed_at", F.lead("added_at").over(line)).where("inside")
+    return stays.select("playlist_id", "track_id", "added_at", "removed_at")

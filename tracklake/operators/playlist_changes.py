@@ -48,18 +48,29 @@ def as_events(changes: DataFrame, cat: Catalog) -> DataFrame:
     return known.join(tracks, "track_id").select(*schemas.EVENT_COLUMNS)
 
 
+def _touched_tracks(rows: dict[str, DataFrame], cat: Catalog) -> DataFrame:
+    """Tracks that changed themselves, by their features or by their album."""
+    return (rows["tracks"].select(F.col("id").alias("track_id")).union(rows["audio_features"].select("track_id"))
+            .union(cat.tracks.join(rows["albums"].select(F.col("id").alias("album_id")), "album_id", "left_semi").select("id")).distinct())
+
+
 def touched_playlists(rows: dict[str, DataFrame], cat: Catalog) -> DataFrame:
     """Ids of the playlists whose response documents could differ after an ingest.
 
-    ``rows`` are the rows that the ingest added or changed, by table. Changed albums are
+    ``rows`` are the rows that the ingest added or changed, by table; only their keys are read. Changed albums are
     traced to their tracks, and changed tracks and features to the playlists that hold them.
     """
-    tracks = (rows["tracks"].select(F.col("id").alias("track_id")).union(rows["audio_features"].select("track_id"))
-              .union(cat.tracks.join(rows["albums"].select(F.col("id").alias("album_id")), "album_id", "left_semi").select("id")).distinct())
-    holding = cat.playlist_tracks.join(tracks, "track_id", "left_semi").select("playlist_id")
+    holding = cat.playlist_tracks.join(_touched_tracks(rows, cat), "track_id", "left_semi").select("playlist_id")
     return rows["playlists"].select(F.col("id").alias("playlist_id")).union(rows["playlist_tracks"].select("playlist_id")).union(holding).distinct()
 
 
+def touched_artists(rows: dict[str, DataFrame], cat: Catalog) -> DataFrame:
+    """Ids of the artists whose summary documents could differ after an ingest, newly listed tracks included."""
+    tracks = _touched_tracks(rows, cat).union(rows["playlist_tracks"].select("track_id")).distinct()
+    credited = cat.track_artists.join(tracks, "track_id", "left_semi").select("artist_id")
+    return rows["artists"].select(F.col("id").alias("artist_id")).union(rows["track_artists"].select("artist_id")).union(credited).distinct()
+
+
 def changed_responses(before: Catalog, after: Catalog, playlist_ids: DataFrame, energy_min: float) -> DataFrame:
     """The new response documents of those playlists whose document is new or differs in any value.
 

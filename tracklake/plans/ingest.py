@@ -242,7 +242,7 @@ def _applied_files(spark: SparkSession, store: str) -> DataFrame | None:
     return applied.join(done, "version", "left_semi").select("file_path").distinct()
 
 
-def _stored(spark: SparkSession, store: str) -> dict[str, snapshot.StoredTable] | None:
+def stored_version(spark: SparkSession, store: str) -> dict[str, snapshot.StoredTable] | None:
     """Where the newest version's tables are; None for a store without one."""
     try:
         return snapshot.stored_tables(spark, store)
@@ -269,6 +269,16 @@ REPORTS = {
 }
 
 
+def read_report(spark: SparkSession, store: str, version: str, name: str) -> DataFrame:
+    """One of the ``REPORTS`` that an ingest kept beside its version."""
+    return spark.read.schema(REPORTS[name]).parquet(f"{store}/{version}/{name}")
+
+
+def files_of(spark: SparkSession, store: str, version: str) -> DataFrame:
+    """The ``file_path`` of every landed file that an ingest applied for ``version``."""
+    return spark.read.schema(APPLIED).parquet(f"{store}/_applied").where(F.col("version") == version).select("file_path").distinct()
+
+
 def ingest(spark: SparkSession, start: Catalog, playlist_files: DataFrame, feature_files: DataFrame,
            store: str, run_ts: dt.datetime = INGEST_RUN_TS, on_error: str = "fail") -> IngestResult:
     """Apply landed files to the newest version in ``store`` (or ``start``) and publish.
@@ -284,7 +294,7 @@ def ingest(spark: SparkSession, start: Catalog, playlist_files: DataFrame, featu
     if applied is not None:
         playlist_files = playlist_files.join(applied, "file_path", "left_anti")
         feature_files = feature_files.join(applied, "file_path", "left_anti")
-    files, stored = playlist_files.select("file_path").unionByName(feature_files.select("file_path")), _stored(spark, store)
+    files, stored = playlist_files.select("file_path").unionByName(feature_files.select("file_path")), stored_version(spark, store)
     base = start if stored is None else snapshot.read_version(spark, store)
     if files.isEmpty():
         return IngestResult(None, base, *[spark.createDataFrame([], schema) for schema in REPORTS.values()])
@@ -306,7 +316,7 @@ def ingest(spark: SparkSession, start: Catalog, playlist_files: DataFrame, featu
     finally:
         remove_work_dir(spark, work)
     return IngestResult(version, snapshot.read_version(spark, store, version),
-                        *[spark.read.schema(schema).parquet(f"{store}/{version}/{name}") for name, schema in REPORTS.items()])
+                        *[read_report(spark, store, version, name) for name in REPORTS])
 
 
 # -- jobs over a folder of tables ------------------------------------------------

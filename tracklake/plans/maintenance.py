@@ -32,6 +32,11 @@ def reconcile_playlist_tracks(spark: SparkSession, root: str) -> DataFrame:
     return log_repair.reconcile_playlist_tracks(read_events(spark, root), read_catalog(spark, root).playlist_tracks)
 
 
+def playlist_membership_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each track joined and left each playlist, from the event log."""
+    return log_repair.playlist_membership_history(read_events(spark, root))
+
+
 def _current(spark: SparkSession, root: str, store: str | None) -> tuple[Catalog, dict[str, snapshot.StoredTable]]:
     """The catalog to change and where it is: the store's newest version, or the tables in ``root``."""
     if store is None:

@@ -6,6 +6,9 @@ each file covers a narrow key range and Parquet min/max statistics let scans
 skip row groups; a hot month is split across many files by the range sampler
 instead of landing in one task. Appends never rewrite existing files, and
 repeated rows are kept: the log has no event key.
+
+Jobs that may be repeated write numbered batches instead, under ``batch_id=N/month=yyyyMM``:
+writing a number again replaces that batch.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracklake import schemas
 from tracklake.functions.time import month_key, utc_date
@@ -25,12 +29,28 @@ def with_month(events: DataFrame) -> DataFrame:
     return events.withColumn("month", month_key(utc_date(F.col("added_at"))))
 
 
-def append_events(events: DataFrame, store: str) -> None:
-    """Append events to the store, partitioned by month and sorted within it."""
+def _write(events: DataFrame, mode: str, path: str) -> None:
+    """Write events by month, sorted within it."""
     stored = with_month(events.select(*schemas.EVENT_COLUMNS))
     (stored.repartitionByRange("month", *SORT_KEY)
      .sortWithinPartitions("month", *SORT_KEY)
-     .write.mode("append").partitionBy("month").parquet(store))
+     .write.mode(mode).partitionBy("month").parquet(path))
+
+
+def append_events(events: DataFrame, store: str) -> None:
+    """Append events to the store."""
+    _write(events, "append", store)
+
+
+def write_batch(events: DataFrame, store: str, batch_id: int) -> None:
+    """Write one numbered batch to a store of batches, in place of an earlier attempt."""
+    _write(events, "overwrite", f"{store}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, store: str) -> DataFrame:
+    """Every event in a store of batches, with its ``month``."""
+    schema = T.StructType([*schemas.STORED_EVENTS.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(store).select(*schemas.EVENT_COLUMNS, "month")
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:

@@ -10,33 +10,20 @@ continues where it stopped. Readers see one table partitioned by month.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from tracklake import schemas
 from tracklake.sources import event_store
 
-STREAM_STORE = T.StructType(schemas.STORED_EVENTS.fields + [T.StructField("batch_id", T.LongType())])
-
-
-def _write_batch(store: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        stored = event_store.with_month(batch.select(*schemas.EVENT_COLUMNS))
-        (stored.repartitionByRange("month", *event_store.SORT_KEY)
-         .sortWithinPartitions("month", *event_store.SORT_KEY)
-         .write.mode("overwrite").partitionBy("month").parquet(f"{store}/batch_id={batch_id}"))
-    return write
-
-
 def start_event_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
                        max_files_per_trigger: int = 1, available_now: bool = True):
     """Start the query that lands event files from ``source`` in the store."""
     stream = (spark.readStream.schema(schemas.TRACK_EVENTS)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
-    writer = stream.writeStream.foreachBatch(_write_batch(store)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: event_store.write_batch(batch, store, batch_id)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_stream_store(spark: SparkSession, store: str) -> DataFrame:
     """Every landed event with its ``month``."""
-    return spark.read.schema(STREAM_STORE).parquet(store).select(*schemas.EVENT_COLUMNS, "month")
+    return event_store.read_batches(spark, store)
