@@ -23,16 +23,16 @@ STATE_COLUMNS = ("date", "artist_id", "tracks_sketch", "unique_tracks_estimate",
                  "popularity_sum", "energy_sum")
 
 
-def artist_daily_states(events: DataFrame) -> DataFrame:
-    """States per (date, artist_id) over add events; zero energy is included."""
+def artist_daily_states(events: DataFrame, *parts: str) -> DataFrame:
+    """States per (date, artist_id) over add events, zero energy included; ``parts`` are columns whose values get states of their own."""
     adds = additions(events).withColumn("date", utc_date(F.col("added_at")))
-    return (adds.groupBy("date", "artist_id").agg(
+    return (adds.groupBy(*parts, "date", "artist_id").agg(
         F.hll_sketch_agg("track_id", SKETCH_LG_K).alias("tracks_sketch"),
         F.count(F.lit(1)).alias("total_additions"),
         F.sum(F.col("popularity").cast("bigint")).alias("popularity_sum"),
         F.sum(F.col("energy").cast("double")).alias("energy_sum"))
         .withColumn("unique_tracks_estimate", F.hll_sketch_estimate("tracks_sketch"))
-        .select(*STATE_COLUMNS))
+        .select(*parts, *STATE_COLUMNS))
 
 
 def merge_states(states: DataFrame) -> DataFrame:
