@@ -13,10 +13,15 @@ import numpy as np
 class EliasFano:
     """Coded distinct ascending values below 2**63; ``find`` gives places in the sequence, ``take`` values."""
 
-    def __init__(self, size: int, low_bits: int, low: np.ndarray, high: np.ndarray):
-        self.size, self.low_bits, self.low, self.high = size, low_bits, low, high
-        ones = np.bitwise_count(high).astype(np.int64)
-        self.ones, self.zeros = np.append(0, np.cumsum(ones)), np.append(0, np.cumsum(64 - ones))
+    def __init__(self, size: int, low_bits: int, low: np.ndarray, high: np.ndarray, ones: np.ndarray | None = None, zeros: np.ndarray | None = None):
+        self.size, self.low_bits, self.low, self.high, self.ones, self.zeros = size, low_bits, low, high, ones, zeros
+        if ones is None:  # how many ones and zeros come before each word of the high bits
+            count = np.bitwise_count(high).astype(np.int64)
+            self.ones, self.zeros = np.append(0, np.cumsum(count)), np.append(0, np.cumsum(64 - count))
+
+    def arrays(self) -> dict[str, np.ndarray]:
+        """What a file has to keep besides ``size`` and ``low_bits``, so that nothing is computed when it is mapped."""
+        return {"low": self.low, "high": self.high, "ones": self.ones, "zeros": self.zeros}
 
     @classmethod
     def encode(cls, values: np.ndarray, universe: int) -> "EliasFano":

@@ -26,7 +26,8 @@ from tracklake.llm.words import Words, mix, split_words
 from tracklake.session import materialize, new_work_dir
 
 END = np.uint64(0)
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 1_000_000
+SENT_TOKENS = 2_000_000  # tokens that a task packs at a time
 STEPS = 25  # a byte holds log10 probabilities down to -10.2 in steps of 1/25
 
 
@@ -49,7 +50,7 @@ class Shard:
     def __init__(self, path: str):
         file = ArrayFile(path)
         self.pairs, self.begins, self.successors = (
-            EliasFano(*file.about[name], file.array(f"{name}_low"), file.array(f"{name}_high")) for name in ("pairs", "begins", "successors"))
+            EliasFano(*file.about[name], *(file.array(f"{name}_{part}") for part in ("low", "high", "ones", "zeros"))) for name in ("pairs", "begins", "successors"))
         self.codes, self.rests, self.successor_codes = file.array("codes"), file.array("rests"), file.array("successor_codes")
 
     @staticmethod
@@ -66,7 +67,7 @@ class Shard:
         arrays, about = {"codes": codes, "rests": rests, "successor_codes": successor_codes}, {}
         for name, (values, universe) in levels.items():
             coded = EliasFano.encode(values, universe)
-            arrays |= {f"{name}_low": coded.low, f"{name}_high": coded.high}
+            arrays |= {f"{name}_{part}": values for part, values in coded.arrays().items()}
             about[name] = [coded.size, coded.low_bits]
         finish_file(open_output(uri), 0, arrays, **about)
 
@@ -221,7 +222,7 @@ def fit_word_model(docs: DataFrame, weight: float = 50.0, pair_weight: float = 2
                 longer = context >= 0
                 kept.append((pairs, context[longer], places[longer]))
                 waiting += len(pairs)
-                if waiting >= SHARD_TOKENS // 2:
+                if waiting >= SENT_TOKENS:
                     yield from flush()
                     kept, waiting = [], 0
         if kept:
