@@ -29,6 +29,7 @@ from tracklake.session import materialize
 SENT = 250_000  # shingles that a task packs at a time
 ENTRIES = 400_000  # shingles in a hash range
 FAMILY = 10_000
+READ = 1_000_000  # entries of inverted lists that are read at once
 _MANY = np.int64(-(2**63))
 
 
@@ -234,8 +235,13 @@ def linked_within(ids: np.ndarray, codes: np.ndarray, edges: np.ndarray, percent
                 owners, listed = owners[kept], left
             own = lists[edges[at]:edges[at + 1]]
             low, times = begins[own], begins[own + 1] - begins[own]
-            place = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
-            common = np.bincount(owners[place], minlength=len(sizes))
+            common, entries = np.zeros(len(sizes), np.int64), np.cumsum(times)
+            # A few lists at a time: a long text's shingles, each in thousands of copies, have many entries together.
+            cuts = [0, *(np.flatnonzero(np.diff(entries // READ)) + 1).tolist(), len(own)]
+            for first, last in zip(cuts, cuts[1:]):
+                some = times[first:last]
+                place = np.arange(some.sum()) + np.repeat(low[first:last] - np.cumsum(some) + some, some)
+                common += np.bincount(owners[place], minlength=len(sizes))
             found = np.flatnonzero(waiting & (100 * common >= percent * (sizes[at] + sizes - common)))
             waiting[found] = False
             queue += found.tolist()
