@@ -11,6 +11,7 @@ log-probability in one byte. Tasks map the files instead of loading them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -28,6 +29,7 @@ from tracklake.session import materialize, new_work_dir
 END = np.uint64(0)
 SHARD_TOKENS = 1_000_000
 SENT_TOKENS = 2_000_000  # tokens that a task packs at a time
+LOOKED_UP = 500_000
 STEPS = 25  # a byte holds log10 probabilities down to -10.2 in steps of 1/25
 
 
@@ -36,6 +38,22 @@ def _tokens(words: Words) -> np.ndarray:
     return np.insert(words.codes, words.bounds[1:], END)
 
 
+def _gathered(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Consecutive rows with about ``LOOKED_UP`` tokens: the first and last row, each row's number of tokens, and all tokens.
+
+    Each lookup goes through all shards that hold one of its pairs, so many tokens share one.
+    """
+    kept, waiting, first, last = [], 0, 0, 0
+    for words in split_words(texts):
+        kept.append((np.diff(words.bounds) + 1, _tokens(words)))
+        waiting, last = waiting + len(kept[-1][1]), words.last
+        if waiting >= LOOKED_UP:
+            yield first, last, *(np.concatenate(part) for part in zip(*kept))
+            kept, waiting, first = [], 0, last
+    if kept:
+        yield first, last, *(np.concatenate(part) for part in zip(*kept))
+
+
 def _byte(share: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(-STEPS * np.log10(share)), 0, 255).astype(np.uint8)
 
@@ -253,11 +271,9 @@ def score_texts(docs: DataFrame, model: WordModel, id_column: str = "doc_id", te
         for batch in batches:
             n_tokens, n_known = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
             base, full = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
-            for words in split_words(batch.column(1)):
-                rows = slice(words.first, words.last)
-                counts, alone, after = model.log_probabilities(_tokens(words))
-                sizes = np.diff(words.bounds) + 1
-                starts = np.cumsum(sizes) - sizes
+            for first, last, sizes, tokens in _gathered(batch.column(1)):
+                rows, starts = slice(first, last), np.cumsum(sizes) - sizes
+                counts, alone, after = model.log_probabilities(tokens)
                 n_tokens[rows], n_known[rows] = sizes, np.add.reduceat((counts > 0).astype(np.int64), starts)
                 base[rows], full[rows] = np.add.reduceat(alone, starts), np.add.reduceat(after, starts)
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (n_tokens, n_known, np.full(batch.num_rows, model.tokens), base, full))],
