@@ -307,12 +307,14 @@ def ingest(spark: SparkSession, start: Catalog, playlist_files: DataFrame, featu
         if on_error == "fail" and (refused := rejects.first()):
             raise IngestRejected(f"{refused.file_path}: {refused.table_name} {refused.record_key}: {', '.join(refused.reasons)}; nothing was published")
         reports = dict(zip(REPORTS, (rejects, submitted_counts(land_), changed_rows(merged))))
-        run_concurrently({name: (lambda name=name, df=df: df.write.parquet(f"{store}/{version}/{name}")) for name, df in reports.items()})
-        files.select(F.lit(version).alias("version"), "file_path").write.mode("append").parquet(f"{store}/_applied")
+        writes = {name: (lambda name=name, df=df: df.write.parquet(f"{store}/{version}/{name}")) for name, df in reports.items()}
         if stored is None:
-            snapshot.publish(spark, store, {name: merged.table(name) for name in schemas.CATALOG_TABLES}, version, snapshot.parts_for(base))
+            writes["tables"] = lambda: snapshot.write_tables(spark, store, version, {name: merged.table(name) for name in schemas.CATALOG_TABLES}, snapshot.parts_for(base))
         else:
-            snapshot.publish_rows(spark, store, stored, merged.rows, version)
+            writes["tables"] = lambda: snapshot.write_rows(spark, store, version, stored, merged.rows)
+        tables = run_concurrently(writes)["tables"]
+        files.select(F.lit(version).alias("version"), "file_path").write.mode("append").parquet(f"{store}/_applied")
+        snapshot.log_version(spark, store, version, tables)
     finally:
         remove_work_dir(spark, work)
     return IngestResult(version, snapshot.read_version(spark, store, version),

@@ -61,6 +61,9 @@ def _part(name: str, parts: int) -> Column:
 
 def _write_parts(spark: SparkSession, name: str, rows: DataFrame, parts: int, folder: str) -> dict[int | None, str]:
     """Write rows by part, each sorted by key; returns the path of each part that has rows."""
+    if parts == 1:
+        rows.select(*schemas.CATALOG[name].fieldNames()).sortWithinPartitions(*schemas.KEYS[name]).write.mode("errorifexists").parquet(folder)
+        return {0: folder}
     dealt = rows.select(*schemas.CATALOG[name].fieldNames(), _part(name, parts).alias("_part"))
     (dealt.repartition("_part").sortWithinPartitions("_part", *schemas.KEYS[name])
      .write.mode("errorifexists").partitionBy("_part").parquet(folder))
@@ -70,53 +73,55 @@ def _write_parts(spark: SparkSession, name: str, rows: DataFrame, parts: int, fo
     return {row._part: f"{folder}/_part={row._part}" for row in written.select("_part").distinct().collect()}
 
 
-def _log(spark: SparkSession, root: str, version: str, tables: dict[str, StoredTable]) -> None:
-    now = dt.datetime.now(dt.timezone.utc)
-    rows = [(version, now, name, path, part, table.parts)
-            for name, table in tables.items() for part, path in (table.paths or {None: None}).items()]
-    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{LOG}")
-
-
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame | StoredTable | str],
-            version: str | None = None, parts: dict[str, int] | None = None) -> str:
-    """Publish a complete catalog version; values are DataFrames to write, stored tables or paths of whole ones."""
-    missing = set(schemas.CATALOG_TABLES) - set(tables)
-    if missing:
-        raise ValueError(f"a version needs all catalog tables; missing {sorted(missing)}")
-    version, root = version or new_version_id(), root.rstrip("/")
+def write_tables(spark: SparkSession, root: str, version: str, tables: dict[str, DataFrame | StoredTable | str],
+                 parts: dict[str, int] | None = None) -> dict[str, StoredTable]:
+    """Write the tables that are DataFrames under a version folder; ``log_version`` then makes them visible."""
     stored = {name: StoredTable({None: table}) if isinstance(table, str) else table for name, table in tables.items()}
 
     def writer(name: str, number: int):
-        return lambda: StoredTable(_write_parts(spark, name, tables[name], number, f"{root}/{version}/{name}"), number)
+        return lambda: StoredTable(_write_parts(spark, name, tables[name], number, f"{root.rstrip('/')}/{version}/{name}"), number)
 
-    stored |= run_concurrently({name: writer(name, (parts or {}).get(name, 1)) for name, table in stored.items() if isinstance(table, DataFrame)})
-    _log(spark, root, version, stored)
-    return version
+    return stored | run_concurrently({name: writer(name, (parts or {}).get(name, 1)) for name, table in stored.items() if isinstance(table, DataFrame)})
 
 
-def publish_rows(spark: SparkSession, root: str, base: dict[str, StoredTable], rows: dict[str, DataFrame],
-                 version: str | None = None) -> str:
-    """Publish ``base`` with added and changed ``rows``: only parts that hold such a row are written anew.
+def write_rows(spark: SparkSession, root: str, version: str, base: dict[str, StoredTable], rows: dict[str, DataFrame]) -> dict[str, StoredTable]:
+    """As ``write_tables``, for ``base`` with added and changed ``rows``: only parts that hold such a row are written.
 
     Tables without any keep all their paths.
     """
-    version, root = version or new_version_id(), root.rstrip("/")
-
     def writer(name: str):
         def write() -> StoredTable:
             table, keys = base[name], list(schemas.KEYS[name])
-            if None in table.paths:  # not dealt into parts
-                touched = [] if rows[name].isEmpty() else [None]
+            if table.parts == 1:
+                touched = [] if rows[name].isEmpty() else list(table.paths)
             else:
                 touched = [row.part for row in rows[name].select(_part(name, table.parts).alias("part")).distinct().collect()]
-            if not touched:
+            if not touched and (table.parts > 1 or table.paths):
                 return table
             before = _read(spark, name, StoredTable({part: path for part, path in table.paths.items() if part in touched}))
-            written = _write_parts(spark, name, with_rows(before, rows[name], keys), table.parts, f"{root}/{version}/{name}")
+            written = _write_parts(spark, name, with_rows(before, rows[name], keys), table.parts, f"{root.rstrip('/')}/{version}/{name}")
             return StoredTable({part: path for part, path in table.paths.items() if part not in touched} | written, table.parts)
         return write
 
-    _log(spark, root, version, base | run_concurrently({name: writer(name) for name in rows}))
+    return base | run_concurrently({name: writer(name) for name in rows})
+
+
+def log_version(spark: SparkSession, root: str, version: str, tables: dict[str, StoredTable]) -> None:
+    """Append a complete version to the log, which makes it the newest one."""
+    missing = set(schemas.CATALOG_TABLES) - set(tables)
+    if missing:
+        raise ValueError(f"a version needs all catalog tables; missing {sorted(missing)}")
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(version, now, name, path, part, table.parts)
+            for name, table in tables.items() for part, path in (table.paths or {None: None}).items()]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{LOG}")
+
+
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame | StoredTable | str],
+            version: str | None = None, parts: dict[str, int] | None = None) -> str:
+    """Publish a complete catalog version; values are DataFrames to write, stored tables or paths of whole ones."""
+    version = version or new_version_id()
+    log_version(spark, root, version, write_tables(spark, root, version, tables, parts))
     return version
 
 
@@ -156,7 +161,7 @@ def read_version(spark: SparkSession, root: str, version: str | None = None) ->
 def read_rows(spark: SparkSession, root: str, name: str, ids: list[str], version: str | None = None) -> DataFrame:
     """The rows of one table whose first key column is among ``ids``, read from the parts that can hold them."""
     table, key = stored_tables(spark, root, version)[name], schemas.KEYS[name][0]
-    if None not in table.paths:
+    if table.parts > 1:
         wanted = spark.createDataFrame([(each,) for each in ids], f"{key} string").select(_part(name, table.parts).alias("part")).distinct()
         held = {row.part for row in wanted.collect()}
         table = StoredTable({part: path for part, path in table.paths.items() if part in held}, table.parts)
