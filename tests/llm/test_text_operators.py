@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tracklake.llm.benchmark_overlap import find_benchmark_overlap
 from tracklake.llm.byte_pairs import SPLIT_PATTERN, byte_pairs, encode_documents, encoding_digests
 from tracklake.llm.elias_fano import EliasFano
 from tracklake.llm.key_index import KeyIndex
-from tracklake.llm.language import UNDETERMINED, fit_languages, identify_languages
+from tracklake.llm.language import UNDETERMINED, fit_languages, gram_counts, identify_languages
 from tracklake.llm.language_scores import fit_word_model, score_texts
 from tracklake.llm.near_duplicates import near_duplicate_classes
 from tracklake.llm.personal_data import find_personal_data, redact_personal_data
@@ -176,6 +177,21 @@ def test_languages_of_held_out_texts(spark):
     assert all(got[i].lang_pred == UNDETERMINED and got[i].rejected for i in (900, 901, 902))
 
 
+def test_languages_are_learned_from_every_labelled_text(spark):
+    # Made-up texts. Language aa is mostly written in one alphabet, and in a few texts, whichever their ids, in another one.
+    chance = random.Random(6)
+    prose = lambda letters: " ".join("".join(chance.choices(letters, k=6)) for _ in range(12))
+    rows = [(i, prose("krstzvw"), "bb") for i in range(20)] + [(100 + i, prose("aeioulmn"), "aa") for i in range(3000)]
+    rare = [(5000 + i, prose("\u0434\u0436\u0437\u0438\u043b"), "aa") for i in range(8)]
+    docs = spark.createDataFrame(rows + rare, "doc_id long, text string, lang string")
+    model = fit_languages(docs)
+    grams = next(gram_counts(pa.array([text for _, text, _ in rare])))[1].any(axis=0) & ~next(gram_counts(pa.array([text for _, text, _ in rows[:256]])))[1].any(axis=0)
+    own = np.array([lang == "aa" for lang in model.languages])
+    assert (model.centroids[own].max(axis=0)[grams] > 0).all()
+    again = fit_languages(docs.repartition(5, "text"))
+    assert (again.centroids == model.centroids).all() and (again.limits == model.limits).all()
+
+
 def test_long_texts_in_no_learned_language_are_rejected(spark):
     # Invented words: each learned language uses its own letters, the foreign texts all letters of their script.
     chance = random.Random(4)

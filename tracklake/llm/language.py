@@ -1,10 +1,10 @@
 """Language identification by the nearest of several centroids per language.
 
 A text becomes a normalised TF-IDF vector over hashed three-byte letter grams.
-Training clusters a bounded sample of each language's vectors into a few
-centroids; a text gets the language of the centroid with the largest cosine, and
-is rejected when even that one is further away than for nearly all labelled texts
-of its length that were held back. Long texts lie much closer than short ones.
+Training clusters the vectors of all of a language's texts into a few centroids;
+a text gets the language of the centroid with the largest cosine, and is rejected
+when even that one is further away than for nearly all labelled texts of its length,
+each compared with the centroids of the other texts. Long texts lie much closer than short ones.
 """
 
 from __future__ import annotations
@@ -13,18 +13,21 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.llm.side_table import listed_rows, write_sorted
 from tracklake.llm.words import blocks, text_bytes
 from tracklake.session import materialize
 
 DIMENSIONS = 4096
 UNDETERMINED = "und"
 LENGTHS = 32
-DEALS, PER_DEAL = 8, 1000  # Spark applies per-group limits of up to 1000 before a shuffle
+STEPS = 10_000  # in which cosines from 0 to 1 are counted
+SCALE = 1 << 15  # vectors are stored and added up as whole numbers, so that sums don't depend on the order of rows
+WEIGHT = np.dtype([("gram", "<u2"), ("weight", "<u2")])
+PIECE = 512  # dimensions of a sum that are added up together
 _LETTER = regex.compile(r"\p{L}").search
 # Letters in lower case, all bytes of non-ASCII characters as they are, anything else a space.
 _FOLDED = np.array([b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b > 127 else 32 for b in range(256)], np.uint32)
@@ -52,14 +55,60 @@ def _vectors(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     return weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-12)
 
 
-def _clusters(vectors: np.ndarray, count: int) -> np.ndarray:
-    """Spherical k-means from evenly spaced rows."""
-    centroids = vectors[np.linspace(0, len(vectors) - 1, min(count, len(vectors))).astype(int)]
-    for _ in range(15):
-        nearest = (vectors @ centroids.T).argmax(axis=1)
-        sums = np.stack([vectors[nearest == k].sum(axis=0) if (nearest == k).any() else centroids[k] for k in range(len(centroids))])
-        centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    return centroids
+def _centroids(sums: np.ndarray) -> np.ndarray:
+    return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)).astype(np.float32)
+
+
+def _own_nearest(cosines: np.ndarray, owners: np.ndarray, languages: np.ndarray) -> np.ndarray:
+    """For each row, the nearest of the centroids that its language owns."""
+    return np.where(owners == languages[:, None], cosines, -1).argmax(axis=1)
+
+
+def _packed(vectors: np.ndarray) -> pa.Array:
+    """The non-zero weights of each row, as bytes."""
+    whole = np.rint(vectors * SCALE).astype(np.uint16)
+    rows, grams = np.nonzero(whole)
+    weights = np.empty(len(grams), WEIGHT)
+    weights["gram"], weights["weight"] = grams, whole[rows, grams]
+    ends = np.searchsorted(rows, np.arange(len(vectors) + 1)) * WEIGHT.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(vectors), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(weights)])
+
+
+def _unpacked(packed: pa.Array, most_rows: int = 256):
+    """For blocks of rows: the first row and the vectors, times ``SCALE``."""
+    for first in range(0, len(packed), most_rows):
+        rows = packed.slice(first, most_rows)
+        sizes = pc.binary_length(rows).to_numpy() // WEIGHT.itemsize
+        weights = np.frombuffer(b"".join(rows.to_pylist()), WEIGHT)
+        vectors = np.zeros((len(rows), DIMENSIONS), np.float32)
+        vectors[np.repeat(np.arange(len(rows)), sizes), weights["gram"]] = weights["weight"]
+        yield first, vectors
+
+
+def _cluster_sums(vectors: DataFrame, owners: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """For each centroid, the sum of the ``vectors`` of its language that lie nearest to it."""
+    def partial(batches):
+        sums = np.zeros(centroids.shape)
+        for batch in batches:
+            own = batch.column("language").to_numpy()
+            for first, block in _unpacked(batch.column("vector")):
+                nearest = _own_nearest(block @ centroids.T / SCALE, owners, own[first:first + len(block)])
+                found = np.unique(nearest)
+                sums[found] += (found[:, None] == nearest).astype(np.float32) @ block
+        pieces = sums.astype(np.int64).reshape(-1, PIECE)
+        used = np.flatnonzero(pieces.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([pieces[k].tobytes() for k in used], pa.binary())], ["piece", "total"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(PIECE, np.int64)
+        for data in table.column("total"):
+            total += np.frombuffer(data.as_buffer(), np.int64)
+        return pa.table({"piece": table.column("piece").slice(0, 1), "total": pa.array([total.tobytes()], pa.binary())})
+
+    sums = np.zeros((centroids.size // PIECE, PIECE))
+    for row in vectors.mapInArrow(partial, "piece long, total binary").groupBy("piece").applyInArrow(add, "piece long, total binary").collect():
+        sums[row.piece] = np.frombuffer(row.total, np.int64)
+    return sums.reshape(centroids.shape) / SCALE
 
 
 def _length_class(grams: np.ndarray) -> np.ndarray:
@@ -67,21 +116,23 @@ def _length_class(grams: np.ndarray) -> np.ndarray:
     return np.log2(1 + grams).astype(int).clip(0, LENGTHS - 1)
 
 
-def _limits(classes: np.ndarray, cosines: np.ndarray, share: float = 0.005, margin: float = 0.8, enough: int = 50) -> np.ndarray:
+def _limits(counts: np.ndarray, share: float = 0.005, margin: float = 0.8, enough: int = 50) -> np.ndarray:
     """For each length class, the cosine below which a text is far from all languages.
 
-    It is a little less than the lowest ``share`` of the given texts have. Where a class has
+    ``counts`` has the number of texts of each length class and step of the cosine. The limit
+    is a little less than the lowest ``share`` of the texts have. Where a class has
     too few texts, those of the next shorter classes are added; where even these
     aren't enough, the limit is lowered in proportion, down to 0 for texts shorter than all.
     """
     limits = np.zeros(LENGTHS)
     for length in range(LENGTHS):
         first = length
-        while first > 0 and ((classes >= first) & (classes <= length)).sum() < enough:
+        while first > 0 and counts[first:length + 1].sum() < enough:
             first -= 1
-        near = cosines[(classes >= first) & (classes <= length)]
-        if len(near):
-            limits[length] = margin * np.quantile(near, share, method="lower") * min(1.0, len(near) / enough)
+        near = counts[first:length + 1].sum(axis=0).cumsum()
+        if near[-1]:
+            lowest = np.searchsorted(near, int(share * (near[-1] - 1)), side="right")
+            limits[length] = margin * lowest / STEPS * min(1.0, near[-1] / enough)
     return limits
 
 
@@ -112,17 +163,15 @@ class LanguageModel:
         return names, np.where(lettered, scores, 0.0), ~lettered | (np.array(names, object) == UNDETERMINED) | (scores < self.limits[lengths])
 
 
-def fit_languages(docs: DataFrame, sample_per_language: int = 400, clusters: int = 4, held_back: int = 2000, id_column: str = "doc_id",
-                  text_column: str = "text", language_column: str = "lang") -> LanguageModel:
-    """Learn from labelled documents; rows without text or language are left out.
+def fit_languages(docs: DataFrame, splits: int = 2, rounds: int = 5, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
+    """Learn from all labelled documents; rows without text or language are left out.
 
-    Gram rarity counts every labelled document. Centroids come from at most
-    ``sample_per_language`` documents of each language, chosen by a hash of
-    their ids, which bounds what reaches the driver. Up to ``held_back`` others of
-    each language, at least about a fifth, show how far texts of each length may lie.
+    Each language starts with the centroid of all its texts. ``splits`` times every centroid is
+    split in two, and the texts are dealt to the nearest ones anew, in up to ``rounds`` passes over them
+    while that brings them nearer. A last pass counts how far texts of each length lie. Only
+    sums and counts reach the driver.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
-                       F.col(language_column).alias("language")).where("text is not null and language is not null")
+    rows = docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("language")).where("text is not null and language is not null")
 
     def frequencies(batches):
         total, found = 0, np.zeros(DIMENSIONS, np.int64)
@@ -139,45 +188,57 @@ def fit_languages(docs: DataFrame, sample_per_language: int = 400, clusters: int
     if seen:
         rarity[list(seen)] = np.log((1 + total) / np.array(list(seen.values())))
 
-    # Only the hashes of ids are sorted and looked up, so that texts don't have to be shuffled.
-    hashed = rows.select(F.xxhash64("id").alias("id"), "language", "text")
-    # Each task sends at most PER_DEAL ids of a language and deal, so that no task ranks a whole language.
-    deal = Window.partitionBy("language", F.pmod("id", F.lit(DEALS))).orderBy("id")
-    few = hashed.select("id", "language").withColumn("place", F.row_number().over(deal)).where(F.col("place") <= PER_DEAL).drop("place")
-    chosen = few.withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("id")))
-    chosen = materialize(chosen.where(F.col("place") <= sample_per_language + held_back), "language-places")
-    learned = F.col("place") <= F.least(F.lit(sample_per_language), F.ceil(F.count("*").over(Window.partitionBy("language")) * 0.8))
-    chosen = chosen.withColumn("learned", learned)
-    files, held_files = (tuple(write_sorted(chosen.where(part).select("id").distinct(), "id", name))
-                         for part, name in (("learned", "language-sample"), ("not learned", "language-trial")))
-
-    def vectors(batches):
-        for batch in batches:
-            batch = batch.take(pa.array(listed_rows(batch.column(0), files))).select(["language", "text"])
-            for first, counts in gram_counts(batch.column(1)):
-                kept = [row.astype(np.float16).tobytes() for row in _vectors(counts, rarity)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(counts)), pa.array(kept, pa.binary())], ["language", "vector"])
-
-    found = hashed.mapInArrow(vectors, "language string, vector binary").collect()
-    languages, centroids = [], []
-    for language in sorted({row.language for row in found}):
-        own = np.stack([np.frombuffer(data, np.float16) for data in sorted(row.vector for row in found if row.language == language)]).astype(np.float32)
-        centres = _clusters(own, clusters)
-        languages += [language] * len(centres)
-        centroids.append(centres)
-    if not languages:
+    names = sorted(row.language for row in rows.select("language").distinct().collect())
+    if not names:
         return LanguageModel([UNDETERMINED], np.zeros((1, DIMENSIONS), np.float32), rarity, np.zeros(LENGTHS))
-    model = LanguageModel(languages, np.concatenate(centroids), rarity, np.zeros(LENGTHS))
 
-    def distances(batches):
+    def weigh(batches):
         for batch in batches:
-            texts = batch.column(1).take(pa.array(listed_rows(batch.column(0), held_files)))
-            texts = texts.filter(pa.array([bool(_LETTER(text)) for text in texts.to_pylist()], pa.bool_()))
-            _, cosines, lengths = model.nearest(texts)
-            yield pa.RecordBatch.from_arrays([pa.array(lengths), pa.array(cosines)], ["length", "cosine"])
+            own = pc.index_in(batch.column(1), pa.array(names, pa.string()))
+            lettered = np.array([bool(_LETTER(text)) for text in batch.column(0).to_pylist()], bool)
+            for first, counts in gram_counts(batch.column(0)):
+                length = pa.array(_length_class(counts.sum(axis=1)), pa.int32(), mask=~lettered[first:first + len(counts)])
+                yield pa.RecordBatch.from_arrays([own.slice(first, len(counts)), length, _packed(_vectors(counts, rarity))], ["language", "length", "vector"])
+
+    # Written once for all passes: counting grams costs much more than reading them.
+    vectors = materialize(rows.mapInArrow(weigh, "language int, length int, vector binary"), "language-vectors")
+    owners, chance = np.arange(len(names)), np.random.default_rng(7)
+    sums = _cluster_sums(vectors, owners, np.zeros((len(names), DIMENSIONS), np.float32))
+    for _ in range(splits):
+        # Two centroids on either side of each; texts go to the one on their side.
+        aside = 0.1 * chance.choice([-1.0, 1.0], DIMENSIONS)
+        sums, owners, reached = np.stack([sums * (1 - aside), sums * (1 + aside)], axis=1).reshape(-1, DIMENSIONS), np.repeat(owners, 2), 0.0
+        for _ in range(rounds):
+            before = _centroids(sums)
+            sums = _cluster_sums(vectors, owners, before)
+            # The length of a sum is the sum of its texts' cosines with the new centroid.
+            last, reached = reached, np.linalg.norm(sums, axis=1).sum()
+            if reached <= 1.001 * last:
+                break
+    model = LanguageModel([names[k] for k in owners], _centroids(sums), rarity, np.zeros(LENGTHS))
+    lengths = np.linalg.norm(sums, axis=1)
 
-    held = hashed.select("id", "text").mapInArrow(distances, "length long, cosine double").toArrow()
-    return replace(model, limits=_limits(held.column("length").to_numpy(), held.column("cosine").to_numpy()))
+    def distances(batches):
+        seen = np.zeros(LENGTHS * (STEPS + 1), np.int64)
+        for batch in batches:
+            own, classes = batch.column("language").to_numpy(), batch.column("length").to_numpy()
+            for first, block in _unpacked(batch.column("vector")):
+                block, each = block / SCALE, np.arange(len(block))
+                cosines = (block @ model.centroids.T).astype(np.float64)
+                mine = _own_nearest(block @ before.T, owners, own[first:first + len(block)])
+                # The cosine with the sum of a text's cluster without the text itself; 0 if it is alone there.
+                along = cosines[each, mine] * lengths[mine]
+                rest = lengths[mine] ** 2 - 2 * along + 1
+                cosines[each, mine] = np.where(rest > 0.5, (along - 1) / np.sqrt(np.maximum(rest, 0.5)), 0)
+                steps = (cosines.max(axis=1).clip(0, 1) * STEPS).astype(np.int64)
+                np.add.at(seen, classes[first:first + len(block)] * (STEPS + 1) + steps, 1)
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["cell", "n"])
+
+    seen = np.zeros(LENGTHS * (STEPS + 1), np.int64)
+    for row in vectors.where("length is not null").mapInArrow(distances, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        seen[row.cell] = row.n
+    return replace(model, limits=_limits(seen.reshape(LENGTHS, -1)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -125,20 +125,20 @@ def _scored(trees: GBTClassificationModel, codes: DataFrame) -> DataFrame:
     return trees.transform(_assembled(codes)).withColumn("p", vector_to_array("probability")[1])
 
 
-def fit_code_model(codes: DataFrame, sample_size: int = 20_000, precision: float = 0.95) -> CodeModel:
-    """Learn which codes are personal from at most ``sample_size`` of the proposed ones.
+def fit_code_model(codes: DataFrame, precision: float = 0.95) -> CodeModel:
+    """Learn which codes are personal from all proposed ones.
 
     Codes with a telling format and context are the positive examples, the others
     the negative ones. A fifth is held back to find the
     lowest score from which at least ``precision`` of the codes are positive.
     """
-    sample = materialize(codes.select("span", "before").orderBy(F.xxhash64("span", "before"), "span", "before").limit(sample_size)
-                         .withColumns({"label": _is_telling(F.col("span"), F.col("before")).cast("double"), "held": F.pmod(F.xxhash64("before", "span", F.lit(1)), F.lit(5)) == 0}), "code-sample")
-    classes = sample.groupBy("held").agg(F.countDistinct("label").alias("n")).collect()
+    labels = {"label": _is_telling(F.col("span"), F.col("before")).cast("double"), "held": F.pmod(F.xxhash64("before", "span", F.lit(1)), F.lit(5)) == 0}
+    labelled = materialize(codes.select("span", "before").withColumns(labels), "labelled-codes")
+    classes = labelled.groupBy("held").agg(F.countDistinct("label").alias("n")).collect()
     if {row.held: row.n for row in classes} != {True: 2, False: 2}:
         return CodeModel(None, 1.0)
-    trees = GBTClassifier(maxIter=12, maxDepth=3, seed=7).fit(_assembled(sample.where("not held")).coalesce(2).select("features", "label"))
-    steps = (_scored(trees, sample.where("held")).groupBy(F.floor(F.col("p") * 100).alias("step"))
+    trees = GBTClassifier(maxIter=12, maxDepth=3, seed=7).fit(_assembled(labelled.where("not held")).select("features", "label"))
+    steps = (_scored(trees, labelled.where("held")).groupBy(F.floor(F.col("p") * 100).alias("step"))
              .agg(F.count("*").alias("n"), F.sum("label").alias("good")).collect())
     threshold, n, good = 1.01, 0, 0.0
     for row in sorted(steps, reverse=True):
@@ -148,7 +148,7 @@ def fit_code_model(codes: DataFrame, sample_size: int = 20_000, precision: float
     return CodeModel(trees, threshold)
 
 
-def _found(rows: DataFrame, sample_size: int) -> DataFrame:
+def _found(rows: DataFrame) -> DataFrame:
     """``row, spans`` for the rows (``row, text``) that have any."""
     text, digit = F.coalesce(F.col("text"), F.lit("")), F.col("text").rlike("[0-9]")
     there = {"email": F.contains(text, F.lit("@")), "ip": digit, "card": digit, "phone": F.contains(text, F.lit("+")), "code": digit}
@@ -162,7 +162,7 @@ def _found(rows: DataFrame, sample_size: int) -> DataFrame:
               .withColumn("start", F.col("end") - F.length("span")).withColumn("order", kind_order)
               .withColumn("exact", F.coalesce(_is_exact(F.col("kind"), F.col("span")), F.lit(False))))
     codes = placed.where("kind = 'code'")
-    model = fit_code_model(proposed.where("kind = 'code'"), sample_size)
+    model = fit_code_model(proposed.where("kind = 'code'"))
     kept = placed.where("exact").unionByName(model.select(codes))
 
     # A code gives way to an exact span that it touches: one that begins earlier and reaches it, or the next one.
@@ -175,7 +175,7 @@ def _found(rows: DataFrame, sample_size: int) -> DataFrame:
     return kept.where(free).groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
-def find_personal_data(docs: DataFrame, sample_size: int = 20_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Returns ``doc_id, spans`` for every row: structs of ``start, kind, end, exact`` in order of place.
 
     Places count characters, ``end`` is exclusive. ``kind`` is one of ``KINDS``; a
@@ -184,16 +184,16 @@ def find_personal_data(docs: DataFrame, sample_size: int = 20_000, id_column: st
     """
     # Written once, as a second run of the plan could number the rows in another way.
     rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), "numbered-texts")
-    spans = _found(rows, sample_size)
+    spans = _found(rows)
     none = F.array().cast(spans.schema["spans"].dataType)
     return rows.select("row", "doc_id").join(spans, "row", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
 
 
-def redact_personal_data(docs: DataFrame, sample_size: int = 20_000, text_column: str = "text") -> DataFrame:
+def redact_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` with all its columns and every span in the text replaced by its kind, as in ``[email]``."""
     number = "row number of redact_personal_data"
     rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-texts")
-    spans = _found(rows.select(F.col(number).alias("row"), F.col(text_column).alias("text")), sample_size).toDF(number, f"spans by {number}")
+    spans = _found(rows.select(F.col(number).alias("row"), F.col(text_column).alias("text"))).toDF(number, f"spans by {number}")
     text = redact(F.col(text_column), F.col(f"`spans by {number}`"))
     return rows.join(spans, number, "left").withColumn(text_column, text).select(*[F.col(f"`{name}`") for name in docs.columns])
 
