@@ -1,6 +1,7 @@
 """The nightly run over landed files, interrupted and repeated; playlist histories and related artists."""
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -9,10 +10,10 @@ import pytest
 from tests.conftest import data_dir
 from tests.test_ingest_sequential import _rows
 from tracklake import schemas
-from tracklake.operators import log_repair
+from tracklake.operators import catalog, log_repair
 from tracklake.plans import catalog_reports, ingest, nightly, refresh, rollups
 from tracklake.sources import snapshot, state_store
-from tracklake.sources.tables import read_events, read_table, table_path
+from tracklake.sources.tables import Catalog, read_events, read_table, table_path
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +81,21 @@ def test_related_artists(spark, root):
             every[artist].append((-n / (sizes[one] + sizes[other] - n), -n, related))
     expected = {(artist, rank, related, -n, -score) for artist, found in every.items() for rank, (score, n, related) in enumerate(sorted(found)[:10], 1)}
     assert set(map(tuple, catalog_reports.related_artists(spark, root).collect())) == expected
+
+
+def test_related_artists_of_a_long_playlist(spark):
+    # Made-up artists with a track each, all on one playlist; the first two share another one as well.
+    ids = [f"a{i:04}" for i in range(2500)]
+    links = spark.createDataFrame([(f"t{name}", name) for name in ids], "track_id string, artist_id string")
+    on = spark.createDataFrame([("long", f"t{name}") for name in ids] + [("short", f"t{name}") for name in ids[:2]], "playlist_id string, track_id string")
+    cat = Catalog(**{name: {"playlist_tracks": on, "track_artists": links}.get(name) for name in schemas.CATALOG_TABLES})
+    for blocks in (1, 3):
+        related = catalog.related_artists(cat, 3, blocks)
+        # Lists of artists are sent to tasks, not pairs of them.
+        assert not re.search("Join.*playlist_id", related._jdf.queryExecution().optimizedPlan().toString())
+        found = defaultdict(list)
+        for row in related.orderBy("artist_id", "rank").collect():
+            found[row.artist_id].append((row.related_artist_id, row.shared_playlists, row.similarity))
+        assert len(found) == len(ids)
+        assert found["a0000"] == [("a0001", 2, 1.0), ("a0002", 1, 0.5), ("a0003", 1, 0.5)]
+        assert found["a0003"] == [("a0002", 1, 1.0), ("a0004", 1, 1.0), ("a0005", 1, 1.0)]
