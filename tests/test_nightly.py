@@ -4,6 +4,7 @@ import datetime as dt
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
@@ -51,6 +52,7 @@ def test_later_files_refresh_the_documents_they_concern(spark, root, scratch):
         some = playlists.where("pmod(hash(file_path), 2) = 0") if half else playlists
         nightly.run_nightly(spark, scratch, start, read_events(spark, root), some, features.limit(0) if half else features)
     cat = snapshot.read_version(spark, f"{scratch}/catalog")
+    assert list(Path(scratch).glob("playlist_responses/*/*.json.gz")) and not list(Path(scratch).glob("*/batch=*/*.json"))
     for name, docs in (("playlist_responses", nightly.cq.playlist_response(cat, 0.5)), ("artist_summaries", nightly.cq.artist_summary(cat, 5))):
         docs.write.option("ignoreNullFields", "false").json(f"{scratch}/expected/{name}")
         expected = {row.value for row in spark.read.text(f"{scratch}/expected/{name}").collect()}

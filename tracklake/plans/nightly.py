@@ -34,7 +34,7 @@ def _changed_keys(changes: DataFrame) -> dict[str, DataFrame]:
 
 
 def _write_documents(rows: dict[str, DataFrame] | None, cat: Catalog, store: str, batch: int, energy_min: float, n: int) -> None:
-    """Write the documents that changed ``rows`` concern, or all of them for the first batch."""
+    """Write the documents that changed ``rows`` concern, or all of them for the first batch, as compressed JSON lines."""
     playlists, artists = cat, cat
     if rows is not None:
         wanted = materialize(playlist_changes.touched_playlists(rows, cat), "touched-playlists")
@@ -42,7 +42,7 @@ def _write_documents(rows: dict[str, DataFrame] | None, cat: Catalog, store: str
         wanted = materialize(playlist_changes.touched_artists(rows, cat), "touched-artists")
         artists = cat.replace(artists=cat.artists.join(wanted.toDF("id"), "id", "left_semi"), track_artists=cat.track_artists.join(wanted, "artist_id", "left_semi"))
     for name, docs in (("playlist_responses", cq.playlist_response(playlists, energy_min)), ("artist_summaries", cq.artist_summary(artists, n))):
-        docs.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{store}/{name}/batch={batch}")
+        docs.write.mode("overwrite").option("ignoreNullFields", "false").option("compression", "gzip").json(f"{store}/{name}/batch={batch}")
 
 
 def read_documents(spark: SparkSession, store: str, name: str) -> DataFrame:
