@@ -234,6 +234,16 @@ def test_local_numbers_and_prefixed_keys(spark):
     assert clean[400:] == [text.replace(span, "[code]") for text, span in wanted.items()] + plain
 
 
+def test_redaction_does_not_shuffle_texts(spark):
+    # Made-up addresses, each naming its own row.
+    texts = [f"{'é' * (i % 5)} n{i}@example.org, 10.0.0.{i} and n{i}@example.net" if i % 3 else "nothing" for i in range(200)]
+    clean = redact_personal_data(_docs(spark, texts).repartition(5))
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert {row.doc_id: row.text for row in clean.collect()} == {
+        i: f"{'é' * (i % 5)} [email], [ip] and [email]" if i % 3 else "nothing" for i in range(200)}
+
+
 def test_secrets_in_a_small_table(spark):
     # Made-up secrets; where every code is one, there is nothing to tell them from.
     texts = [f'token = "7a{i}b4e9d0c1f2a3b4"' for i in range(3)]

@@ -1,4 +1,4 @@
-"""Find personal data with pattern rules and boosted trees, in built-in functions only.
+"""Find personal data with pattern rules and boosted trees, in built-in functions on the texts.
 
 Generators propose spans: exact patterns for e-mail and IP addresses, payment cards
 and phone numbers, and a loose one for any code-like token, local phone numbers, social
@@ -13,12 +13,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.llm.side_table import side_table, write_sorted
 from tracklake.session import materialize
 
 KINDS = ["email", "ip", "card", "phone", "code"]
@@ -149,7 +152,7 @@ def fit_code_model(codes: DataFrame, precision: float = 0.95) -> CodeModel:
 
 
 def _found(rows: DataFrame) -> DataFrame:
-    """``row, spans`` for the rows (``row, text``) that have any."""
+    """``row, start, order, kind, end, exact`` for each span in the rows (``row, text``); ``order`` is the kind's place in ``KINDS``."""
     text, digit = F.coalesce(F.col("text"), F.lit("")), F.col("text").rlike("[0-9]")
     there = {"email": F.contains(text, F.lit("@")), "ip": digit, "card": digit, "phone": F.contains(text, F.lit("+")), "code": digit}
     proposed = rows.select("row", F.explode(F.concat(*[_proposals(text, kind, there[kind]) for kind in KINDS])).alias("found"))
@@ -171,8 +174,7 @@ def _found(rows: DataFrame) -> DataFrame:
     kept = (kept.withColumn("reached", F.max(exact_end).over(line.rowsBetween(Window.unboundedPreceding, -1)))
             .withColumn("next", F.first(exact_start, ignorenulls=True).over(line.rowsBetween(1, Window.unboundedFollowing))))
     free = F.col("exact") | ((F.coalesce("reached", F.lit(0)) <= F.col("start")) & (F.coalesce(F.col("next"), F.col("end")) >= F.col("end")))
-    span = F.struct("start", "order", "kind", "end", "exact")
-    return kept.where(free).groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    return kept.where(free).select("row", "start", "order", "kind", "end", "exact")
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -184,18 +186,33 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     # Written once, as a second run of the plan could number the rows in another way.
     rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), "numbered-texts")
-    spans = _found(rows)
+    spans = _found(rows).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "order", "kind", "end", "exact"))).alias("spans"))
     none = F.array().cast(spans.schema["spans"].dataType)
     return rows.select("row", "doc_id").join(spans, "row", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
 
 
 def redact_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``docs`` with all its columns and every span in the text replaced by its kind, as in ``[email]``."""
+    """``docs`` with all its columns and every span in the text replaced by its kind, as in ``[email]``.
+
+    Tasks look the spans up in a table sorted by row, so the texts stay where they are.
+    """
     number = "row number of redact_personal_data"
     rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-texts")
-    spans = _found(rows.select(F.col(number).alias("row"), F.col(text_column).alias("text"))).toDF(number, f"spans by {number}")
+    spans = _found(rows.select(F.col(number).alias("row"), F.col(text_column).alias("text")))
+    files = tuple(write_sorted(spans.select("row", "start", "end", F.col("order").cast("long")), "row", "personal-spans"))
+
+    @F.arrow_udf("array<struct<start:long,kind:string,end:long>>")
+    def spans_of(numbers: pa.Array) -> pa.Array:
+        table = side_table(files)
+        owner, place = table.matches("row", numbers.to_numpy())
+        start, end, kind = (table.take(name, place) for name in ("start", "end", "order"))
+        order = np.lexsort((kind, start, owner))
+        found = pa.StructArray.from_arrays([pa.array(start[order]), pa.array(KINDS).take(pa.array(kind[order])), pa.array(end[order])], ["start", "kind", "end"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(numbers) + 1)), pa.int32()), found)
+
+    rows = rows.withColumn(f"spans by {number}", spans_of(F.col(number)))
     text = redact(F.col(text_column), F.col(f"`spans by {number}`"))
-    return rows.join(spans, number, "left").withColumn(text_column, text).select(*[F.col(f"`{name}`") for name in docs.columns])
+    return rows.withColumn(text_column, text).select(*[F.col(f"`{name}`") for name in docs.columns])
 
 
 def redact(text: Column, spans: Column) -> Column:
