@@ -142,6 +142,21 @@ def test_indexes_find_their_keys_and_no_others():
     assert (coded.take(np.arange(2500)) == keys[::2]).all()
 
 
+def test_successors_are_found_in_a_few_steps(tmp_path, monkeypatch):
+    # Of four pairs the first has 3000 successors, the second none, and the third one that follows on the first's.
+    successors = [list(range(0, 6000, 2)), [], [1], [0, 9999]]
+    context = np.repeat(np.arange(4), list(map(len, successors)))
+    shares = np.full(4, 50, np.uint8)
+    language_scores.Shard.write(f"{tmp_path}/shard", np.array([3, 5, 8, 9]), shares, shares, context, np.concatenate(successors).astype(np.int64),
+                                np.full(len(context), 25, np.uint8), 10_000)
+    shard, takes, take = language_scores.Shard(f"{tmp_path}/shard"), [], EliasFano.take
+    monkeypatch.setattr(EliasFano, "take", lambda self, places: takes.append(len(places)) or take(self, places))
+    place, words = np.repeat(np.arange(4), 10_000), np.tile(np.arange(10_000), 4)
+    expected = np.concatenate([np.isin(np.arange(10_000), own) for own in successors])
+    assert shard.after(place, words) == pytest.approx(np.where(expected, 0.1, 0))
+    assert len(takes) <= 4  # however many successors a pair has
+
+
 @pytest.mark.parametrize("shard_tokens", [language_scores.SHARD_TOKENS, 1500])
 def test_word_scores(spark, texts, shard_tokens, monkeypatch):
     monkeypatch.setattr(language_scores, "SHARD_TOKENS", shard_tokens)

@@ -9,6 +9,21 @@ from __future__ import annotations
 
 import numpy as np
 
+_BYTES, _TOPS = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
+# Where a byte has its n-th one, counted from 0, at n * 256 + byte; 0 where it has fewer.
+_IN_BYTE = np.array([([bit for bit in range(8) if byte >> bit & 1][n:] or [0])[0] for n in range(8) for byte in range(256)], np.int64)
+
+
+def _nth_one(words: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Where each word has its ``n``-th one, counted from 0."""
+    n = n.astype(np.uint64)
+    sums = words - (words >> np.uint64(1) & np.uint64(0x5555555555555555))
+    sums = (sums & np.uint64(0x3333333333333333)) + (sums >> np.uint64(2) & np.uint64(0x3333333333333333))
+    sums = (sums + (sums >> np.uint64(4)) & np.uint64(0x0F0F0F0F0F0F0F0F)) * _BYTES  # each byte: the ones up to its end
+    shift = np.bitwise_count((n * _BYTES | _TOPS) - sums & _TOPS) * np.uint64(8)  # the bytes that end before the one sought
+    left = n - (sums << np.uint64(8) >> shift & np.uint64(255)) & np.uint64(7)
+    return shift.astype(np.int64) + _IN_BYTE[(left << np.uint64(8) | words >> shift & np.uint64(255)).astype(np.int64)]
+
 
 class EliasFano:
     """Coded distinct ascending values below 2**63; ``find`` gives places in the sequence, ``take`` values."""
@@ -53,12 +68,7 @@ class EliasFano:
         """Where the high bits have their ``number``-th one or zero, counted from 1."""
         word = np.maximum(np.searchsorted(self.ones if ones else self.zeros, number, "left") - 1, 0)
         left = number - (self.ones if ones else self.zeros)[word]
-        bits, at = self.high[word] if ones else ~self.high[word], np.zeros(len(number), np.int64)
-        for width in (32, 16, 8, 4, 2, 1):
-            count = np.bitwise_count(bits >> at.astype(np.uint64) & np.uint64((1 << width) - 1)).astype(np.int64)
-            further = count < left
-            left, at = left - np.where(further, count, 0), at + np.where(further, width, 0)
-        return word * 64 + at
+        return word * 64 + _nth_one(self.high[word] if ones else ~self.high[word], left - 1)
 
     def _before(self, groups: np.ndarray) -> np.ndarray:
         """How many values have a smaller high part than each group's: the ones before the group-th zero."""

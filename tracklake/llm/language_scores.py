@@ -91,19 +91,16 @@ class Shard:
 
     def after(self, place: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The share of each word after the pair at ``place``, 0 where the pair never had it."""
-        low, end = self.begins.take(place) - place, self.begins.take(place + 1) - place - 1
-        wanted, high = words.copy(), end.copy()
-        inner = np.flatnonzero(low > 0)
+        out, low, end = np.zeros(len(place)), self.begins.take(place) - place, self.begins.take(place + 1) - place - 1
+        if not self.successors.size:
+            return out
+        wanted, inner = words.copy(), np.flatnonzero(low > 0)
         wanted[inner] += self.successors.take(low[inner] - 1) + 1
-        while (open_ := np.flatnonzero(low < high)).size:
-            middle = (low[open_] + high[open_]) >> 1
-            less = self.successors.take(middle) < wanted[open_]
-            low[open_] = np.where(less, middle + 1, low[open_])
-            high[open_] = np.where(less, high[open_], middle)
-        found = np.flatnonzero(low < end)
-        found = found[self.successors.take(low[found]) == wanted[found]]
-        out = np.zeros(len(place))
-        out[found] = _share(self.successor_codes[low[found]])
+        # A word above all of its pair's successors may meet a later pair's value, or lie beyond the last one.
+        there = np.flatnonzero((low < end) & (wanted <= self.successors.take(np.array([self.successors.size - 1]))))
+        at = self.successors.find(wanted[there])
+        own = (at >= low[there]) & (at < end[there])
+        out[there[own]] = _share(self.successor_codes[at[own]])
         return out
 
 
@@ -158,7 +155,10 @@ class WordModel:
         longer, shard = np.zeros(len(tokens)), np.where(distinct >= 0, _shard(distinct, len(self.shards)), -1)
         of_context = np.where(context >= 0, np.append(-1, back[:-1]), -1)  # the context is the pair of the token before
         token_shard = np.where((of_context >= 0) & (places >= 0), shard[of_context], -1)
-        order, token_order = np.argsort(shard, kind="stable"), np.argsort(token_shard, kind="stable")
+        order, rank = np.argsort(shard, kind="stable"), np.empty(len(distinct), np.int64)
+        rank[order] = np.arange(len(distinct))
+        # By shard and then by context, as neighbours in a file are found faster one after the other.
+        token_order = np.argsort(np.where(token_shard >= 0, rank[of_context], -1))
         edges, token_edges = (np.searchsorted(each, np.arange(len(self.shards) + 1)) for each in (shard[order], token_shard[token_order]))
         for k, path in enumerate(self.shards):
             own = order[edges[k]:edges[k + 1]]
