@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.text_pieces import PieceCache, in_groups
+from tracklake.llm.worker_memory import leaves_no_memory
 
 # The split pattern published with this kind of rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -178,7 +179,7 @@ class BytePairs:
 
 @lru_cache(maxsize=2)
 def byte_pairs(path: str) -> BytePairs:
-    """The encoder for a rank file, built once in each worker process."""
+    """The encoder for a rank file, built once in each task."""
     return BytePairs(path)
 
 
@@ -200,7 +201,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_column: str = "doc_id"
                 at += len(group)
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(encode, f"doc_id {rows.schema['id'].dataType.simpleString()}, n_tokens long, ids binary, is_exact boolean")
+    return rows.mapInArrow(leaves_no_memory(encode, byte_pairs), f"doc_id {rows.schema['id'].dataType.simpleString()}, n_tokens long, ids binary, is_exact boolean")
 
 
 def encoding_digests(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -222,4 +223,4 @@ def encoding_digests(docs: DataFrame, ranks_path: str, id_column: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "is_exact"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(digest, f"doc_id {rows.schema['id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string, is_exact boolean")
+    return rows.mapInArrow(leaves_no_memory(digest, byte_pairs), f"doc_id {rows.schema['id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string, is_exact boolean")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tracklake.llm.components import connected_components
 from tracklake.llm.side_table import Range, listed_rows, without_listed, write_sorted
 from tracklake.llm.words import gram_codes, mix, room, split_words
+from tracklake.llm.worker_memory import leaves_no_memory
 from tracklake.session import materialize
 
 SENT = 250_000  # shingles that a task packs at a time
@@ -77,7 +78,7 @@ def _describe(rows: DataFrame, size: int) -> DataFrame:
                     out[place, first:last] = (sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, out)], ["id", "n", "first", "second"])
 
-    return rows.mapInArrow(run, "id long, n long, first long, second long")
+    return rows.mapInArrow(leaves_no_memory(run), "id long, n long, first long, second long")
 
 
 def _summed(ids: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +158,7 @@ def _shared(rows: DataFrame, size: int, percent: int, files: tuple[Range, ...],
         ids, hits = _summed(*(np.frombuffer(b"".join(table[name].to_pylist()), np.int64) for name in ("ids", "hits")))
         return pa.table({"id": ids, "hits": hits})
 
-    counted = rows.mapInArrow(send, "bucket long, codes binary, ids binary").groupBy("bucket").applyInArrow(count, "part long, ids binary, hits binary")
+    counted = rows.mapInArrow(leaves_no_memory(send), "bucket long, codes binary, ids binary").groupBy("bucket").applyInArrow(count, "part long, ids binary, hits binary")
     return counted.groupBy("part").applyInArrow(total, "id long, hits long")
 
 
@@ -182,7 +183,7 @@ def _sets(rows: DataFrame, size: int, files: tuple[Range, ...]) -> DataFrame:
                 each = [codes[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(each)), pa.array(np.diff(bounds)), pa.array(each, pa.binary())], ["id", "n", "codes"])
 
-    return rows.mapInArrow(run, "id long, n long, codes binary")
+    return rows.mapInArrow(leaves_no_memory(run), "id long, n long, codes binary")
 
 
 def _keys(sets: DataFrame, percent: int, limit: int) -> DataFrame:
@@ -199,7 +200,7 @@ def _keys(sets: DataFrame, percent: int, limit: int) -> DataFrame:
                 keys = np.concatenate(keys)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), name, np.int64))], ["key", "id"])
 
-    return sets.mapInArrow(run, "key long, id long")
+    return sets.mapInArrow(leaves_no_memory(run), "key long, id long")
 
 
 def linked_within(ids: np.ndarray, codes: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
